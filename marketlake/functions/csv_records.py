@@ -25,15 +25,21 @@ def split_record(record: Column, names: Iterable[str]) -> Column:
 
 
 def typed_field(text: Column, kind: str) -> Column:
-    """A field as the given Spark type; null when it is empty or malformed. A flag is an integer, true unless 0."""
-    if kind == "boolean":
-        return typed_field(text, "bigint") != 0
+    """A field as the given Spark type; null when it is empty or malformed. A flag is a word, or true unless 0."""
     if kind in ("int", "bigint"):
-        return F.when(text.rlike(INTEGER), text.try_cast(kind))
+        return strict_number(text, kind)
+    value = F.when(text != "", text.try_cast(kind))
+    return F.coalesce(strict_number(text, kind), value) if kind == "boolean" else value
+
+
+def strict_number(text: Column, kind: str) -> Column:
+    """A field that must be written in digits; null for anything else and on overflow. A flag is true unless 0."""
+    if kind == "boolean":
+        return strict_number(text, "bigint") != 0
+    number = text.try_cast(kind)
     if kind == "double":
-        number = text.try_cast(kind)
         return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
-    return F.when(text != "", text.try_cast(kind))
+    return F.when(text.rlike(INTEGER), number)
 
 
 def type_tests(text: Column) -> dict[str, Column]:

@@ -8,7 +8,7 @@ import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +70,7 @@ def forecast(
     stages = [
         CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=256),
         VectorAssembler(inputCols=["flags", "trend"], outputCol="features"),
-        GeneralizedLinearRegression(family="poisson", labelCol="units", weightCol="weight", regParam=1e-3, tol=1e-3),
+        LinearRegression(labelCol="units", weightCol="weight", regParam=1e-3, solver="normal"),
     ]
     model = Pipeline(stages=stages).fit(days.where(F.col("day") < start))
     expected = model.transform(days.where(F.col("day") >= start)).select("day", "prediction")
@@ -81,7 +81,7 @@ def forecast(
         recent.select("category", share.alias("share"))
         .withColumn("day", _days_between(F.lit(start), F.lit(last)))
         .join(expected, "day")
-        .select("category", "day", (F.col("share") * F.col("prediction")).alias("forecast_units"))
+        .select("category", "day", (F.col("share") * F.greatest("prediction", F.lit(0.0))).alias("forecast_units"))
     )
 
 

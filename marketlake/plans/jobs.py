@@ -23,7 +23,7 @@ from marketlake.sources.database import Database
 from marketlake.sources.extracts import Extracts
 from marketlake.sources.parquet import LandedItems
 from marketlake.sources.protocols import Rows, Source
-from marketlake.streaming.jobs import land_items
+from marketlake.streaming.jobs import catch_up
 from marketlake.streaming.messages import decode
 
 PREVIEW_ROWS = 10
@@ -273,8 +273,9 @@ def enrich_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None
 def _current_sources(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str, Source]:
     """The sources as of the later extract, after landing the item stream."""
     extracts = Extracts(spark, data_dir)
+    catch_up(spark, data_dir, lake.root, "landing")
     return {
-        "order_items": LandedItems(land_items(spark, data_dir, lake).path),
+        "order_items": LandedItems(lake.landing("order_items")),
         "customers": extracts.source("customers_later"),
         "products": Rows(extracts.csv_export("products")),
         "sellers": Rows(extracts.csv_export("sellers")),

@@ -39,9 +39,13 @@ class Lake:
         return f"{self.root}/landing/{name}"
 
     def current(self, name: str) -> str:
-        """The folder of a table that is kept current by upserts."""
+        """The folder of a table that batch jobs keep current by upserts."""
         return f"{self.root}/current/{name}"
 
+    def live(self, name: str) -> str:
+        """The folder of a table that a stream keeps current."""
+        return f"{self.root}/live/{name}"
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream keeps its progress and state."""
         return f"{self.root}/checkpoints/{stream}"

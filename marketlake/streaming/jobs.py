@@ -4,20 +4,18 @@ Each processes the messages that are available and returns the table that it kee
 ``lake_dir``, it resumes with the messages that have come since. Without one, it works in a new temporary lake.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans.lake import Lake
 from marketlake.plans.silver import Tables
 from marketlake.sources.csv_exports import export_lines
 from marketlake.sources.extracts import Extracts
-from marketlake.sources.parquet import LandingTable, ParquetTable
-from marketlake.sources.protocols import KeyedStore, Topic
+from marketlake.sources.parquet import ParquetTable
+from marketlake.sources.protocols import KeyedStore, Source, Topic
 from marketlake.sources.topics import FolderTopic
-from marketlake.streaming import landing, messages, publishing, refunds, reports, sessions, upserts, windows
-from marketlake.streaming.consumer import Consumer, TableKeeper
+from marketlake.streaming import landing, messages, publishing
+from marketlake.streaming.consumer import Consumer
+from marketlake.streaming.streams import STREAMS, Site
 
 
 def publish_item_messages(
@@ -31,103 +29,78 @@ def publish_item_messages(
     return messages.as_sent(topic.read(spark))
 
 
-def land_items(spark: SparkSession, data_dir: str, lake: Lake, by_date: bool = False) -> LandingTable:
-    """Bring one of the lake's two landing tables up to date with the topic."""
-    name = "order_items_by_date" if by_date else "order_items"
-    stream = Extracts(spark, data_dir).item_stream()
-    landing.land(stream, lake.landing(name), Consumer(lake.checkpoint(name)), by_date).awaitTermination()
-    return LandingTable(lake.landing(name))
-
-
 def land_item_stream(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land one decoded row per message."""
-    return land_items(spark, data_dir, Lake.at(spark, lake_dir)).read(spark)
+    return catch_up(spark, data_dir, lake_dir, "landing").read(spark)
 
 
 def land_item_stream_by_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the stream in a folder per order date, and summarise what each day's folder holds."""
-    return landing.day_summary(land_items(spark, data_dir, Lake.at(spark, lake_dir), by_date=True).read(spark))
+    return landing.day_summary(catch_up(spark, data_dir, lake_dir, "landing_by_date").read(spark))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the usable messages, and return the others with the reason why each was set aside."""
-    lake = Lake.at(spark, lake_dir)
-    quarantine = landing.Quarantine(lake.landing("usable_items"), lake.landing("quarantine"))
-    stream = Extracts(spark, data_dir).item_stream()
-    quarantine.start(stream, Consumer(lake.checkpoint("quarantine"))).awaitTermination()
-    return quarantine.quarantined.read(spark)
+    return catch_up(spark, data_dir, lake_dir, "quarantine").read(spark)
 
 
 def stream_to_keyed_store(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, store: KeyedStore | None = None
 ) -> DataFrame:
-    """Keep the latest message of every order and item in a keyed store."""
-    lake = Lake.at(spark, lake_dir)
-    store = store or upserts.item_store(lake.current("item_store"))
-    stream = Extracts(spark, data_dir).item_stream()
-    upserts.store_items(stream, store, Consumer(lake.checkpoint("item_store"))).awaitTermination()
-    return store.read(spark)
+    """Keep the latest message of every order and item in a keyed store, or in a table of the lake."""
+    return catch_up(spark, data_dir, lake_dir, "item_store", store).read(spark)
 
 
 def stream_upsert_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep the silver order items current by applying the messages to them."""
-    lake = Lake.at(spark, lake_dir)
-    table = upserts.live_silver_table(lake.current("live_order_items"), Tables.open(spark, data_dir).items)
-    stream = Extracts(spark, data_dir).item_stream()
-    upserts.upsert_silver(stream, table, Consumer(lake.checkpoint("live_order_items"))).awaitTermination()
-    return table.read(spark)
-
-
-def stream_refund_matches(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Pair refund messages with the sales that they reverse within two weeks."""
-    lake = Lake.at(spark, lake_dir)
-    matches = refunds.refund_matches(Extracts(spark, data_dir).item_stream())
-    table = ParquetTable(lake.landing("refund_matches"), dict(matches.dtypes))
-    Consumer(lake.checkpoint("refund_matches")).append_to(matches, table.path).awaitTermination()
-    return table.read(spark)
+    return catch_up(spark, data_dir, lake_dir, "silver_items").read(spark)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep each different message once, dropping redeliveries but not corrections."""
-    return _catch_up(spark, data_dir, lake_dir, "distinct_messages", landing.DistinctMessages)
+    return catch_up(spark, data_dir, lake_dir, "distinct_messages").read(spark)
+
+
+def stream_refund_matches(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Pair refund messages with the sales that they reverse within two weeks."""
+    return catch_up(spark, data_dir, lake_dir, "refund_matches").read(spark)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep items and sales per order date current."""
-    return _catch_up(spark, data_dir, lake_dir, "live_daily_sales", reports.DailySales)
+    return catch_up(spark, data_dir, lake_dir, "daily_sales").read(spark)
 
 
 def stream_seller_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep each seller's completed and refunded sales current."""
-    report = partial(reports.SellerSales, tables=Tables.open(spark, data_dir))
-    return _catch_up(spark, data_dir, lake_dir, "live_seller_sales", report)
+    return catch_up(spark, data_dir, lake_dir, "seller_sales").read(spark)
 
 
 def stream_high_return_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep a watch list of the products with more than half of their units refunded."""
-    report = partial(reports.HighReturnProducts, tables=Tables.open(spark, data_dir))
-    return _catch_up(spark, data_dir, lake_dir, "live_high_return_products", report)
+    return catch_up(spark, data_dir, lake_dir, "high_return_products").read(spark)
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Monitor the topic's volume and quality in sliding one-hour windows."""
-    return _catch_up(spark, data_dir, lake_dir, "traffic_windows", windows.TrafficWindows)
+    return catch_up(spark, data_dir, lake_dir, "traffic").read(spark)
 
 
 def stream_final_hourly_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish each hour's sales as final after a wait of two hours, setting aside those that come later."""
-    return _catch_up(spark, data_dir, lake_dir, "hourly_sales", windows.FinalHourlySales)
+    return catch_up(spark, data_dir, lake_dir, "hourly_sales").read(spark)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Group each customer's messages into sessions that end after half an hour of silence."""
-    return _catch_up(spark, data_dir, lake_dir, "customer_sessions", sessions.CustomerSessions)
+    return catch_up(spark, data_dir, lake_dir, "sessions").read(spark)
 
 
-def _catch_up(
-    spark: SparkSession, data_dir: str, lake_dir: str | None, name: str, keeper_in: Callable[[str], TableKeeper]
-) -> DataFrame:
-    lake = Lake.at(spark, lake_dir)
-    keeper = keeper_in(lake.current(name))
-    keeper.start(Extracts(spark, data_dir).item_stream(), Consumer(lake.checkpoint(name))).awaitTermination()
-    return keeper.table.read(spark)
+def catch_up(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, stream: str, store: KeyedStore | None = None
+) -> Source:
+    """Run one of the ``STREAMS`` until it has processed the archived topic, and return the table that it keeps."""
+    site = Site(Lake.at(spark, lake_dir), Tables.open(spark, data_dir), store)
+    keeper = STREAMS[stream](site)
+    keeper.start(Extracts(spark, data_dir).item_stream(), Consumer(site.lake.checkpoint(stream))).awaitTermination()
+    return keeper.table

@@ -8,17 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.money import total
 from marketlake.schemas import ITEM_MESSAGE, LANDED_ITEM
+from marketlake.sources.parquet import LandingTable
 from marketlake.sources.versioned import BatchLog
 from marketlake.streaming.consumer import Consumer, computed
 from marketlake.streaming.messages import ID_FIELDS, decode, decode_with_reason
 
 
-def land(messages: DataFrame, path: str, consumer: Consumer, by_date: bool = False) -> StreamingQuery:
-    """Append one decoded row per message to a landing table, optionally in a folder per order date.
+@dataclass(frozen=True)
+class Landing:
+    """Appends one decoded row per message to a landing table, optionally in a folder per order date.
 
     Nothing is shuffled: a live topic carries mostly today's orders, which would all meet in one task.
     """
-    return consumer.append_to(decode(messages), path, ["order_date"] if by_date else [])
+
+    path: str
+    by_date: bool = False
+
+    @property
+    def table(self) -> LandingTable:
+        return LandingTable(self.path)
+
+    def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
+        return consumer.append_to(decode(messages), self.path, ["order_date"] if self.by_date else [])
 
 
 def day_summary(landed: DataFrame) -> DataFrame:
@@ -53,7 +64,7 @@ def first_sightings(stream: DataFrame, keys: list[str], *details: Column) -> Dat
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Lands usable messages, decoded, in one table, and keeps the payloads of all others in a second."""
+    """Appends usable messages, decoded, to ``landed``, and keeps the payloads of all others in ``table``."""
 
     landing_path: str
     quarantine_path: str
@@ -63,7 +74,7 @@ class Quarantine:
         return BatchLog(self.landing_path, LANDED_ITEM)
 
     @property
-    def quarantined(self) -> BatchLog:
+    def table(self) -> BatchLog:
         return BatchLog(self.quarantine_path, {"msg_offset": "bigint", "reason": "string", "payload": "binary"})
 
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
@@ -71,7 +82,7 @@ class Quarantine:
 
         def split(batch: DataFrame, batch_id: int) -> None:
             with computed(batch.withColumn("payload", F.when(is_bad, F.col("payload")))) as judged:
-                self.quarantined.append(judged.where(is_bad), batch_id)
+                self.table.append(judged.where(is_bad), batch_id)
                 self.landed.append(judged.where(~is_bad), batch_id)
 
         return consumer.each_batch(decode_with_reason(messages), split)

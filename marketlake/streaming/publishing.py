@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.csv_records import split_record, typed_field
+from marketlake.functions.csv_records import split_record, strict_number
 from marketlake.functions.json_objects import once
 from marketlake.schemas import ITEM_MESSAGE
 from marketlake.sources.csv_exports import with_record
@@ -23,7 +23,7 @@ def split_records(lines: DataFrame, default_ids: bool = True) -> tuple[DataFrame
     fields, values = F.col("_fields"), F.col("_values")
     numeric = [name for name, kind in ITEM_MESSAGE.items() if kind != "string"]
     typed = [
-        typed_field(F.trim(fields[name]) if name in numeric else fields[name], kind).alias(name)
+        (strict_number(F.trim(fields[name]), kind) if name in numeric else fields[name]).alias(name)
         for name, kind in ITEM_MESSAGE.items()
     ]
     records = (

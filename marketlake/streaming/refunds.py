@@ -1,15 +1,42 @@
 """Pairing refunds with the sales that they reverse, by a join of the item stream with itself."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.items import is_completed, is_refunded
+from marketlake.sources.parquet import ParquetTable
+from marketlake.streaming.consumer import Consumer
 from marketlake.streaming.messages import decode, is_real_id
 
 REFUND_WINDOW_HOURS = 336
 MICROS_PER_HOUR = 3_600_000_000
 SALE_SLICES = 8
 
+MATCHES = {
+    "sale_offset": "bigint",
+    "refund_offset": "bigint",
+    "order_item_id": "bigint",
+    "hours_to_refund": "double",
+    "refunded_total": "double",
+}
+
+
+@dataclass(frozen=True)
+class RefundMatches:
+    """Appends each pair once, as soon as the second of its two messages has come."""
+
+    path: str
+
+    @property
+    def table(self) -> ParquetTable:
+        return ParquetTable(self.path, MATCHES)
+
+    def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
+        return consumer.append_to(refund_matches(messages), self.path)
+
 
 def refund_matches(messages: DataFrame, window_hours: int = REFUND_WINDOW_HOURS, slices: int = SALE_SLICES) -> DataFrame:
     """Every sale and refund of one item where the refund was sent after the sale, by at most ``window_hours``.

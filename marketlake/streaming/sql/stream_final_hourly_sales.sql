@@ -1,7 +1,8 @@
 -- The hours that are final when no sale came after its hour was published.
 WITH sales AS (
     SELECT epoch_us(msg_time) AS sent, sent // 3600000000 * 3600000000 AS hour,
-        CAST(line_total AS DECIMAL(19, 2)) + shipping_fee_item AS amount
+        try_cast(CAST(line_total AS VARCHAR) AS DECIMAL(18, 2))
+            + try_cast(CAST(shipping_fee_item AS VARCHAR) AS DECIMAL(18, 2)) AS amount
     FROM $timed_messages
     WHERE item_status = 'Completed' AND order_item_id <> 0 AND order_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY msg_time, msg_offset) = 1

@@ -5,12 +5,14 @@ rows, and replayed or reordered batches do no harm.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators.dedup import greatest_per_key
+from marketlake.operators.incremental import align
 from marketlake.plans.upkeep import seed_table
 from marketlake.schemas import LANDED_ITEM
 from marketlake.sources.protocols import KeyedStore
@@ -21,25 +23,34 @@ from marketlake.streaming.messages import decode, silver_items
 STORE_KEYS = ("order_id", "order_item_id")
 
 
-def item_store(path: str) -> KeyedTable:
-    """A table that can stand where a keyed store of decoded items is expected."""
-    return KeyedTable(path, LANDED_ITEM, STORE_KEYS, sequence_by="msg_offset")
+@dataclass(frozen=True)
+class ItemStore:
+    """Upserts the decoded messages that have both ids into a store that is sequenced by ``msg_offset``."""
 
+    table: KeyedStore
 
-def store_items(messages: DataFrame, store: KeyedStore, consumer: Consumer) -> StreamingQuery:
-    """Upsert the decoded messages that have both ids into a store that is sequenced by ``msg_offset``."""
-    return _upsert_latest(decode(messages).dropna(subset=STORE_KEYS), STORE_KEYS, store, consumer)
+    @classmethod
+    def in_folder(cls, path: str) -> "ItemStore":
+        return cls(KeyedTable(path, LANDED_ITEM, STORE_KEYS, sequence_by="msg_offset"))
 
+    def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
+        return _upsert_latest(decode(messages).dropna(subset=STORE_KEYS), STORE_KEYS, self.table, consumer)
 
-def live_silver_table(path: str, items: DataFrame) -> KeyedTable:
-    """A table that starts as the given silver items, each of which any message about it replaces."""
-    unsequenced = items.withColumn("msg_offset", F.lit(None).cast("bigint"))
-    return seed_table(path, unsequenced, ["order_item_id"], sequence_by="msg_offset")
 
+@dataclass(frozen=True)
+class LiveSilverItems:
+    """Applies the messages, typed as in silver, to a table of silver items."""
 
-def upsert_silver(messages: DataFrame, table: KeyedTable, consumer: Consumer) -> StreamingQuery:
-    """Apply the messages, typed as in silver, to a table of silver items."""
-    return _upsert_latest(silver_items(messages), table.keys, table, consumer)
+    table: KeyedTable
+
+    @classmethod
+    def starting_from(cls, items: DataFrame, path: str) -> "LiveSilverItems":
+        """Unless the table exists, it starts as these items. They have no offset, so any message replaces them."""
+        unsequenced = items.withColumn("msg_offset", F.lit(None).cast("bigint"))
+        return cls(seed_table(path, unsequenced, ["order_item_id"], sequence_by="msg_offset"))
+
+    def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
+        return _upsert_latest(align(silver_items(messages), self.table.columns), self.table.keys, self.table, consumer)
 
 
 def _upsert_latest(items: DataFrame, keys: Sequence[str], store: KeyedStore, consumer: Consumer) -> StreamingQuery:
