@@ -16,14 +16,16 @@ _UNPARSED = "_unparsed"
 
 
 def sole_value(payload: Column) -> Column:
-    """The payload as text, if it is valid UTF-8 and holds one JSON value with nothing after it.
+    """The payload as text, if it is valid UTF-8 and nothing follows its first JSON object.
 
-    The text is put in an array before a seal of its own hash, which is the second element only in that case.
+    That is plain when its only closing brace is its last byte. Otherwise the text is parsed inside an array, before
+    a seal of its own hash, which is the second element only if the text is one value.
     """
     text = payload.cast("string")
+    is_flat = ~F.substring(payload, 1, F.length(payload) - 1).cast("string").contains("}")
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.when(F.is_valid_utf8(text) & (F.get_json_object(sealed, "$[1]") == seal), text)
+    is_sealed = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "$[1]") == seal
+    return F.when(F.is_valid_utf8(text) & (is_flat | is_sealed), text)
 
 
 def mark_strings(text: Column) -> Column:

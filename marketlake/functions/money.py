@@ -11,6 +11,12 @@ def to_money(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
+def nearest_cent(amount: Column) -> Column:
+    """``to_money`` from double to double. Nearly all amounts are whole cents already, and are then not converted."""
+    is_whole_cents = (F.abs(amount) < 1e13) & (F.rint(amount * 100) / 100 == amount)
+    return F.when(is_whole_cents, amount).otherwise(to_money(amount).cast("double"))
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -11,7 +11,7 @@ def empty_as_null(text: Column) -> Column:
 
 def lower_case(text: Column) -> Column:
     """Lower-case by Unicode's own rules, whatever the locale of the executor."""
-    return F.collate(F.lower(F.collate(text, "UTF8_LCASE")), "UTF8_BINARY").cast("string")
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
 
 
 def email_address(text: Column) -> Column:

@@ -4,14 +4,15 @@ What an item receives from all its neighbours is the sum, over its baskets, of w
 its own part. A pass is therefore linear in the number of basket lines, however large a basket is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.operators.baskets import Baskets
-from marketlake.operators.joins import lookup, lookup_sized
+from marketlake.operators.joins import lookup, repeated_lookup
 from marketlake.workspace import materialize
 
 DAMPING = 0.85
@@ -31,40 +32,48 @@ def pagerank(baskets: Baskets, tolerance: float = 0.01, damping: float = DAMPING
     count, total_weight, top_weight = items.agg(F.count("*"), F.sum("weight"), F.max("weight")).first()
     if not count:
         return items.select("item", F.lit(0.0).alias("score"))
-    lines = materialize(lookup(shared, items.drop("weight"), "item", skew_of=baskets.lines), "lines")
 
     score, earlier, weight = F.col("score"), F.col("earlier"), F.col("weight")
     restart = (1 - damping) / count
+    stepped = restart + damping * F.col("received")
     floor = restart / top_weight + damping / total_weight
     state = items.withColumn("score", restart + damping * weight / total_weight).withColumn("earlier", score)
-    for boost in islice(_chebyshev_boosts(damping), MAX_PASSES):
-        stepped = restart + damping * (F.col("offered") - F.col("item_baskets") * score / weight)
-        change = F.abs(stepped - score) / (restart + (1 - damping) * max(floor, 0.0) * weight)
-        following = state.join(_offered(lines, state), "item").select(
-            *items.columns,
-            (earlier + boost * (stepped - earlier)).alias("score"),
-            score.alias("earlier"),
-            stepped.alias("stepped"),
-            change.alias("change"),
-        )
-        progress = Observation()
-        watched = following.observe(progress, F.max("change").alias("change"), F.min(score / weight).alias("floor"))
-        state = materialize(watched, "scores")
-        if progress.get["change"] <= tolerance / (2 + tolerance):
-            return state.select("item", F.col("stepped").alias("score"))
-        floor = progress.get["floor"]
+
+    with _exchange_over(lookup(shared, items.drop("weight"), "item", skew_of=baskets.lines)) as exchange:
+        for boost in islice(_chebyshev_boosts(damping), MAX_PASSES):
+            following = exchange(state).select(
+                *items.columns,
+                (earlier + boost * (stepped - earlier)).alias("score"),
+                score.alias("earlier"),
+                stepped.alias("stepped"),
+                (F.abs(stepped - score) / (restart + (1 - damping) * floor * weight)).alias("change"),
+            )
+            progress = Observation()
+            extremes = F.max("change").alias("change"), F.min(score / weight).alias("floor")
+            state = materialize(following.observe(progress, *extremes), "scores")
+            if progress.get["change"] <= tolerance / (2 + tolerance):
+                return state.select("item", F.col("stepped").alias("score"))
+            floor = max(progress.get["floor"], 0.0)
     raise RuntimeError(f"The scores did not settle within {MAX_PASSES} passes.")
 
 
-def _offered(lines: DataFrame, state: DataFrame) -> DataFrame:
-    """Per item, the score per unit of weight of all items in its baskets, itself included."""
-    shares = state.select("item", "item_baskets", (F.col("score") / F.col("weight")).alias("share"))
-    pooled = (
-        lookup_sized(lines, shares, "item", "item_baskets")
-        .groupBy("basket", "basket_size")
-        .agg(F.sum("share").alias("pooled"))
-    )
-    return lookup_sized(lines, pooled, "basket", "basket_size").groupBy("item").agg(F.sum("pooled").alias("offered"))
+@contextmanager
+def _exchange_over(lines: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that adds to each scored item what it has ``received`` when all share out their scores by weight."""
+    share = F.col("score") / F.col("weight")
+    lines = materialize(lines, "lines")
+    with (
+        repeated_lookup(lines, "item", "item_baskets") as by_item,
+        repeated_lookup(lines.drop("item_baskets"), "basket", "basket_size") as by_basket,
+    ):
+
+        def exchange(scored: DataFrame) -> DataFrame:
+            sent = by_item(scored.select("item", "item_baskets", share.alias("share")))
+            pools = sent.groupBy("basket", "basket_size").agg(F.sum("share").alias("pooled"))
+            pooled = by_basket(pools).groupBy("item").agg(F.sum("pooled").alias("pooled"))
+            return scored.join(pooled, "item").withColumn("received", F.col("pooled") - F.col("item_baskets") * share)
+
+        yield exchange
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:

@@ -4,11 +4,14 @@ Adaptive execution splits a skewed join only when both sides come straight from
 just deduplicated or summed by its key does not. These joins therefore split hot keys themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.workspace import computed
+
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 2_048
 MAX_HOT_KEYS = 4_096
@@ -40,14 +43,19 @@ def lookup(
 
     hot = F.broadcast(hot_keys(facts if skew_of is None else skew_of, keys))
     facts, dimension = (join_on(side, hot, keys, "left", match_nulls=True) for side in (facts, dimension))
-    return _join_in_slices(facts, dimension, keys, "_key_rows", how, match_nulls).drop("_key_rows")
+    sliced, copied = _in_slices(facts, "_key_rows"), _for_each_slice(dimension, "_key_rows")
+    return join_on(sliced, copied, [*keys, "_slice"], how, match_nulls).drop("_slice", "_key_rows")
 
 
-def lookup_sized(facts: DataFrame, dimension: DataFrame, on: str, size: str) -> DataFrame:
-    """An inner ``lookup`` for sides that both carry the key's number of facts in ``size``, so none are counted."""
-    if fits_broadcast(dimension):
-        return join_on(facts, F.broadcast(dimension.drop(size)), [on])
-    return _join_in_slices(facts, dimension, [on], size, "inner", match_nulls=False)
+@contextmanager
+def repeated_lookup(facts: DataFrame, on: str, size: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of the same facts in one dimension after another, which shuffles the facts only once.
+
+    Both sides carry each key's number of facts in the column ``size``, so hot keys need not be counted.
+    """
+    keys = [on, "_slice"]
+    with computed(_in_slices(facts, size).repartition(*keys).sortWithinPartitions(*keys)) as placed:
+        yield lambda dimension: join_on(placed, _for_each_slice(dimension, size), keys).drop("_slice")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,16 +81,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _join_in_slices(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], size: str, how: str, match_nulls: bool
-) -> DataFrame:
+def _in_slices(facts: DataFrame, size: str) -> DataFrame:
     # A fact's slice follows its input partition. Unlike a random salt, that is the same when a task is run again,
     # and unlike a hash of the row, it also separates identical copies.
-    slices = _slice_count(F.col(size))
-    facts = facts.withColumn("_slice", F.spark_partition_id() % slices)
-    dimension = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop(size)
-    return join_on(facts, dimension, [*keys, "_slice"], how, match_nulls).drop("_slice")
+    return facts.withColumn("_slice", F.spark_partition_id() % _slice_count(size))
+
+
+def _for_each_slice(dimension: DataFrame, size: str) -> DataFrame:
+    return dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), _slice_count(size) - 1))).drop(size)
 
 
-def _slice_count(rows: Column) -> Column:
-    return F.least(F.ceil(F.coalesce(rows, F.lit(1)) / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
+def _slice_count(size: str) -> Column:
+    return F.least(F.ceil(F.coalesce(size, F.lit(1)) / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")

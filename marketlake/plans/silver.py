@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import day_column
-from marketlake.functions.money import to_money, total
+from marketlake.functions.money import nearest_cent, to_money, total
 from marketlake.functions.text import email_address
 from marketlake.operators.dedup import greatest_per_key
 from marketlake.operators.profile import stack
@@ -33,14 +33,27 @@ class CleaningRule:
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """The rows that have their ids, in silver's columns and types. This works on streams too."""
-        present = set(rows.columns)
-        values = {name: day_column(rows, name) for name in self.dates if name in present}
-        values |= {name: to_money(F.col(name)) for name in self.amounts if name in present}
-        return rows.where(self.has_ids()).drop(*self.dropped).withColumns(values)
+        return self._with_money(self._comparable(rows))
 
     def clean(self, rows: DataFrame) -> DataFrame:
-        """One typed row per id. Nothing tells which of several is newer, so the greatest stays, on every run."""
-        return greatest_per_key(self.typed(rows), [self.key])
+        """One typed row per id. Nothing tells which of several is newer, so the greatest stays, on every run.
+
+        Amounts become decimals last, so that a query pays for converting only those that it uses.
+        """
+        return self._with_money(greatest_per_key(self._comparable(rows), [self.key]))
+
+    def _comparable(self, rows: DataFrame) -> DataFrame:
+        kinds = dict(rows.dtypes)
+        values = {name: day_column(rows, name) for name in self.dates if name in kinds}
+        values |= {
+            name: nearest_cent(F.col(name)) if kinds[name] == "double" else to_money(F.col(name))
+            for name in self.amounts
+            if name in kinds
+        }
+        return rows.where(self.has_ids()).drop(*self.dropped).withColumns(values)
+
+    def _with_money(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: to_money(F.col(name)) for name in self.amounts if name in rows.columns})
 
 
 ORDER_ITEMS = CleaningRule(

@@ -17,10 +17,15 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders in ``parent`` that hold a file of this name."""
-    system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{file_name}")
-    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or ()]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    # The paths come over as one text, "{folder/a,folder/b}", because fetching thousands one by one is slow.
+    apache = spark._jvm.org.apache
+    paths = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    return [name[:-1] for name in paths.split(f"{system.makeQualified(location)}/")[1:]]
 
 
 def make_temporary(spark: SparkSession, path: str) -> None:

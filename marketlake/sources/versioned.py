@@ -4,6 +4,7 @@ Each step is a folder of its own, which counts only once Spark has marked its wr
 stopped midway is therefore invisible, and one that is replayed is skipped. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.dedup import greatest_per_key
-from marketlake.operators.joins import join_on
+from marketlake.operators.joins import fits_broadcast, join_on, lookup
 from marketlake.schemas import Columns, ddl, quoted
 from marketlake.sources import filesystem
 from marketlake.sources.parquet import no_rows
 
-SUCCESS_MARKER = "_SUCCESS"
 _BOOKKEEPING = {"_present": "boolean", "_version": "bigint"}
 
 
@@ -35,8 +35,11 @@ class BatchLog:
         return _read_folders(rows.sparkSession, [folder], self.columns)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        names = filesystem.folders_holding(spark, self.path, SUCCESS_MARKER)
-        return _read_folders(spark, [f"{self.path}/{name}" for name in names], self.columns)
+        batch_ids = sorted(batch_id for (batch_id,) in _numbered_folders(spark, self.path, r"batch=(\d+)"))
+        # Batches are written in order, so only the last can be unfinished.
+        if batch_ids and not _is_finished(spark, self._folder(batch_ids[-1])):
+            batch_ids.pop()
+        return _read_folders(spark, [self._folder(batch_id) for batch_id in batch_ids], self.columns)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
@@ -48,6 +51,9 @@ class Span(NamedTuple):
     first: int
     last: int
 
+    def lies_within(self, other: "Span") -> bool:
+        return self != other and other.first <= self.first and self.last <= other.last
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -63,9 +69,6 @@ class KeyedTable:
     sequence_by: str | None = None
     max_folders: int = 16
 
-    def exists(self, spark: SparkSession) -> bool:
-        return bool(self._live(spark))
-
     def upsert(self, rows: DataFrame, version: int | None = None, replacing: DataFrame | None = None) -> None:
         """Store rows with different keys, and remove those of the keys in ``replacing`` that have no new row.
 
@@ -101,24 +104,23 @@ class KeyedTable:
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
         """Folders whose rows were folded into another. They are left for running readers and may be expired later."""
-        return [self._folder(span) for span in sorted(set(self._spans(spark)) - set(self._live(spark)))]
+        live = self._live(spark)
+        return [self._folder(span) for span in self._spans(spark) if any(span.lies_within(other) for other in live)]
 
     def _resolve(self, spark: SparkSession, spans: list[Span], matching: DataFrame | None = None) -> DataFrame:
-        """Each key's winning row. Of the oldest folder, by far the largest, only contested rows are regrouped."""
-        oldest, newer = self._stored(spark, spans[:1]), self._stored(spark, spans[1:])
-        order = [self.sequence_by, "_version"] if self.sequence_by else ["_version"]
-        if matching is not None:
-            wanted = join_on(oldest.union(newer), matching, matching.columns, "left_semi", match_nulls=True)
-            return greatest_per_key(wanted, self.keys, order) if len(spans) > 1 else wanted
+        """Each key's winning row. While changes are few, the oldest folder's uncontested rows are not shuffled."""
+        oldest, newer = self._stored(spark, spans[:1], matching), self._stored(spark, spans[1:], matching)
         if len(spans) <= 1:
             return oldest
-
+        order = [self.sequence_by, "_version"] if self.sequence_by else ["_version"]
         changed = newer.select(*self.keys)
-        if self.sequence_by:
-            newer = newer.union(join_on(oldest, changed, self.keys, "left_semi", match_nulls=True))
-        if self.sequence_by or len(spans) > 2:
-            newer = greatest_per_key(newer, self.keys, order)
-        return join_on(oldest, changed, self.keys, "left_anti", match_nulls=True).union(newer)
+        if matching is not None or not fits_broadcast(changed):
+            return greatest_per_key(oldest.union(newer), self.keys, order)
+
+        contested, untouched = (
+            join_on(oldest, F.broadcast(changed), self.keys, how, match_nulls=True) for how in ("left_semi", "left_anti")
+        )
+        return untouched.union(greatest_per_key(newer.union(contested) if self.sequence_by else newer, self.keys, order))
 
     def _fold(self, spark: SparkSession, spans: list[Span]) -> None:
         if len(spans) < 2:
@@ -135,26 +137,41 @@ class KeyedTable:
         return live[next(outweighed, -2) :]
 
     def _live(self, spark: SparkSession, before: int | None = None) -> list[Span]:
-        """The widest folders that together cover every version, oldest first."""
+        """The widest finished folders that together cover every version, oldest first."""
         live = []
-        for span in sorted(self._spans(spark), key=lambda span: (span.first, -span.last)):
-            if (before is None or span.last < before) and (not live or span.first > live[-1].last):
+        for span in self._spans(spark):
+            is_next = (before is None or span.last < before) and (not live or span.first > live[-1].last)
+            if is_next and _is_finished(spark, self._folder(span)):
                 live.append(span)
         return live
 
     def _spans(self, spark: SparkSession) -> list[Span]:
-        names = filesystem.folders_holding(spark, self.path, SUCCESS_MARKER)
-        return [Span(*map(int, name.split("-"))) for name in names]
+        spans = map(Span._make, _numbered_folders(spark, self.path, r"(\d+)-(\d+)"))
+        return sorted(spans, key=lambda span: (span.first, -span.last))
 
-    def _stored(self, spark: SparkSession, spans: list[Span]) -> DataFrame:
-        return _read_folders(spark, [self._folder(span) for span in spans], {**self.columns, **_BOOKKEEPING})
+    def _stored(self, spark: SparkSession, spans: list[Span], matching: DataFrame | None = None) -> DataFrame:
+        rows = _read_folders(spark, [self._folder(span) for span in spans], {**self.columns, **_BOOKKEEPING})
+        if matching is None or not spans:
+            return rows
+        # A whole key has one row per folder, but a part of the key can be hot.
+        join = join_on if len(matching.columns) == len(self.keys) else lookup
+        return join(rows, matching, matching.columns, "left_semi", match_nulls=True)
 
     def _folder(self, span: Span) -> str:
         return f"{self.path}/{span.first:010d}-{span.last:010d}"
 
 
+def _numbered_folders(spark: SparkSession, path: str, pattern: str) -> list[tuple[int, ...]]:
+    matches = (re.fullmatch(pattern, name) for name in filesystem.names_in(spark, path))
+    return [tuple(map(int, match.groups())) for match in matches if match]
+
+
+def _is_finished(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/_SUCCESS")
+
+
 def _write_once(rows: DataFrame, folder: str) -> None:
-    if not filesystem.exists(rows.sparkSession, f"{folder}/{SUCCESS_MARKER}"):
+    if not _is_finished(rows.sparkSession, folder):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, "overwrite")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlake.sources.protocols import Source
+from marketlake.workspace import computed
 
 LIVE_CADENCE = "2 seconds"
 
@@ -69,17 +70,6 @@ class TableKeeper(Protocol):
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery: ...
 
 
-@contextmanager
-def computed(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows while a batch is handled. Their size is then known, and a lost part is computed again."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session has not chosen itself, for as long as a starting query takes to copy them."""

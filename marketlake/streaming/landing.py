@@ -10,8 +10,9 @@ from marketlake.functions.money import total
 from marketlake.schemas import ITEM_MESSAGE, LANDED_ITEM
 from marketlake.sources.parquet import LandingTable
 from marketlake.sources.versioned import BatchLog
-from marketlake.streaming.consumer import Consumer, computed
+from marketlake.streaming.consumer import Consumer
 from marketlake.streaming.messages import ID_FIELDS, decode, decode_with_reason
+from marketlake.workspace import computed
 
 
 @dataclass(frozen=True)

@@ -21,8 +21,9 @@ from marketlake.plans.gold import HIGH_RETURN_PERCENT
 from marketlake.plans.silver import Tables
 from marketlake.schemas import Columns, ddl
 from marketlake.sources.versioned import KeyedTable
-from marketlake.streaming.consumer import Consumer, computed
+from marketlake.streaming.consumer import Consumer
 from marketlake.streaming.messages import silver_items
+from marketlake.workspace import computed
 
 SUM_OF_MONEY = "decimal(28,2)"
 
@@ -76,7 +77,7 @@ class LiveReport(ABC):
                 .withColumn("item_count", F.lit(1))
                 .select("order_item_id", "msg_offset", F.struct(*self._share).cast(share).alias("share"))
             )
-            known = ledger.read(spark, batch_id, matching=latest.select("order_item_id")).select(
+            known = _earlier_entries(ledger, latest.select("order_item_id"), batch_id).select(
                 "order_item_id", F.col("msg_offset").alias("previous_offset"), F.col("share").alias("previous_share")
             )
             is_newer = F.col("previous_offset").isNull() | (F.col("msg_offset") > F.col("previous_offset"))
@@ -96,6 +97,13 @@ class LiveReport(ABC):
         return totals.changes(spark, batch_id)
 
 
+def _earlier_entries(ledger: KeyedTable, ids: DataFrame, batch_id: int) -> DataFrame:
+    """The ledger's entries for these ids. Ids grow with time, so the least real one lets the scan skip older files."""
+    entries, item_id = ledger.read(ids.sparkSession, batch_id, matching=ids), F.col("order_item_id")
+    least = ids.agg(F.min(F.when(item_id > 0, item_id))).first()[0]
+    return entries.where((item_id <= 0) | (item_id >= F.lit(least)))
+
+
 @dataclass(frozen=True)
 class DailySales(LiveReport):
     """Items and sales, shipping included, per order date."""

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators.joins import lookup
-from marketlake.sources.versioned import BatchLog, KeyedTable
-from marketlake.streaming.consumer import Consumer, computed
+from marketlake.sources.versioned import KeyedTable
+from marketlake.streaming.consumer import Consumer
 from marketlake.streaming.messages import decode
+from marketlake.workspace import computed
 
 ACTIVITY = {
     "customer_id": "string",
     "slot": "bigint",
     "order_id": "bigint",
+    "batch_id": "bigint",
     "first_sent": "bigint",
     "last_sent": "bigint",
     "messages": "bigint",
@@ -51,9 +53,10 @@ class CustomerSessions:
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Log a batch's activity, and rebuild each of its customers' sessions from the first that it can reach."""
-        spark, log = events.sparkSession, BatchLog(f"{self.folder}/activity", ACTIVITY)
-        new = log.append(self._activity(events), batch_id)
-        arrivals = new.groupBy("customer_id").agg(F.min("first_sent").alias("since"))
+        spark = events.sparkSession
+        log = KeyedTable(f"{self.folder}/activity", ACTIVITY, ["customer_id", "slot", "order_id", "batch_id"])
+        log.upsert(self._activity(events).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        arrivals = log.changes(spark, batch_id).groupBy("customer_id").agg(F.min("first_sent").alias("since"))
         reopened = (
             self.table.read(spark, batch_id, matching=arrivals.select("customer_id"))
             .join(arrivals, "customer_id")
@@ -64,7 +67,8 @@ class CustomerSessions:
         with computed(starts.groupBy("customer_id").agg(F.min("since").alias("since"))) as scope:
             # The earliest start of all, as a constant, lets the scan skip the log's older files.
             earliest = scope.agg(F.min("since")).first()[0]
-            recent = log.read(spark).where(F.col("first_sent") >= F.lit(earliest))
+            own = log.read(spark, matching=scope.select("customer_id"))
+            recent = own.where(F.col("slot") > F.lit(earliest) - self._gap_micros)
             activity = lookup(recent, scope, "customer_id").where(F.col("first_sent") >= F.col("since"))
             self.table.upsert(self._sessions(activity, skew_of=recent), batch_id, replacing=reopened)
 

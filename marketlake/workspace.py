@@ -1,10 +1,9 @@
-"""Working folders on storage that every executor can reach.
-
-Intermediate results are written here instead of being held by executors, so losing an executor loses nothing.
-"""
+"""Intermediate results that survive the loss of an executor: written to shared storage, or cached with lineage."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +36,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{new_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Their size is then known, and a lost part is computed again."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
