@@ -40,7 +40,9 @@ def eligibility(items: DataFrame, enrolments: DataFrame, campaigns: DataFrame) -
     The best offer is worked out once per product and day, so a product's items never meet all of its offers.
     """
     periods = campaigns.select(
-        "campaign_id", day_column(campaigns, "start_date").alias("start"), day_column(campaigns, "end_date").alias("end")
+        "campaign_id",
+        day_column(campaigns, "start_date").alias("start"),
+        day_column(campaigns, "end_date").alias("end"),
     ).distinct()
     discounts = (
         enrolments.where(F.col("discount_percent").between(0, 100))

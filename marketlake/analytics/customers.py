@@ -31,7 +31,8 @@ def purchase_habits(items: DataFrame, customers: DataFrame) -> DataFrame:
     )
     habits = materialize(per_customer.join(customers.select("customer_id"), "customer_id"), "habits")
     today = F.lit(habits.agg(F.max("last_purchase")).first()[0]).cast("date")
-    return habits.select("customer_id", F.datediff(today, "last_purchase").alias("recency_days"), "order_count", "spend")
+    recency_days = F.datediff(today, "last_purchase").alias("recency_days")
+    return habits.select("customer_id", recency_days, "order_count", "spend")
 
 
 def value_scores(items: DataFrame, customers: DataFrame) -> DataFrame:

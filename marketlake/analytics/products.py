@@ -45,7 +45,8 @@ def abc_classes(items: DataFrame, products: DataFrame) -> DataFrame:
     per_product = items.where(is_completed()).groupBy("product_id").agg(F.sum("line_total").alias("total_sales"))
     sales, running = F.col("total_sales"), F.col("running_sales")
     selling = materialize(per_product.where(sales > 0).join(products.select("product_id"), "product_id"), "sales")
-    ranked = with_running_totals(selling, [sales.desc(), "product_id"], {"sales_rank": F.lit(1), "running_sales": sales})
+    best_first = [sales.desc(), "product_id"]
+    ranked = with_running_totals(selling, best_first, {"sales_rank": F.lit(1), "running_sales": sales})
 
     all_sales = selling.agg(F.sum(sales)).scalar()
     classes = [F.when((running - sales) * 100 < all_sales * limit, name) for name, limit in ABC_LIMITS.items()]

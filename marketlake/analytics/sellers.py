@@ -20,7 +20,8 @@ def sales_trend(items: DataFrame, products: DataFrame, sellers: DataFrame) -> Da
     dated = items.dropna(subset=["order_date"])
     per_product = dated.groupBy("product_id", "order_date").agg(total("line_total").alias("day_sales"))
     days = Window.partitionBy("seller_id").orderBy("day_number")
-    trend = _per_seller(per_product, products, sellers, ["order_date"]).withColumn("day_number", F.unix_date("order_date"))
+    per_seller = _per_seller(per_product, products, sellers, ["order_date"])
+    trend = per_seller.withColumn("day_number", F.unix_date("order_date"))
     return decimals_as_doubles(
         trend.select(
             "seller_id",

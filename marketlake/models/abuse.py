@@ -50,7 +50,10 @@ def unusual_parties(
 def _records(outcomes: DataFrame, parties: DataFrame, key: str) -> DataFrame:
     return (
         outcomes.groupBy(key, "order_id")
-        .agg(F.avg(is_refunded().cast("int")).alias("refunds"), F.avg(is_cancelled().cast("int")).alias("cancellations"))
+        .agg(
+            F.avg(is_refunded().cast("int")).alias("refunds"),
+            F.avg(is_cancelled().cast("int")).alias("cancellations"),
+        )
         .groupBy(key)
         .agg(
             F.count("*").alias("order_count"),

@@ -26,7 +26,9 @@ MIN_WEIGHT = 1e-6
 FORECAST = {"category": "string", "forecast_date": "date", "actual_units": "bigint", "forecast_units": "double"}
 
 
-def backtest(items: DataFrame, products: DataFrame, campaigns: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def backtest(
+    items: DataFrame, products: DataFrame, campaigns: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Forecast the last ``horizon_days`` of completed units from the days before, beside what was really sold."""
     units = materialize(daily_units(items, products), "units")
     first, last = units.agg(F.min("day"), F.max("day")).first()
@@ -93,7 +95,8 @@ def _calendar(campaigns: DataFrame, first: datetime.date, last: datetime.date) -
         F.concat_ws(" ", F.lit("campaign"), "campaign_type").alias("trait"),
     )
     day = F.date_add(F.lit(first), F.col("id").cast("int"))
-    weekdays = campaigns.sparkSession.range((last - first).days + 1).select(day.alias("day"), F.dayname(day).alias("trait"))
+    offsets = campaigns.sparkSession.range((last - first).days + 1)
+    weekdays = offsets.select(day.alias("day"), F.dayname(day).alias("trait"))
     return weekdays.union(running).groupBy("day").agg(F.collect_set("trait").alias("traits"))
 
 

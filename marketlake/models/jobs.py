@@ -8,7 +8,7 @@ from marketlake.analytics.customers import purchase_habits
 from marketlake.models import abuse, demand, listings, refund_risk, segments, suggestions
 from marketlake.plans.silver import Tables
 
-# Orders from this day on are kept from the models, so that they can be judged on them.
+# Orders from this day on are kept from the models, so that their accuracy can be measured.
 TRAINING_CUTOFF = datetime.date(2025, 7, 1)
 
 

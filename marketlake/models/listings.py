@@ -26,7 +26,8 @@ PLAIN_LETTERS = {letter: parts[0] for letter, parts in _DECOMPOSED.items() if le
 def name_words(name: Column) -> Column:
     """The words of a name. Parts between bars that only repeat an earlier part are padding and are left out."""
     plain = F.translate(lower_case(name), "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
-    spaced = F.regexp_replace(F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", ""), r"[^\p{L}\p{M}\p{N}|]+", " ")
+    unaccented = F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
+    spaced = F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}|]+", " ")
     parts = F.array_distinct(F.transform(F.split(spaced, r"\|"), lambda part: F.trim(part)))
     return F.array_remove(F.split(F.array_join(parts, " "), " "), "")
 
@@ -43,7 +44,8 @@ def articles(products: DataFrame) -> DataFrame:
     roots = names.join(connected_components(_typo_edges(names)), "node", "left")
 
     article_id = F.coalesce("root", "node", "product_id").alias("article_id")
-    grouped = materialize(lookup(listings, roots, "words", "left").select("product_id", "product_name", article_id), "groups")
+    rooted = lookup(listings, roots, "words", "left")
+    grouped = materialize(rooted.select("product_id", "product_name", article_id), "groups")
     summary = grouped.groupBy("article_id").agg(
         F.min_by("product_name", "product_id").alias("article_name"), F.count("*").alias("listing_count")
     )
@@ -53,7 +55,8 @@ def articles(products: DataFrame) -> DataFrame:
 def commission_by_article(items: DataFrame, products: DataFrame) -> DataFrame:
     """The commission earned per article, over all of its listings and items of any status."""
     per_product = items.groupBy("product_id").agg(F.sum("commission_amount").alias("commission"))
-    per_article = per_product.join(articles(products), "product_id").groupBy("article_id", "article_name", "listing_count")
+    listed = per_product.join(articles(products), "product_id")
+    per_article = listed.groupBy("article_id", "article_name", "listing_count")
     return decimals_as_doubles(per_article.agg(F.sum("commission").alias("total_commission")))
 
 

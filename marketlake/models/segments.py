@@ -24,7 +24,9 @@ def segment(habits: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     if not count:
         return habits.withColumn("segment", F.lit(0))
 
-    coordinates = [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(scaled, means, spreads)]
+    coordinates = [
+        (value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(scaled, means, spreads)
+    ]
     points = habits.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
 

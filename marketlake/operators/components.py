@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The roots themselves are not listed.
     """
     one, other = (F.col(name) for name in edges.columns)
-    oriented = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    oriented = edges.where(one != other).select(F.greatest(one, other), F.least(one, other)).toDF("node", "parent")
     edges = materialize(oriented.distinct(), "edges")
     while not _only_stars(edges):
         edges = materialize(_large_star(edges), "edges")

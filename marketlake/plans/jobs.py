@@ -33,19 +33,18 @@ FIRST_EXTRACT_DAY = datetime.date(2025, 9, 30)
 LATER_EXTRACT_DAY = datetime.date(2025, 12, 31)
 
 SALES_BY_SELLER_TYPE = """
-SELECT seller_type, category,
-       sum(item_count) AS item_count,
-       count(DISTINCT customer_id) AS buyers,
-       CAST(coalesce(sum(sales), 0) AS DOUBLE) AS total_sales
-FROM (
-    SELECT customer_id, product_id, count(*) AS item_count, sum(line_total) AS sales
-    FROM silver_order_items
+WITH listings AS (
+    SELECT product_id, seller_type, category FROM silver_products JOIN silver_sellers USING (seller_id)
+),
+purchases AS (
+    SELECT seller_type, category, customer_id, count(*) AS items, sum(line_total) AS sales
+    FROM silver_order_items JOIN listings USING (product_id)
     WHERE item_status = 'Completed'
-    GROUP BY customer_id, product_id
-) purchases
-JOIN silver_customers USING (customer_id)
-JOIN silver_products USING (product_id)
-JOIN silver_sellers USING (seller_id)
+    GROUP BY seller_type, category, customer_id
+)
+SELECT seller_type, category, sum(items) AS item_count, count(*) AS buyers,
+    CAST(coalesce(sum(sales), 0) AS DOUBLE) AS total_sales
+FROM purchases JOIN silver_customers USING (customer_id)
 GROUP BY seller_type, category
 """
 
@@ -282,7 +281,9 @@ def _current_sources(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str
     }
 
 
-def _lake_with_first_extract(spark: SparkSession, data_dir: str, lake_dir: str | None, entities: Collection[str]) -> Lake:
+def _lake_with_first_extract(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, entities: Collection[str]
+) -> Lake:
     """A lake in which each entity that had no bronze table yet is loaded from the first extract."""
     lake, extracts = Lake.at(spark, lake_dir), Extracts(spark, data_dir)
     missing = [entity for entity in entities if not lake.bronze(entity).exists(spark)]

@@ -141,7 +141,8 @@ def account_for_rows(spark: SparkSession, bronze: Callable[[str], DataFrame], la
             F.count("*").alias("bronze_rows"), F.count_if(~rule.has_ids()).alias("missing_id_rows")
         )
         null_dates = sum((F.col(name).isNull().cast("int") for name in rule.dates), F.lit(0))
-        after = lake.silver(entity).read(spark).agg(F.count("*").alias("silver_rows"), total(null_dates).alias("null_dates"))
+        stored = lake.silver(entity).read(spark)
+        after = stored.agg(F.count("*").alias("silver_rows"), total(null_dates).alias("null_dates"))
         return before.unionByName(after, allowMissingColumns=True)
 
     halves = stack(dict(zip(RULES, run_together(spark, counts, RULES))), "entity")

@@ -18,7 +18,11 @@ def field_drift(messages: DataFrame) -> DataFrame:
     shapes = (
         messages.select(once(field_types(F.col("payload"))).alias("shape"), "msg_time")
         .groupBy("shape")
-        .agg(F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_time").alias("first_seen"),
+            F.max("msg_time").alias("last_seen"),
+        )
     )
     from_the_end = F.array_position(F.reverse("shape.field_name"), F.col("field.field_name"))
     last_of_each_name = shapes.select("*", F.posexplode("shape").alias("position", "field")).where(
@@ -43,7 +47,10 @@ def cutoff_effects(offered: DataFrame, stored: DataFrame) -> DataFrame:
     mark = F.lit(high_water_mark(stored, "order_date")).cast("date")
     day = day_column(offered, "order_date")
     timing = (
-        F.when(day.isNull(), "undated").when(day < mark, "before_mark").when(day == mark, "on_mark").otherwise("after_mark")
+        F.when(day.isNull(), "undated")
+        .when(day < mark, "before_mark")
+        .when(day == mark, "on_mark")
+        .otherwise("after_mark")
     )
     per_item = offered.groupBy("order_item_id", timing.alias("timing")).count()
     known = stored_keys(offered, stored, "order_item_id").withColumn("known", F.lit(True))

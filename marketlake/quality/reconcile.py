@@ -54,7 +54,8 @@ def payments_against_items(items: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.col("items_total").isNull(), "no_items")
         .when(~F.col("amount_paid").eqNullSafe(F.col("items_total")), "amount_differs")
     )
-    orders = due.join(paid, "order_id", "full").select("order_id", finding.alias("finding"), "items_total", "amount_paid")
+    both = due.join(paid, "order_id", "full")
+    orders = both.select("order_id", finding.alias("finding"), "items_total", "amount_paid")
     return decimals_as_doubles(orders.dropna(subset=["finding"]))
 
 

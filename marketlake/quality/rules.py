@@ -44,7 +44,8 @@ def conflicting_versions(rows: DataFrame, key: str) -> DataFrame:
     Repeated ids are found from the id column alone, so that only their rows are compared in full.
     """
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    versions = lookup(rows, repeated, key, "left_semi").groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    repeats = lookup(rows, repeated, key, "left_semi")
+    versions = repeats.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
 
     def differs(name: str) -> Column:
         value = F.struct(quoted(name))

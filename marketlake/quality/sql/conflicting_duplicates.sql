@@ -14,6 +14,7 @@ conflicts AS (
 )
 SELECT * EXCLUDE (versions),
     array_to_string([
-        name FOR name IN json_keys(versions[1]) IF list_unique([json_extract(version, name) FOR version IN versions]) > 1
+        name FOR name IN json_keys(versions[1])
+        IF list_unique([json_extract(version, name) FOR version IN versions]) > 1
     ], ',') AS differing_columns
 FROM conflicts

@@ -3,7 +3,8 @@ SELECT order_item_id,
         WHEN stored.order_id IS NULL THEN 'missing_in_database'
         WHEN streamed.order_id IS NULL THEN
             CASE
-                WHEN stored.order_date >= (SELECT CAST(make_timestamp(min(epoch_us(msg_time))) AS DATE) FROM item_messages)
+                WHEN stored.order_date
+                    >= (SELECT CAST(make_timestamp(min(epoch_us(msg_time))) AS DATE) FROM item_messages)
                 THEN 'missing_in_stream'
             END
         WHEN stored.item_status IS DISTINCT FROM streamed.item_status

@@ -67,7 +67,8 @@ def infer_columns(fields: DataFrame) -> dict[str, str]:
 def infer_export_types(csv_lines: DataFrame) -> DataFrame:
     """The columns of every exported entity, named by the header of its first file and typed by all its values."""
     records = with_record(csv_lines)
-    headers = records.where(F.col("line_no") == 1).groupBy("entity").agg(F.min_by("record", "file_name").alias("record"))
+    first_lines = records.where(F.col("line_no") == 1)
+    headers = first_lines.groupBy("entity").agg(F.min_by("record", "file_name").alias("record"))
     width = headers.agg(F.max(F.size(F.split("record", ",")))).first()[0] or 1
     slots = [f"field_{position}" for position in range(width)]
 

@@ -22,7 +22,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self, start: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": start, **self.options}
+        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": start}
+        return subscription | dict(self.options)
 
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.acks": "all", **self.options}

@@ -117,10 +117,11 @@ class KeyedTable:
         if matching is not None or not fits_broadcast(changed):
             return greatest_per_key(oldest.union(newer), self.keys, order)
 
-        contested, untouched = (
-            join_on(oldest, F.broadcast(changed), self.keys, how, match_nulls=True) for how in ("left_semi", "left_anti")
-        )
-        return untouched.union(greatest_per_key(newer.union(contested) if self.sequence_by else newer, self.keys, order))
+        changed = F.broadcast(changed)
+        if self.sequence_by:
+            newer = newer.union(join_on(oldest, changed, self.keys, "left_semi", match_nulls=True))
+        uncontested = join_on(oldest, changed, self.keys, "left_anti", match_nulls=True)
+        return uncontested.union(greatest_per_key(newer, self.keys, order))
 
     def _fold(self, spark: SparkSession, spans: list[Span]) -> None:
         if len(spans) < 2:

@@ -82,9 +82,9 @@ class Quarantine:
         is_bad = F.col("reason").isNotNull()
 
         def split(batch: DataFrame, batch_id: int) -> None:
-            with computed(batch.withColumn("payload", F.when(is_bad, F.col("payload")))) as judged:
-                self.table.append(judged.where(is_bad), batch_id)
-                self.landed.append(judged.where(~is_bad), batch_id)
+            with computed(batch.withColumn("payload", F.when(is_bad, F.col("payload")))) as checked:
+                self.table.append(checked.where(is_bad), batch_id)
+                self.landed.append(checked.where(~is_bad), batch_id)
 
         return consumer.each_batch(decode_with_reason(messages), split)
 

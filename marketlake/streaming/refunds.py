@@ -38,7 +38,9 @@ class RefundMatches:
         return consumer.append_to(refund_matches(messages), self.path)
 
 
-def refund_matches(messages: DataFrame, window_hours: int = REFUND_WINDOW_HOURS, slices: int = SALE_SLICES) -> DataFrame:
+def refund_matches(
+    messages: DataFrame, window_hours: int = REFUND_WINDOW_HOURS, slices: int = SALE_SLICES
+) -> DataFrame:
     """Every sale and refund of one item where the refund was sent after the sale, by at most ``window_hours``.
 
     There is no watermark, so messages may come in any order. To keep a much resent item from filling one task,

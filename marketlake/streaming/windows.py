@@ -62,7 +62,8 @@ class FinalHourlySales:
 
     @property
     def late(self) -> BatchLog:
-        columns = {"order_item_id": "bigint", "msg_offset": "bigint", "msg_time": "timestamp", "amount": "decimal(19,2)"}
+        message = {"msg_offset": "bigint", "msg_time": "timestamp"}
+        columns = {"order_item_id": "bigint", **message, "amount": "decimal(19,2)"}
         return BatchLog(f"{self.folder}/late", columns)
 
     @property

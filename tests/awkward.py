@@ -16,6 +16,8 @@ from tests.support import message
 ODD_DAYS = [None, "", "unknown", "0000-00-00", "2025-02-30", "03/04/2025", "2025", "2025-03", "\t2025-03-01"]
 ODD_AMOUNTS = [None, 0.0, -5.5, 1.005, 2.675, 0.004, 1e17, float("nan"), float("inf")]
 NAMES = ["Lamp", "lamp", " Lamp ", 'Pan 12", red', "in\\out", "#1 pick", "ゾルミ", "🎁 box", "ｚ", "x" * 5000, "", None]
+EMAILS = [None, "", "x", " A@B.example ", "\tÉ@b.example", "a@@b"]
+STATUSES = ["Completed", "Completed", "Refunded", "Refunded", "Cancelled"]
 BAD_PAYLOADS = [None, b"", b"ping", b"[]", b"null", b"\xff\xfe", b'{"order_id": 1', b'{"order_id": 1} more', b"{}"]
 
 
@@ -47,9 +49,7 @@ class Maker(random.Random):
             "discount_percent": self.mostly(self.choice([0.0, 10.0]), [None, -1.0, 150.0, float("nan")]),
             "estimated_delivery_start": self.day(latest - 20, latest),
             "estimated_delivery_end": self.day(latest - 5, latest + 10),
-            "item_status": self.mostly(self.choice(["Completed", "Completed", "Refunded", "Refunded", "Cancelled"]), [
-                None, "", "completed", "Refunded "
-            ]),
+            "item_status": self.mostly(self.choice(STATUSES), [None, "", "completed", "Refunded "]),
             "is_campaign": self.choice([True, False, None]),
             "product_campaign_id": self.choice([None, self.randint(1, 25)]),
             "customer_id": self.code("C", 25),
@@ -102,16 +102,17 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "customers_later": [make.customer(32) for _ in range(60)],
         "products": [make.product(14) for _ in range(45)],
         "sellers": [make.seller(12) for _ in range(36)],
-        "order_headers": [(make.number(50), make.code("C", 25), make.day(0, 240), "Card", make.amount()) for _ in range(70)],
-        "campaigns": [(make.number(6), make.choice(NAMES), "Flash", make.day(0, 150), make.day(90, 240)) for _ in range(14)],
+        "order_headers": [
+            (make.number(50), make.code("C", 25), make.day(0, 240), "Card", make.amount()) for _ in range(70)
+        ],
+        "campaigns": [
+            (make.number(6), make.choice(NAMES), "Flash", make.day(0, 150), make.day(90, 240)) for _ in range(14)
+        ],
         "product_campaigns": [
             (make.number(25), make.code("P", 14), make.number(7), make.mostly(make.choice([5.0, 20.0]), [None, 101.0]))
             for _ in range(60)
         ],
-        "app_users": [
-            (make.code("u", 10), make.choice(NAMES), make.choice([None, "", "x", " A@B.example ", "\tÉ@b.example", "a@@b"]))
-            for _ in range(40)
-        ],
+        "app_users": [(make.code("u", 10), make.choice(NAMES), make.choice(EMAILS)) for _ in range(40)],
         "item_messages": [message(3 * index, *sent) for index, sent in enumerate(zip(payloads, sent_minutes))],
         "csv_lines": make.export("order_items", [make.item(range(1, 99), 0, 9).values() for _ in range(60)])
         + make.export("products", [make.product(18) for _ in range(45)])

@@ -16,11 +16,8 @@ from tests.support import settings, write_extracts
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
-    session = build_session(
-        "tests",
-        "local[4]",
-        settings={"spark.sql.shuffle.partitions": "4", "spark.sql.warehouse.dir": warehouse, "spark.driver.memory": "4g"},
-    )
+    local = {"spark.sql.shuffle.partitions": "4", "spark.sql.warehouse.dir": warehouse, "spark.driver.memory": "4g"}
+    session = build_session("tests", "local[4]", settings=local)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -35,7 +35,7 @@ def write_csv(path: Path, columns, rows: list[dict]) -> str:
     return str(path)
 
 
-def test_items_travel_from_csv_through_the_topic_and_the_lake_to_a_database(spark, database, tmp_path, monkeypatch, capsys):
+def test_items_travel_from_csv_through_topic_and_lake_to_a_database(spark, database, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv("TRIAL", str(tmp_path))
     monkeypatch.setenv("SHOP_URL", database.url)
     config, lake = tmp_path / "config.toml", f"{tmp_path}/lake"

@@ -28,7 +28,8 @@ def test_lenient_day_allows_padding_short_parts_and_a_time(spark):
 
 
 def test_iso_day_allows_nothing_else(spark):
-    expected = {"2024-02-29": day("2024-02-29")} | dict.fromkeys(["2025-02-29", "2025-3-4", " 2025-03-04", "2025-03-04 1"])
+    unreadable = ["2025-02-29", "2025-3-4", " 2025-03-04", "2025-03-04 1"]
+    expected = {"2024-02-29": day("2024-02-29")} | dict.fromkeys(unreadable)
     assert evaluate(spark, iso_day, "string", expected) == expected
 
 

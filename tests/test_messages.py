@@ -3,8 +3,8 @@
 import json
 import random
 
-from marketlake.schemas import ENVELOPE, ITEM_MESSAGE
 from marketlake.quality.feeds import field_drift
+from marketlake.schemas import ENVELOPE, ITEM_MESSAGE
 from marketlake.sources.parquet import ParquetTable
 from marketlake.sources.topics import FolderTopic
 from marketlake.streaming.messages import as_sent, decode, decode_with_reason, encode
@@ -56,9 +56,12 @@ def test_a_mistyped_field_is_null_and_leaves_the_others(spark):
 
 def test_random_objects_decode_like_a_plain_json_parser_with_the_last_name_winning(spark):
     make = random.Random(3)
-    values = ["1", "-7", "2.5", "1e2", "9223372036854775808", "true", "null", '"1"', '"a\\"b:"', '""', '{"a":1,"a":2}', "[]"]
+    numbers = ["1", "-7", "2.5", "1e2", "9223372036854775808"]
+    values = [*numbers, "true", "null", '"1"', '"a\\"b:"', '""', '{"a":1,"a":2}', "[]"]
     names = [*FIELDS[:4], "other"]
-    members = [[f'"{make.choice(names)}": {make.choice(values)}' for _ in range(make.randint(0, 7))] for _ in range(2000)]
+    members = [
+        [f'"{make.choice(names)}": {make.choice(values)}' for _ in range(make.randint(0, 7))] for _ in range(2000)
+    ]
     payloads = list({("{" + ", ".join(some) + "}").encode() for some in members})
 
     def plainly(payload: bytes) -> tuple:
@@ -74,7 +77,8 @@ def test_random_objects_decode_like_a_plain_json_parser_with_the_last_name_winni
 
 
 def test_order_date_must_be_exact_and_delivery_dates_stay_text(spark):
-    payloads = [json.dumps({"order_date": text, "estimated_delivery_end": text}).encode() for text in ("2025-03-01", "2025-3-1")]
+    days = ("2025-03-01", "2025-3-1")
+    payloads = [json.dumps({"order_date": text, "estimated_delivery_end": text}).encode() for text in days]
     found = decoded(spark, payloads, ("order_date", "estimated_delivery_end"))
     assert list(found.values()) == [(day("2025-03-01"), "2025-03-01"), (None, "2025-3-1")]
 
@@ -91,8 +95,8 @@ def test_each_bad_message_gets_the_first_reason_that_applies(spark):
         (item(1, order_date=20250301), "bad_date"),
         (b'{"order_id": "x", "order_id": 1, "order_item_id": 1}', None),
     ]
-    judged = decode_with_reason(topic_of(spark, [payload for payload, _ in cases]))
-    assert rows_of(judged.select("msg_offset", "reason")) == list(enumerate(reason for _, reason in cases))
+    checked = decode_with_reason(topic_of(spark, [payload for payload, _ in cases]))
+    assert rows_of(checked.select("msg_offset", "reason")) == list(enumerate(reason for _, reason in cases))
 
 
 def test_encoding_and_decoding_returns_the_items(spark):

@@ -1,6 +1,5 @@
-"""The learning jobs, judged on held-out data against simple baselines, and on small rows with known answers."""
+"""The learning jobs, measured on held-out data against simple baselines, and on small rows with known answers."""
 
-import datetime
 import random
 from collections import Counter, defaultdict
 
@@ -40,14 +39,16 @@ def test_refund_risk_is_as_good_as_the_products_own_records(spark, request, size
     by_record = scored.product_id.map(training.groupby("product_id").outcome.mean()).fillna(overall)
 
     assert scored.refunded.equals(scored.outcome)
-    assert area_under_curve(scored.refund_probability, scored.outcome) >= area_under_curve(by_record, scored.outcome) - 0.02
+    baseline = area_under_curve(by_record, scored.outcome)
+    assert area_under_curve(scored.refund_probability, scored.outcome) >= baseline - 0.02
     assert ((scored.refund_probability - scored.outcome) ** 2).mean() < ((overall - scored.outcome) ** 2).mean()
 
 
 def test_later_outcomes_do_not_influence_refund_risk(spark, awkward_data):
     tables = Tables.open(spark, awkward_data)
     is_later_refund = (F.col("order_date") >= TRAINING_CUTOFF) & (F.col("item_status") == "Refunded")
-    altered = tables.items.withColumn("item_status", F.when(is_later_refund, "Completed").otherwise(F.col("item_status")))
+    status = F.when(is_later_refund, "Completed").otherwise(F.col("item_status"))
+    altered = tables.items.withColumn("item_status", status)
     first, second = (
         dict(rows_of(refund_risk.refund_probabilities(items, tables.products, TRAINING_CUTOFF).drop("refunded")))
         for items in (tables.items, altered)
@@ -64,7 +65,8 @@ def test_refund_risk_without_any_history_is_even(spark, tmp_path):
 
 def test_the_forecast_beats_the_mean_and_the_repeated_last_week(spark, large_data):
     sold = table(
-        "SELECT category, order_date, quantity FROM $completed_items JOIN $silver_products USING (product_id)", large_data
+        "SELECT category, order_date, quantity FROM $completed_items JOIN $silver_products USING (product_id)",
+        large_data,
     )
     units = sold.pivot_table("quantity", "order_date", "category", "sum", fill_value=0)
     units = units.reindex(pd.date_range(units.index.min(), units.index.max()).date, fill_value=0)
@@ -75,7 +77,8 @@ def test_the_forecast_beats_the_mean_and_the_repeated_last_week(spark, large_dat
         return ((forecast - actual) ** 2).sum()
 
     assert (found.actual_units.to_numpy() == actual).all()
-    assert error(found.forecast_units.to_numpy()) < min(error(history.mean(axis=0)), error(np.tile(history[-7:], (4, 1))))
+    baselines = history.mean(axis=0), np.tile(history[-7:], (4, 1))
+    assert error(found.forecast_units.to_numpy()) < min(map(error, baselines))
 
 
 def test_horizon_sales_do_not_influence_the_forecast(spark, awkward_data):
@@ -91,7 +94,9 @@ def test_horizon_sales_do_not_influence_the_forecast(spark, awkward_data):
     assert both.forecast_units_x.between(0, 1e9).all()
 
 
-@pytest.mark.parametrize(("quantity", "last_day", "rows"), [(3, "2025-03-28", 0), (3, "2025-03-29", 28), (0, "2025-09-01", 28)])
+@pytest.mark.parametrize(
+    ("quantity", "last_day", "rows"), [(3, "2025-03-28", 0), (3, "2025-03-29", 28), (0, "2025-09-01", 28)]
+)
 def test_a_forecast_needs_just_one_day_of_history(spark, tmp_path, quantity, last_day, rows):
     items = [item(1, quantity=quantity), item(2, order_date=last_day)]
     data = write_extracts(tmp_path, order_items=items, products=[("P1", "Lamp", "Home")])
@@ -131,7 +136,8 @@ def test_suggestions_hit_more_often_than_the_most_popular_products(spark, large_
     training = purchases[purchases.order_date < TRAINING_CUTOFF]
     owned = training.groupby("customer_id").product_id.agg(set)
     later = purchases[purchases.order_date >= TRAINING_CUTOFF].groupby("customer_id").product_id.agg(set)
-    popular = list(training.groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index)
+    buyers = training.groupby("product_id").customer_id.nunique()
+    popular = list(buyers.sort_values(ascending=False, kind="stable").index)
     suggested = jobs.recommend_products(spark, large_data).toPandas().groupby("customer_id").product_id.agg(set)
 
     assert suggested.index.equals(owned.index)
@@ -148,7 +154,9 @@ def test_suggestions_equal_scoring_the_whole_catalogue(spark, at_scale, monkeypa
     monkeypatch.setattr(suggestions, "POSITIONS_PER_ROW", 4)
     make = random.Random(9)
     categories = {f"P{number:02}": make.choice(["Toys", "Home", "", None]) for number in range(31)}
-    owned = {f"C{number}": set(make.choices(list(categories), range(1, 32), k=make.randint(1, 9))) for number in range(40)}
+    owned = {
+        f"C{number}": set(make.choices(list(categories), range(1, 32), k=make.randint(1, 9))) for number in range(40)
+    }
     owned |= {"nearly all": set(list(categories)[2:]), "all": set(categories)}
     buyers = Counter(product for products in owned.values() for product in products)
     per_category = Counter(categories[product] for product in buyers.elements())
@@ -156,7 +164,8 @@ def test_suggestions_equal_scoring_the_whole_catalogue(spark, at_scale, monkeypa
     expected = []
     for customer, products in owned.items():
         taste = Counter(categories[product] for product in products)
-        weights = {name: taste[name] / size + suggestions.CATALOGUE_WEIGHT / buyers.total() for name, size in per_category.items()}
+        anywhere = suggestions.CATALOGUE_WEIGHT / buyers.total()
+        weights = {name: taste[name] / size + anywhere for name, size in per_category.items()}
         best = sorted(buyers.keys() - products, key=lambda one: (-buyers[one] * weights[categories[one]], one))
         expected += [(customer, rank, product) for rank, product in enumerate(best[:3], start=1)]
 
@@ -182,7 +191,7 @@ def test_listings_are_grouped_despite_spelling_but_not_across_real_differences(s
         [None],
         ["!!"],
     ]
-    rows = [(f"P{group:02}{position}", name) for group, names in enumerate(groups) for position, name in enumerate(names)]
+    rows = [(f"P{group:02}{index}", name) for group, names in enumerate(groups) for index, name in enumerate(names)]
     found = defaultdict(list)
     for _, name, *article in rows_of(listings.articles(frame(spark, schemas.PRODUCTS, rows))):
         found[tuple(article)].append(name)

@@ -52,7 +52,8 @@ def test_users_are_trimmed_validated_and_reduced_to_one_row(spark):
         (None, "Di", "di@mail.example"),
     ]
     users = silver.clean_users(frame(spark, EXTRACT_COLUMNS["app_users"], rows))
-    assert rows_of(users) == rows_of(silver.clean_users(users)) == [("1", "Ana", "ana@mail.example"), ("3", "\tCy", "@")]
+    assert rows_of(users) == [("1", "Ana", "ana@mail.example"), ("3", "\tCy", "@")]
+    assert rows_of(silver.clean_users(users)) == rows_of(users)
 
 
 def test_daily_sales_count_every_status_and_skip_items_with_a_missing_amount(spark):
@@ -73,7 +74,8 @@ def test_commission_merges_equal_names_and_leaves_out_unknown_products(spark):
 
 
 def test_cities_count_customers_and_orders_separately(spark):
-    items = items_of(spark, *({"order_id": order} for order in (1, 1, 2, 3)), {"order_id": 4, "item_status": "Refunded"})
+    completed = [{"order_id": order} for order in (1, 1, 2, 3)]
+    items = items_of(spark, *completed, {"order_id": 4, "item_status": "Refunded"})
     customers = cleaned(spark, "customers", [("C1", "Ana", "Alba"), ("C2", "Bo", "Brix")])
     assert rows_of(gold.completed_orders_by_city(items, customers)) == [("Alba", 1, 3)]
 
@@ -86,7 +88,8 @@ def test_the_return_rate_is_taken_to_two_places_before_it_is_compared(spark):
         for status, quantity in zip(("Refunded", "Cancelled"), quantities)
     ]
     products = cleaned(spark, "products", [(product, "Lamp") for product in units])
-    assert rows_of(gold.high_return_products(items_of(spark, *sales), products)) == [("50.005", "Lamp", 50.01, 2.0, 1.0)]
+    report = gold.high_return_products(items_of(spark, *sales), products)
+    assert rows_of(report) == [("50.005", "Lamp", 50.01, 2.0, 1.0)]
 
 
 def test_a_seller_at_the_mean_is_not_below_it_and_those_without_sales_do_not_count(spark):
@@ -100,7 +103,8 @@ def test_a_seller_at_the_mean_is_not_below_it_and_those_without_sales_do_not_cou
 def test_a_report_on_a_lake_reads_only_the_stored_columns_that_it_needs(spark, small_data, tmp_path):
     jobs.run_sources_to_gold(spark, small_data, str(tmp_path))
     report = jobs.daily_sales(spark, str(tmp_path))
-    assert "ReadSchema: struct<line_total:decimal(18,2),shipping_fee_item:decimal(18,2),order_date:date>" in plan_of(report)
+    needed = "line_total:decimal(18,2),shipping_fee_item:decimal(18,2),order_date:date"
+    assert f"ReadSchema: struct<{needed}>" in plan_of(report)
     assert rows_of(report) == rows_of(jobs.daily_sales(spark, small_data))
 
 

@@ -1,4 +1,3 @@
-import datetime
 import random
 import shutil
 from pathlib import Path

@@ -6,7 +6,9 @@ from tests.support import day, frame, item, rows_of, write_extracts
 CITIES = {"customer_id": "string", "city": "string"}
 
 
-@pytest.mark.parametrize("job", [jobs.merge_customers, jobs.merge_order_items, jobs.customer_history, jobs.refresh_daily_sales])
+@pytest.mark.parametrize(
+    "job", [jobs.merge_customers, jobs.merge_order_items, jobs.customer_history, jobs.refresh_daily_sales]
+)
 def test_applying_the_same_extract_again_changes_nothing(spark, small_data, tmp_path, job):
     first = rows_of(job(spark, small_data, str(tmp_path)))
     assert rows_of(job(spark, small_data, str(tmp_path))) == first

@@ -22,7 +22,8 @@ def test_upserts_and_removals_match_a_dictionary_across_folding(spark, tmp_path)
     for step in range(9):
         written = make.sample([None, *range(8)], 3) + (list(range(100, 3000)) if step == 0 else [])
         removed = make.sample([None, *range(8)], 2)
-        table.upsert(frame(spark, COLUMNS, [(key, f"step {step}") for key in written]), replacing=keys_of(spark, *removed))
+        rows = frame(spark, COLUMNS, [(key, f"step {step}") for key in written])
+        table.upsert(rows, replacing=keys_of(spark, *removed))
         expected = {key: value for key, value in expected.items() if key not in removed}
         expected |= dict.fromkeys(written, f"step {step}")
         assert {key: value for key, value, _ in rows_of(table.read(spark))} == expected
