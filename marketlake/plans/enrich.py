@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from marketlake.operators.joins import fits_broadcast, lookup
 
 
-def with_seller(rows: DataFrame, products: DataFrame, sellers: DataFrame, how: str = "inner") -> DataFrame:
-    """Reach the seller through the product, adding all columns of both.
+def with_seller(
+    rows: DataFrame, products: DataFrame, sellers: DataFrame, how: str = "inner", skew_of: DataFrame | None = None
+) -> DataFrame:
+    """Reach the seller through the product, adding all columns of both. The options are those of ``lookup``.
 
     Sellers that are too many to broadcast are joined to the products first, so that the rows are shuffled once.
     """
     if fits_broadcast(sellers):
-        return lookup(lookup(rows, products, "product_id", how), sellers, "seller_id", how)
-    return lookup(rows, lookup(products, sellers, "seller_id", how), "product_id", how)
+        return lookup(lookup(rows, products, "product_id", how, skew_of=skew_of), sellers, "seller_id", how)
+    return lookup(rows, lookup(products, sellers, "seller_id", how), "product_id", how, skew_of=skew_of)
 
 
 def wide_items(items: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -25,5 +27,5 @@ def wide_items(items: DataFrame, customers: DataFrame, products: DataFrame, sell
 
     # The customer comes first, so that long product names are added only after the last shuffle.
     located = lookup(items.select(*own, "product_id", "customer_id"), buyers, "customer_id", "left")
-    wide = with_seller(located, listings, shops, "left")
+    wide = with_seller(located, listings, shops, "left", skew_of=items)
     return wide.select(*own, *listings.columns, "shop_name", "seller_city", *buyers.columns)

@@ -21,7 +21,7 @@ class Lake:
         return cls(root or new_folder(spark, "lake"))
 
     def exists(self, spark: SparkSession) -> bool:
-        return filesystem.exists(spark, f"{self.root}/bronze")
+        return any(filesystem.exists(spark, f"{self.root}/{layer}") for layer in ("bronze", "silver"))
 
     def bronze(self, entity: str) -> ParquetTable:
         """An entity's rows as its source gave them."""

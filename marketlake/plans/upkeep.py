@@ -53,8 +53,9 @@ def refresh_daily_sales(items: KeyedTable, report: KeyedTable, increment: DataFr
     replaced = items.read(spark, before=version, matching=changed.select("order_item_id"))
     days = materialize(changed.select("order_date").union(replaced.select("order_date")).distinct(), "days")
 
-    affected = lookup(items.read(spark), days, "order_date", "left_semi", match_nulls=True)
-    report.upsert(gold.daily_sales(affected), version, replacing=days)
+    on_those_days = lookup(items.read(spark, before=version), days, "order_date", "left_semi", match_nulls=True)
+    unchanged = on_those_days.join(changed, "order_item_id", "left_anti")
+    report.upsert(gold.daily_sales(unchanged.unionByName(changed)), version, replacing=days)
 
 
 def compact_landing(

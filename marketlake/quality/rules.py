@@ -69,10 +69,7 @@ def orphans(items: DataFrame, customers: DataFrame, products: DataFrame, sellers
         return items.groupBy(key).agg(F.count("*").alias("referring_rows"), total("line_total").alias("sales_affected"))
 
     def unmatched(totals: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-        # The optimizer could move an anti-join below the sum, onto the hot keys; an outer join stays above it.
-        referring = totals.withColumnRenamed(key, "missing_id")
-        known = targets.select(F.col(key).alias("missing_id"), F.lit(True).alias("known"))
-        return referring.join(known, "missing_id", "left").where(F.col("known").isNull()).drop("known")
+        return totals.join(targets, key, "left_anti").withColumnRenamed(key, "missing_id")
 
     per_product = items_per("product_id")
     per_seller = (

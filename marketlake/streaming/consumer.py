@@ -13,12 +13,14 @@ from marketlake.workspace import computed
 
 LIVE_CADENCE = "2 seconds"
 
-# Some streams remember every item that they have seen, which must not be limited by the executors' heap.
-STATE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # Some streams remember every item that they have seen, which must not be limited by the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A small batch that is cached would otherwise be written as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -57,7 +59,7 @@ class Consumer:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _defaults(spark, STATE_DEFAULTS):
+        with _defaults(spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
