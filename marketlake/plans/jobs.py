@@ -239,6 +239,15 @@ def merge_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return _merge_later_extract(spark, data_dir, lake_dir, "order_items")
 
 
+def refresh_silver_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Clean the first extract's items, append the later extract's recent ones to bronze, and clean only those."""
+    lake = _lake_with_first_extract(spark, data_dir, lake_dir, ["order_items"])
+    place = lake.current("refreshed_items"), lake.checkpoint("refreshed_items")
+    upkeep.refresh_silver(spark, lake.bronze("order_items"), silver.ORDER_ITEMS, *place)
+    reload_last_day(spark, data_dir, lake.root)
+    return upkeep.refresh_silver(spark, lake.bronze("order_items"), silver.ORDER_ITEMS, *place).read(spark)
+
+
 def customer_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep every version of each customer, with its period of validity, across both extracts."""
     tables, path = Tables.open(spark, data_dir), Lake.at(spark, lake_dir).current("customer_history")

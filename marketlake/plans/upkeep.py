@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.money import total
 from marketlake.operators.changes import history_changes
+from marketlake.operators.dedup import greatest_per_key
 from marketlake.operators.joins import lookup
 from marketlake.plans import gold
+from marketlake.plans.silver import CleaningRule
 from marketlake.sources.parquet import LandingTable, ParquetTable
 from marketlake.sources.versioned import KeyedTable
+from marketlake.streaming.consumer import Consumer
 from marketlake.workspace import materialize
 
 DEFAULT_FILE_BYTES = 256 << 20
@@ -34,6 +37,26 @@ def merge_by_key(base: DataFrame, increment: DataFrame, key: str, path: str) ->
     return table.read(base.sparkSession)
 
 
+def refresh_silver(
+    spark: SparkSession, bronze: ParquetTable, rule: CleaningRule, path: str, checkpoint: str
+) -> KeyedTable:
+    """Clean only the bronze files that are new since the last call. The table equals a rebuild from all of them.
+
+    An id's greatest row is the greatest of its stored survivor and its new rows, so other stored rows are neither
+    shuffled nor rewritten. Bronze may only grow; after a full load, start with a new ``path`` and ``checkpoint``.
+    """
+    raw = bronze.read(spark)
+    table = KeyedTable(path, dict(rule.typed(raw).dtypes), [rule.key])
+
+    def clean_new_files(rows: DataFrame, batch_id: int) -> None:
+        rivals = table.read(rows.sparkSession, batch_id, matching=rows.select(rule.key).distinct())
+        table.upsert(greatest_per_key(rule.typed(rows).unionByName(rivals), [rule.key]), batch_id)
+
+    new_files = spark.readStream.schema(raw.schema).parquet(bronze.path)
+    Consumer(checkpoint).each_batch(new_files, clean_new_files).awaitTermination()
+    return table
+
+
 def record_extract(path: str, extract: DataFrame, key: str, as_of: datetime.date) -> KeyedTable:
     """Apply a full extract to the history at ``path``. One dated no later than the last applied is skipped."""
     spark = extract.sparkSession

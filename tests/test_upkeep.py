@@ -1,13 +1,22 @@
 import pytest
 
-from marketlake.plans import jobs, upkeep
+from marketlake import schemas
+from marketlake.plans import jobs, silver, upkeep
+from marketlake.sources.parquet import ParquetTable
 from tests.support import day, frame, item, rows_of, write_extracts
 
 CITIES = {"customer_id": "string", "city": "string"}
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.merge_customers, jobs.merge_order_items, jobs.customer_history, jobs.refresh_daily_sales]
+    "job",
+    [
+        jobs.merge_customers,
+        jobs.merge_order_items,
+        jobs.customer_history,
+        jobs.refresh_daily_sales,
+        jobs.refresh_silver_items,
+    ],
 )
 def test_applying_the_same_extract_again_changes_nothing(spark, small_data, tmp_path, job):
     first = rows_of(job(spark, small_data, str(tmp_path)))
@@ -46,3 +55,12 @@ def test_a_refresh_rewrites_only_the_days_that_an_increment_touches(spark, tmp_p
     ]
     written = spark.read.parquet(str(max((tmp_path / "lake/current/daily_sales").iterdir())))
     assert rows_of(written.select("order_date")) == [(None,), (day("2025-03-02"),), (day("2025-03-03"),)]
+
+
+def test_a_silver_refresh_writes_only_the_ids_of_new_files_and_keeps_greater_survivors(spark, tmp_path):
+    bronze = ParquetTable(f"{tmp_path}/bronze")
+    for rows in ([item(1), item(2, quantity=5), item(3)], [item(2), item(3, quantity=9), item(4), item(None)]):
+        bronze.append(frame(spark, schemas.ORDER_ITEMS, rows))
+        table = upkeep.refresh_silver(spark, bronze, silver.ORDER_ITEMS, f"{tmp_path}/silver", f"{tmp_path}/progress")
+    assert rows_of(table.read(spark)) == rows_of(silver.ORDER_ITEMS.clean(bronze.read(spark)))
+    assert rows_of(table.changes(spark, 1).select("order_item_id", "quantity")) == [(2, 5), (3, 9), (4, 1)]
