@@ -7,6 +7,7 @@ null field was missing or of the wrong type. These expressions close those gaps.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.evaluation import once
 from marketlake.schemas import Columns, ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -80,11 +81,6 @@ def field_types(payload: Column) -> Column:
     )
 
 
-def once(value: Column) -> Column:
-    """Evaluate a costly expression once per row: the optimizer copies projections into filters, but not generators."""
-    return F.explode(F.array(value))
-
-
 def _parse(text: Column, fields: Columns) -> Column:
     options = STRICT | {"columnNameOfCorruptRecord": _UNPARSED}
     return F.from_json(text, ddl({**fields, _UNPARSED: "string"}), options)

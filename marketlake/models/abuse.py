@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.items import is_cancelled, is_completed, is_refunded
+from marketlake.operators.combine import stack
 from marketlake.operators.joins import lookup
-from marketlake.operators.profile import stack
 from marketlake.workspace import materialize
 
 MIN_RATIO = 2.0

@@ -20,9 +20,3 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: Sequence[st
         return rows.distinct()
     survivors = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_survivor"))
     return survivors.select(*(name if name in keys else f"_survivor.{quoted(name)}" for name in rows.columns))
-
-
-def overlay(base: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key from two tables, in a single shuffle. Where both have the key, the increment wins."""
-    both = base.withColumn("_layer", F.lit(0)).unionByName(increment.withColumn("_layer", F.lit(1)))
-    return greatest_per_key(both, keys, ["_layer"]).drop("_layer")

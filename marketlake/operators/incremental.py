@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import day_column
 from marketlake.operators.joins import fits_broadcast, join_on, lookup
-from marketlake.schemas import Columns, quoted
 
 
 def stored_keys(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -46,21 +45,3 @@ def dated_from_mark(offered: DataFrame, stored: DataFrame, date_column: str, key
     mark, day = high_water_mark(stored, date_column), day_column(offered, date_column)
     recent = offered.where(day >= mark if mark else day.isNotNull())
     return with_new_key(recent, stored, key) if key else recent
-
-
-def align(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Give rows exactly these columns, in this order and of these types.
-
-    Columns that the rows lack are null, as are values that the new type can't hold. Text becomes a date leniently.
-    """
-    present = dict(rows.dtypes)
-    aligned = []
-    for name, kind in columns.items():
-        if name not in present:
-            value = F.lit(None).cast(kind)
-        elif kind == "date":
-            value = day_column(rows, name)
-        else:
-            value = F.col(quoted(name)).try_cast(kind)
-        aligned.append(value.alias(name))
-    return rows.select(*aligned)

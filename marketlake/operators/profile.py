@@ -1,8 +1,5 @@
 """Column profiles: how many values a column has, and how many different ones."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +11,6 @@ from marketlake.schemas import quoted
 SKETCH_BITS = 14
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Union tables by column name, after a first column ``label`` that says which one each row came from."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
-
-
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Per column: all rows, the values that are neither null nor empty, and how many of those differ. One scan."""
     values = F.array(*(_as_text(name, kind) for name, kind in rows.dtypes))

@@ -4,32 +4,42 @@ Items are summed by id before they meet another table. Silver has one row per id
 a product with a third of all items reaches the join as one row, and no names travel with the items.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.items import gross_amount, is_completed, is_refunded
 from marketlake.functions.money import decimals_as_doubles, percent, total
-from marketlake.operators.profile import stack
+from marketlake.operators.combine import stack
 from marketlake.plans.silver import Tables
+from marketlake.workspace import materialize
 
 HIGH_RETURN_PERCENT = 50
 
 
+class Report(NamedTuple):
+    """The column that names each of a report's rows, and the column with its main figure."""
+
+    label: str
+    measure: str
+
+
+REPORTS = {
+    "daily_sales": Report("order_date", "total_sales"),
+    "commission_by_product": Report("product_name", "total_commission"),
+    "completed_orders_by_city": Report("city", "total_orders"),
+    "high_return_products": Report("product_id", "return_rate"),
+    "below_average_sellers": Report("shop_name", "total_sales"),
+}
+
+
 def daily_sales(items: DataFrame) -> DataFrame:
     """Sales per order date, shipping included and whatever the status. Undated items form a day of their own."""
     return decimals_as_doubles(items.groupBy("order_date").agg(F.sum(gross_amount()).alias("total_sales")))
 
 
-def commission_by_product(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Commission earned per product name; products that share a name are added up."""
-    per_product = items.groupBy("product_id").agg(F.sum("commission_amount").alias("commission"))
-    per_name = per_product.join(products, "product_id").groupBy("product_name")
-    return decimals_as_doubles(per_name.agg(F.sum("commission").alias("total_commission")))
-
-
 def completed_orders_by_city(items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per city, the customers who completed a purchase and the orders that they completed.
 
@@ -43,63 +53,57 @@ def completed_orders_by_city(items: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
-def high_return_products(items: DataFrame, products: DataFrame, threshold: float = HIGH_RETURN_PERCENT) -> DataFrame:
+def product_sales(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each known product that has items, with its name, its seller and the exact sums that three reports start from."""
+    sums = items.groupBy("product_id").agg(
+        F.sum("line_total").alias("sales"),
+        F.sum("quantity").alias("units"),
+        F.sum("commission_amount").alias("commission"),
+        total(F.when(is_refunded(), F.col("quantity"))).alias("refunded_units"),
+        F.sum(F.when(is_refunded(), F.col("commission_amount"))).alias("refunded_commission"),
+    )
+    return sums.join(products.select("product_id", "product_name", "seller_id"), "product_id")
+
+
+def commission_by_product(per_product: DataFrame) -> DataFrame:
+    """Commission earned per product name; products that share a name are added up."""
+    return decimals_as_doubles(per_product.groupBy("product_name").agg(F.sum("commission").alias("total_commission")))
+
+
+def high_return_products(per_product: DataFrame, threshold: float = HIGH_RETURN_PERCENT) -> DataFrame:
     """Products whose refunded share of units, to two places, is above ``threshold`` percent.
 
     ``commission_lost`` is all commission on such a product; ``refunded_commission`` only that on its refunds.
     """
-    per_product = items.groupBy("product_id").agg(
-        percent(total(F.when(is_refunded(), F.col("quantity"))), F.sum("quantity")).alias("return_rate"),
-        F.sum("commission_amount").alias("commission_lost"),
-        F.sum(F.when(is_refunded(), F.col("commission_amount"))).alias("refunded_commission"),
-    )
-    return decimals_as_doubles(
-        per_product.where(F.col("return_rate") > threshold)
-        .join(products, "product_id")
-        .select("product_id", "product_name", "return_rate", "commission_lost", "refunded_commission")
+    rated = per_product.select(
+        "product_id",
+        "product_name",
+        percent(F.col("refunded_units"), F.col("units")).alias("return_rate"),
+        F.col("commission").alias("commission_lost"),
+        "refunded_commission",
     )
+    return decimals_as_doubles(rated.where(F.col("return_rate") > threshold))
 
 
-def below_average_sellers(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+def below_average_sellers(per_product: DataFrame, sellers: DataFrame) -> DataFrame:
     """Shops whose sales, without shipping, are strictly below the mean of all sellers that sold something."""
-    per_seller = (
-        items.groupBy("product_id")
-        .agg(F.sum("line_total").alias("sales"))
-        .join(products, "product_id")
-        .groupBy("seller_id")
-        .agg(F.sum("sales").alias("total_sales"))
-        .join(sellers, "seller_id")
-    )
+    per_seller = per_product.groupBy("seller_id").agg(F.sum("sales").alias("total_sales")).join(sellers, "seller_id")
     overall = per_seller.agg(F.struct(F.count("total_sales").alias("sellers"), F.sum("total_sales").alias("sales")))
     # Multiplying instead of dividing keeps the comparison exact for a seller right at the mean.
     below_mean = F.col("total_sales") * overall.scalar()["sellers"] < overall.scalar()["sales"]
     return decimals_as_doubles(per_seller.where(below_mean).select("shop_name", "total_sales"))
 
 
-@dataclass(frozen=True)
-class Report:
-    """How a report is computed, the column that names each of its rows, and its main figure."""
-
-    compute: Callable[[Tables], DataFrame]
-    label: str
-    measure: str
-
-
-REPORTS = {
-    "daily_sales": Report(lambda tables: daily_sales(tables.items), "order_date", "total_sales"),
-    "commission_by_product": Report(
-        lambda tables: commission_by_product(tables.items, tables.products), "product_name", "total_commission"
-    ),
-    "completed_orders_by_city": Report(
-        lambda tables: completed_orders_by_city(tables.items, tables.customers), "city", "total_orders"
-    ),
-    "high_return_products": Report(
-        lambda tables: high_return_products(tables.items, tables.products), "product_id", "return_rate"
-    ),
-    "below_average_sellers": Report(
-        lambda tables: below_average_sellers(tables.items, tables.products, tables.sellers), "shop_name", "total_sales"
-    ),
-}
+def all_reports(tables: Tables) -> dict[str, DataFrame]:
+    """The five reports by name. Items are summed per product only once, into a working table that three share."""
+    per_product = materialize(product_sales(tables.items, tables.products), "product-sales")
+    return {
+        "daily_sales": daily_sales(tables.items),
+        "commission_by_product": commission_by_product(per_product),
+        "completed_orders_by_city": completed_orders_by_city(tables.items, tables.customers),
+        "high_return_products": high_return_products(per_product),
+        "below_average_sellers": below_average_sellers(per_product, tables.sellers),
+    }
 
 
 def overview(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.changes import row_changes
-from marketlake.operators.incremental import align
+from marketlake.operators.combine import align, stack
 from marketlake.operators.joins import join_on
-from marketlake.operators.profile import stack
 from marketlake.plans import bronze, enrich, gold, pipeline, publish, silver, upkeep
 from marketlake.plans.lake import Lake
 from marketlake.plans.silver import Tables
@@ -23,6 +22,7 @@ from marketlake.sources.database import Database
 from marketlake.sources.extracts import Extracts
 from marketlake.sources.parquet import LandedItems
 from marketlake.sources.protocols import Rows, Source
+from marketlake.sources.versioned import KeyedTable
 from marketlake.streaming.jobs import catch_up
 from marketlake.streaming.messages import decode
 
@@ -156,7 +156,7 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the commission earned per product name."""
     tables = Tables.open(spark, data_dir)
-    return gold.commission_by_product(tables.items, tables.products)
+    return gold.commission_by_product(gold.product_sales(tables.items, tables.products))
 
 
 def completed_orders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,13 +168,13 @@ def completed_orders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_return_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the products with more than half of their units refunded."""
     tables = Tables.open(spark, data_dir)
-    return gold.high_return_products(tables.items, tables.products)
+    return gold.high_return_products(gold.product_sales(tables.items, tables.products))
 
 
 def below_average_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the shops that sell less than the average seller."""
     tables = Tables.open(spark, data_dir)
-    return gold.below_average_sellers(tables.items, tables.products, tables.sellers)
+    return gold.below_average_sellers(gold.product_sales(tables.items, tables.products), tables.sellers)
 
 
 def publish_gold_reports(
@@ -207,10 +207,11 @@ def publish_reports_to_database(
 
 
 def run_sources_to_gold(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, stages: Collection[str] = pipeline.STAGES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, first_stage: str = "bronze"
 ) -> DataFrame:
     """Carry the first extract through bronze and silver to the five gold tables, and list their rows."""
     lake, extracts = Lake.at(spark, lake_dir), Extracts(spark, data_dir)
+    stages = pipeline.STAGES[pipeline.STAGES.index(first_stage) :]
     pipeline.run(spark, {entity: extracts.source(entity) for entity in silver.RULES}, lake, stages)
     return _gold_overview(spark, lake)
 
@@ -231,12 +232,15 @@ def run_increment_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | No
 
 def merge_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Upsert the later customer extract into the stored silver customers."""
-    return _merge_later_extract(spark, data_dir, lake_dir, "customers")
+    merged = _merge_later_extract(spark, data_dir, lake_dir, "customers")
+    # This increment is a whole extract and outdates nearly all of the base, so the two are stored as one again.
+    merged.compact(spark)
+    return merged.read(spark)
 
 
 def merge_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Upsert new, late and corrected order items into the stored silver items."""
-    return _merge_later_extract(spark, data_dir, lake_dir, "order_items")
+    return _merge_later_extract(spark, data_dir, lake_dir, "order_items").read(spark)
 
 
 def refresh_silver_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -264,8 +268,8 @@ def product_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Update the stored daily sales for the days that the later extract touches, and show the previous totals."""
     tables, lake = Tables.open(spark, data_dir), Lake.at(spark, lake_dir)
-    items = upkeep.seed_table(lake.current("reported_items"), tables.items, ["order_item_id"])
-    report = upkeep.seed_table(lake.current("daily_sales"), gold.daily_sales(items.read(spark)), ["order_date"])
+    items = KeyedTable.starting_as(tables.items, lake.current("reported_items"), ["order_item_id"])
+    report = KeyedTable.starting_as(gold.daily_sales(items.read(spark)), lake.current("daily_sales"), ["order_date"])
     upkeep.refresh_daily_sales(items, report, tables.later("order_items"), version=1)
     previous = report.read(spark, before=1).withColumnRenamed("total_sales", "previous_sales")
     return join_on(report.read(spark), previous, ["order_date"], "left", match_nulls=True)
@@ -311,7 +315,7 @@ def _store_silver(spark: SparkSession, data_dir: str, lake_dir: str | None, enti
     return Lake.at(spark, lake_dir).silver(entity).store(cleaned)
 
 
-def _merge_later_extract(spark: SparkSession, data_dir: str, lake_dir: str | None, entity: str) -> DataFrame:
+def _merge_later_extract(spark: SparkSession, data_dir: str, lake_dir: str | None, entity: str) -> KeyedTable:
     tables, path = Tables.open(spark, data_dir), Lake.at(spark, lake_dir).current(entity)
     return upkeep.merge_by_key(tables.cleaned(entity), tables.later(entity), silver.RULES[entity].key, path)
 

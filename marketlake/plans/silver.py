@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import day_column
 from marketlake.functions.money import nearest_cent, to_money, total
 from marketlake.functions.text import email_address
+from marketlake.operators.combine import stack
 from marketlake.operators.dedup import greatest_per_key
-from marketlake.operators.profile import stack
 from marketlake.plans.lake import Lake
 from marketlake.session import run_together
 from marketlake.sources.extracts import Extracts

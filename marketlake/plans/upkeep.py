@@ -20,21 +20,14 @@ from marketlake.workspace import materialize
 DEFAULT_FILE_BYTES = 256 << 20
 
 
-def seed_table(path: str, rows: DataFrame, keys: list[str], sequence_by: str | None = None) -> KeyedTable:
-    """The keyed table at ``path``, which starts as these rows unless it exists already."""
-    table = KeyedTable(path, dict(rows.dtypes), keys, sequence_by)
-    table.upsert(rows, version=0)
-    return table
-
-
-def merge_by_key(base: DataFrame, increment: DataFrame, key: str, path: str) -> DataFrame:
-    """Store the base, upsert the increment into it and read the result, with each row's side in ``origin``.
+def merge_by_key(base: DataFrame, increment: DataFrame, key: str, path: str) -> KeyedTable:
+    """Store the base unless it is stored, and upsert the increment into it, with each row's side in ``origin``.
 
     Both sides have one row per key. Only the increment is written for the merge, so the base is never at risk.
     """
-    table = seed_table(path, base.withColumn("origin", F.lit("base")), [key])
+    table = KeyedTable.starting_as(base.withColumn("origin", F.lit("base")), path, [key])
     table.upsert(increment.withColumn("origin", F.lit("increment")))
-    return table.read(base.sparkSession)
+    return table
 
 
 def refresh_silver(

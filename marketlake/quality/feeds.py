@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import day_column
-from marketlake.functions.json_objects import field_types, once
+from marketlake.functions.evaluation import once
+from marketlake.functions.json_objects import field_types
 from marketlake.operators.incremental import high_water_mark, stored_keys
 from marketlake.operators.joins import join_on
 from marketlake.schemas import ITEM_MESSAGE

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import day_column
-from marketlake.operators.dedup import overlay
-from marketlake.operators.profile import sketched_profile, stack
+from marketlake.operators.combine import overlay, stack
+from marketlake.operators.profile import sketched_profile
 from marketlake.plans.silver import ORDER_ITEMS, RULES, Tables
 from marketlake.quality import feeds, reconcile, rules
 

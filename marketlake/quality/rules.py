@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.money import decimals_as_doubles, total
 from marketlake.functions.text import empty_as_null
+from marketlake.operators.combine import stack
 from marketlake.operators.joins import lookup
-from marketlake.operators.profile import stack
 from marketlake.schemas import CANCELLED, COMPLETED, REFUNDED, quoted
 
 # Unit prices are stored to the cent, so a line's total may be off by this much per unit.

@@ -69,6 +69,15 @@ class KeyedTable:
     sequence_by: str | None = None
     max_folders: int = 16
 
+    @classmethod
+    def starting_as(
+        cls, rows: DataFrame, path: str, keys: Sequence[str], sequence_by: str | None = None
+    ) -> "KeyedTable":
+        """The table at ``path``, with these rows as its version 0 unless it exists already."""
+        table = cls(path, dict(rows.dtypes), keys, sequence_by)
+        table.upsert(rows, version=0)
+        return table
+
     def upsert(self, rows: DataFrame, version: int | None = None, replacing: DataFrame | None = None) -> None:
         """Store rows with different keys, and remove those of the keys in ``replacing`` that have no new row.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.csv_records import split_record, strict_number
-from marketlake.functions.json_objects import once
+from marketlake.functions.evaluation import once
 from marketlake.schemas import ITEM_MESSAGE
 from marketlake.sources.csv_exports import with_record
 from marketlake.sources.protocols import Sink, Topic

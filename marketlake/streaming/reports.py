@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.items import gross_amount, is_completed, is_refunded
 from marketlake.functions.money import percent, total
+from marketlake.operators.combine import align
 from marketlake.operators.dedup import greatest_per_key
-from marketlake.operators.incremental import align
 from marketlake.operators.joins import lookup
 from marketlake.plans.gold import HIGH_RETURN_PERCENT
 from marketlake.plans.silver import Tables

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.operators.combine import align
 from marketlake.operators.dedup import greatest_per_key
-from marketlake.operators.incremental import align
-from marketlake.plans.upkeep import seed_table
 from marketlake.schemas import LANDED_ITEM
 from marketlake.sources.protocols import KeyedStore
 from marketlake.sources.versioned import KeyedTable
@@ -47,7 +46,7 @@ class LiveSilverItems:
     def starting_from(cls, items: DataFrame, path: str) -> "LiveSilverItems":
         """Unless the table exists, it starts as these items. They have no offset, so any message replaces them."""
         unsequenced = items.withColumn("msg_offset", F.lit(None).cast("bigint"))
-        return cls(seed_table(path, unsequenced, ["order_item_id"], sequence_by="msg_offset"))
+        return cls(KeyedTable.starting_as(unsequenced, path, ["order_item_id"], sequence_by="msg_offset"))
 
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
         return _upsert_latest(align(silver_items(messages), self.table.columns), self.table.keys, self.table, consumer)

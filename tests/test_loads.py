@@ -82,6 +82,17 @@ def test_customers_are_appended_by_id_and_never_updated(spark, tmp_path):
     assert rows_of(stored) == [(None, "Cy"), ("C1", "Ana"), ("c1", "Bo"), ("c1", "Bo")]
 
 
+def test_a_load_that_failed_for_one_entity_is_completed_without_repeats(spark, tmp_path):
+    lake = Lake(str(tmp_path))
+    bronze_items(spark, tmp_path, STORED)
+    sources = {"customers": Rows(frame(spark, schemas.CUSTOMERS, [("C1", "Ana")])), "order_items": Rows(offer(spark))}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        bronze.incremental_load(spark, sources | {"order_items": ParquetTable(f"{tmp_path}/nowhere")}, lake)
+    appended = bronze.incremental_load(spark, sources, lake)
+    assert labels(appended["order_items"]) == ["late", "newer"]
+    assert lake.bronze("customers").read(spark).count() == 1
+
+
 def test_the_cutoff_reaches_the_scan_of_a_source_with_real_dates(spark, tmp_path):
     landed = ParquetTable(str(tmp_path)).store(offer(spark).withColumn("order_date", F.to_date("order_date")))
     new = dated_after_mark(landed, frame(spark, schemas.ORDER_ITEMS, STORED), "order_date")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import joins
 from marketlake.operators.changes import row_changes
+from marketlake.operators.combine import align, overlay
 from marketlake.operators.components import connected_components, shared_link_edges
-from marketlake.operators.dedup import greatest_per_key, overlay
-from marketlake.operators.incremental import align
+from marketlake.operators.dedup import greatest_per_key
 from marketlake.operators.joins import fits_broadcast, hot_keys, join_on, lookup
 from marketlake.operators.profile import exact_profile
 from marketlake.operators.ranking import exact_quantiles, top_per_group, with_running_totals

@@ -70,7 +70,7 @@ def test_daily_sales_count_every_status_and_skip_items_with_a_missing_amount(spa
 def test_commission_merges_equal_names_and_leaves_out_unknown_products(spark):
     items = items_of(spark, *({"product_id": product} for product in ("P1", "P2", "P3", "P9")))
     products = cleaned(spark, "products", [("P1", "Lamp"), ("P2", "Lamp"), ("P3", "lamp"), ("P4", "Unsold")])
-    assert rows_of(gold.commission_by_product(items, products)) == [("Lamp", 2.0), ("lamp", 1.0)]
+    assert rows_of(gold.commission_by_product(gold.product_sales(items, products))) == [("Lamp", 2.0), ("lamp", 1.0)]
 
 
 def test_cities_count_customers_and_orders_separately(spark):
@@ -88,7 +88,7 @@ def test_the_return_rate_is_taken_to_two_places_before_it_is_compared(spark):
         for status, quantity in zip(("Refunded", "Cancelled"), quantities)
     ]
     products = cleaned(spark, "products", [(product, "Lamp") for product in units])
-    report = gold.high_return_products(items_of(spark, *sales), products)
+    report = gold.high_return_products(gold.product_sales(items_of(spark, *sales), products))
     assert rows_of(report) == [("50.005", "Lamp", 50.01, 2.0, 1.0)]
 
 
@@ -97,7 +97,8 @@ def test_a_seller_at_the_mean_is_not_below_it_and_those_without_sales_do_not_cou
     items = items_of(spark, *({"product_id": seller, "line_total": total} for seller, total in sales.items()))
     products = cleaned(spark, "products", [(seller, None, None, seller) for seller in sales])
     sellers = cleaned(spark, "sellers", [(seller, "Shop") for seller in "ABCDEF"])
-    assert rows_of(gold.below_average_sellers(items, products, sellers)) == [("Shop", 0.1), ("Shop", 0.1)]
+    report = gold.below_average_sellers(gold.product_sales(items, products), sellers)
+    assert rows_of(report) == [("Shop", 0.1), ("Shop", 0.1)]
 
 
 def test_a_report_on_a_lake_reads_only_the_stored_columns_that_it_needs(spark, small_data, tmp_path):
@@ -115,8 +116,8 @@ def test_publishing_twice_leaves_the_same_rows_in_every_destination(spark, awkwa
     for _ in range(2):
         publish.publish_reports(spark, tables, destinations)
 
-    for name, report in gold.REPORTS.items():
-        expected = rows_of(report.compute(tables))
+    for name, report in gold.all_reports(tables).items():
+        expected = rows_of(report)
         assert [rows_of(destination[name].read(spark)) for destination in destinations] == [expected] * 3
         assert rows_of(spark.read.parquet(f"{tmp_path}/{name}")) == expected
     assert spark.catalog.getTable("managed_reports.daily_sales").tableType == "MANAGED"
