@@ -1,14 +1,14 @@
 """Exact counts of items that occur together in baskets of any size.
 
-Pairing up the items of a huge basket would cost the square of its size, so the largest baskets are never paired.
-Each item instead carries a bit mask of those that it is in, and a set of items gets their share of its count from
-the bits that its members have in common. The other baskets are paired in blocks of bounded size.
+Pairing up the items of a huge basket would cost the square of its size. Each item therefore carries a bit mask of
+the largest baskets that it is in, and a set of items gets their part of its count from the bits that its members
+have in common. The other baskets are paired in blocks of bounded size, so that no task gets a whole one.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup
@@ -42,20 +42,21 @@ class Baskets:
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that it is in."""
-        return self._items(unpaired=[]).drop("mask")
+        return self._items(masked=[]).drop("mask")
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """Every set of 2 to ``max_size`` items that is in at least ``min_baskets``: sorted ``members`` and ``baskets``.
 
-        Fewer than ``min_baskets`` baskets go unpaired, so every such set shows up in at least one of the others.
-        Only frequent items are paired, and only frequent sets are extended, by frequent pairs in the same basket.
+        Each item sits out its ``min_baskets - 1`` largest masked baskets. The members of a frequent set share more
+        than that, so they all still meet in the smallest one (the prefix filter of Chaudhuri et al., 2006). Only
+        frequent items are paired, and only frequent sets are extended, by frequent pairs in the same basket.
         """
-        unpaired = self._largest(min(min_baskets - 1, MASK_BITS))
+        masked = self._largest(MASK_BITS)
         is_frequent = F.col("baskets") >= min_baskets
-        occurrences = self._pairs(self._items(unpaired).where(is_frequent), unpaired)
+        occurrences = self._pairs(self._items(masked).where(is_frequent), masked, sit_out=min_baskets - 1)
 
         def frequent(candidates: DataFrame) -> DataFrame:
-            baskets = (F.count("*") + F.bit_count("mask")).alias("baskets")
+            baskets = (F.count_if(_bit(masked) == 0) + F.bit_count("mask")).alias("baskets")
             return candidates.groupBy("members", "mask").agg(baskets).where(is_frequent)
 
         found, steps = [], None
@@ -69,11 +70,11 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` with its ``neighbours``, the number of other items that it shares any basket with."""
-        unpaired = self._largest(NEIGHBOUR_MASK_BITS)
-        items, mask = self._items(unpaired), F.col("mask")
-        met_elsewhere = self._pairs(items, unpaired).where(mask == 0).select("members").distinct()
+        masked = self._largest(NEIGHBOUR_MASK_BITS)
+        items, mask = self._items(masked), F.col("mask")
+        met_elsewhere = self._pairs(items, masked, sit_out=len(masked)).where(mask == 0).select("members").distinct()
         counts = met_elsewhere.select(F.explode("members").alias("item"), F.lit(1).cast("bigint").alias("neighbours"))
-        if unpaired:
+        if masked:
             classes = items.groupBy("mask").count().agg(F.collect_list(F.struct("mask", "count"))).scalar()
             overlapping = F.filter("classes", lambda other: other["mask"].bitwiseAND(mask) != 0)
             others = F.aggregate(overlapping, F.lit(-1).cast("bigint"), lambda so_far, other: so_far + other["count"])
@@ -84,14 +85,16 @@ class Baskets:
         large = self.sizes.where(F.col("basket_size") > BLOCK_ITEMS)
         return [row.basket for row in large.orderBy(F.desc("basket_size"), "basket").limit(limit).collect()]
 
-    def _items(self, unpaired: list) -> DataFrame:
-        bits = [F.when(F.col("basket") == basket, 1 << position) for position, basket in enumerate(unpaired)]
-        bit = F.coalesce(*bits, F.lit(0).cast("bigint"))
-        return self.lines.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
+    def _items(self, masked: list) -> DataFrame:
+        return self.lines.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(_bit(masked)).alias("mask"))
 
-    def _pairs(self, items: DataFrame, unpaired: list) -> DataFrame:
+    def _pairs(self, items: DataFrame, masked: list, sit_out: int) -> DataFrame:
         """The ``basket``, ``members`` and common ``mask`` of each pair of these items, the rarer member first."""
-        lines = lookup(self.shared_lines().where(~F.col("basket").isin(unpaired)), items, "item", skew_of=self.lines)
+        bit = _bit(masked)
+        larger_baskets = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
+        lines = lookup(self.shared_lines(), items, "item", skew_of=self.lines)
+        lines = lines.where((bit == 0) | (larger_baskets >= sit_out))
+
         blocks = F.ceil(F.col("basket_size") / BLOCK_ITEMS).cast("int")
         own, each = F.pmod(F.hash("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
         member = F.struct("baskets", "item", "mask")
@@ -108,6 +111,14 @@ class Baskets:
         )
 
 
+def _bit(masked: list) -> Column:
+    """The bit of a row's basket, the lowest for the largest basket; 0 for one that is not masked."""
+    if not masked:
+        return F.lit(0).cast("bigint")
+    position = F.array_position(F.lit(masked), F.col("basket"))
+    return F.when(position > 0, F.pow(2, position - 1)).otherwise(0).cast("bigint")
+
+
 def _extend(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Lengthen sets by the pairs that start at their last member. The commonest items start the fewest pairs."""
     members = F.col("members")

@@ -54,7 +54,8 @@ def record_extract(path: str, extract: DataFrame, key: str, as_of: datetime.date
     """Apply a full extract to the history at ``path``. One dated no later than the last applied is skipped."""
     spark = extract.sparkSession
     history = KeyedTable(path, dict(extract.dtypes) | {"valid_from": "date", "valid_to": "date"}, [key, "valid_from"])
-    history.upsert(history_changes(history.read(spark), extract, key, as_of), version=as_of.toordinal())
+    if as_of.toordinal() > history.latest_version(spark):
+        history.upsert(history_changes(history.read(spark), extract, key, as_of), version=as_of.toordinal())
     return history
 
 

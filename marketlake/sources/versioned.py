@@ -21,6 +21,13 @@ from marketlake.sources.parquet import no_rows
 _BOOKKEEPING = {"_present": "boolean", "_version": "bigint"}
 
 
+class OutOfStepError(RuntimeError):
+    """A writer is further behind its table than a replay explains, so skipping its step could lose rows."""
+
+    def __init__(self, path: str, step: int):
+        super().__init__(f"{path} is already past step {step}. Was the checkpoint of its stream lost or replaced?")
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table with one folder per micro-batch. Any Parquet reader can read it."""
@@ -28,11 +35,11 @@ class BatchLog:
     path: str
     columns: Columns
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, unless it is stored already, and return it as read back."""
-        folder = self._folder(batch_id)
-        _write_once(rows.select(*self.columns), folder)
-        return _read_folders(rows.sparkSession, [folder], self.columns)
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is a replay of the latest."""
+        if _is_finished(rows.sparkSession, self._folder(batch_id + 1)):
+            raise OutOfStepError(self.path, batch_id)
+        _write_once(rows.select(*self.columns), self._folder(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
         batch_ids = sorted(batch_id for (batch_id,) in _numbered_folders(spark, self.path, r"batch=(\d+)"))
@@ -75,19 +82,26 @@ class KeyedTable:
     ) -> "KeyedTable":
         """The table at ``path``, with these rows as its version 0 unless it exists already."""
         table = cls(path, dict(rows.dtypes), keys, sequence_by)
-        table.upsert(rows, version=0)
+        if table.latest_version(rows.sparkSession) < 0:
+            table.upsert(rows, version=0)
         return table
 
+    def latest_version(self, spark: SparkSession) -> int:
+        """The number of the last finished step, or -1 if there is none."""
+        return max((span.last for span in self._live(spark)), default=-1)
+
     def upsert(self, rows: DataFrame, version: int | None = None, replacing: DataFrame | None = None) -> None:
         """Store rows with different keys, and remove those of the keys in ``replacing`` that have no new row.
 
-        With a ``version``, such as a micro-batch's id, the step is applied once however often it is repeated.
+        With a ``version``, such as a micro-batch's id, a repeat of the latest step is skipped.
         """
         spark = rows.sparkSession
         live = self._live(spark)
-        upcoming = live[-1].last + 1 if live else 0
-        version = upcoming if version is None else version
-        if version < upcoming:
+        latest = live[-1].last if live else -1
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise OutOfStepError(self.path, version)
+        if version == latest:
             return
         if len(live) >= self.max_folders:
             self._fold(spark, self._worth_folding(spark, live))

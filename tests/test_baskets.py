@@ -68,5 +68,13 @@ def test_a_basket_too_large_to_pair_up_still_counts_in_full(spark):
     assert rows_of(baskets.neighbour_counts().groupBy("neighbours").count()) == [(2, 1), (99_999, 99_998), (100_000, 2)]
 
 
+def test_many_huge_baskets_are_not_paired_up_where_they_barely_overlap(spark):
+    own = spark.range(400_000).select((F.col("id") % 8).alias("order"), F.col("id").alias("product"))
+    alone = own.select((F.col("product") * 2 + 100).alias("order"), "product")
+    in_all = frame(spark, dict(own.dtypes), [(order, product) for order in range(8) for product in (-2, -1)])
+    lines = own.union(alone).union(alone.withColumn("order", F.col("order") + 1)).union(in_all)
+    assert rows_of(Baskets.of(lines, "order", "product").frequent_sets(3, 2)) == [([-2, -1], 8)]
+
+
 def test_pagerank_without_any_shared_basket_is_empty(spark):
     assert pagerank(Baskets.of(spark.range(3).withColumn("product", F.lit(1)), "id", "product")).isEmpty()

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.sources.versioned import BatchLog, KeyedTable
+from marketlake.sources.versioned import BatchLog, KeyedTable, OutOfStepError
 from tests.support import frame, rows_of
 
 COLUMNS = {"key": "bigint", "value": "string", "sequence": "bigint"}
@@ -75,3 +75,12 @@ def test_a_batch_log_holds_each_finished_batch_once(spark, tmp_path):
     assert rows_of(log.read(spark)) == [(1, "a", 0)]
     log.append(rows, 1)
     assert rows_of(log.read(spark)) == rows_of(spark.read.parquet(log.path).drop("batch")) == [(1, "a", 0)] * 2
+
+
+def test_a_writer_that_starts_counting_again_is_refused(spark, tmp_path):
+    rows = frame(spark, COLUMNS, [(1, "a", 0)])
+    for write in (BatchLog(f"{tmp_path}/log", COLUMNS).append, KeyedTable(f"{tmp_path}/rows", COLUMNS, ["key"]).upsert):
+        write(rows, 0)
+        write(rows, 1)
+        with pytest.raises(OutOfStepError):
+            write(rows, 0)
