@@ -48,6 +48,10 @@ class BatchLog:
             batch_ids.pop()
         return _read_folders(spark, [self._folder(batch_id) for batch_id in batch_ids], self.columns)
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one finished batch. The batch before the first has none."""
+        return _read_folders(spark, [self._folder(batch_id)] if batch_id >= 0 else [], self.columns)
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 

@@ -3,7 +3,7 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,10 +67,10 @@ class FinalHourlySales:
         return BatchLog(f"{self.folder}/late", columns)
 
     @property
-    def running(self) -> KeyedTable:
-        """Every hour's sales so far, and when the latest of them was sent."""
+    def _open_hours(self) -> BatchLog:
+        """Per batch, the sales so far of the hours that were still open, and when the latest of them was sent."""
         figures = {"item_count": "bigint", "total_sales": "decimal(38,2)", "msg_time": "timestamp"}
-        return KeyedTable(f"{self.folder}/running", {"hour_start": "timestamp", **figures}, ["hour_start"])
+        return BatchLog(f"{self.folder}/open", {"hour_start": "timestamp", **figures})
 
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
         items = silver_items(messages, ("item_status", "line_total", "shipping_fee_item"), ("msg_offset", "msg_time"))
@@ -83,21 +83,21 @@ class FinalHourlySales:
         spark = sales.sparkSession
         hour = F.floor(F.unix_seconds("msg_time") / SECONDS_PER_HOUR)
         sales = sales.withColumn("hour_start", F.timestamp_seconds(hour * SECONDS_PER_HOUR))
-        was_closed = self._is_closed(spark, before=batch_id)
+        earlier = self._open_hours.batch(spark, batch_id - 1)
+        was_closed = self._is_closed_by(earlier)
         self.late.append(sales.where(was_closed), batch_id)
 
-        in_time = sales.where(~was_closed).withColumns({"item_count": F.lit(1), "total_sales": F.col("amount")})
-        stored = self.running.read(spark, batch_id, matching=in_time.select("hour_start").distinct())
-        hours = stored.unionByName(in_time.select(*stored.columns)).groupBy("hour_start")
+        added = sales.withColumns({"item_count": F.lit(1), "total_sales": F.col("amount")}).select(*earlier.columns)
+        per_hour = earlier.union(added).where(~was_closed).groupBy("hour_start")
         sums = [total(name).alias(name) for name in ("item_count", "total_sales")]
-        self.running.upsert(hours.agg(*sums, F.max("msg_time").alias("msg_time")), batch_id)
+        self._open_hours.append(per_hour.agg(*sums, F.max("msg_time").alias("msg_time")), batch_id)
 
-        closing = self.running.read(spark).where(self._is_closed(spark, before=batch_id + 1) & ~was_closed)
-        self.table.append(decimals_as_doubles(closing), batch_id)
+        hours = self._open_hours.batch(spark, batch_id)
+        self.table.append(decimals_as_doubles(hours.where(self._is_closed_by(hours))), batch_id)
 
-    def _is_closed(self, spark: SparkSession, before: int) -> Column:
-        """Whether the wait for an hour was over before the given batch."""
-        clock = self.running.read(spark, before).agg(F.unix_seconds(F.max("msg_time"))).first()[0]
+    def _is_closed_by(self, hours: DataFrame) -> Column:
+        """Whether the wait for an hour is over, going by the latest sale of these hours."""
+        clock = hours.agg(F.unix_seconds(F.max("msg_time"))).first()[0]
         if clock is None:
             return F.lit(False)
         return F.unix_seconds("hour_start") + SECONDS_PER_HOUR + self.wait.total_seconds() <= clock
