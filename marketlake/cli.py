@@ -13,7 +13,6 @@ from marketlake.models import jobs as model_jobs
 from marketlake.plans import bronze, pipeline, silver, upkeep
 from marketlake.plans import jobs as plan_jobs
 from marketlake.quality import jobs as quality_jobs
-from marketlake.schemas import ORDER_ITEMS
 from marketlake.session import build_session
 from marketlake.sources.csv_exports import CsvFiles
 from marketlake.sources.parquet import LandingTable, ParquetTable
@@ -55,11 +54,11 @@ def run(args: argparse.Namespace) -> None:
 
 
 def send(args: argparse.Namespace) -> None:
-    """Publish order-item CSV files to the topic; rejected lines go to the lake."""
+    """Publish order-item CSV files to the topic, and store the lines that are rejected."""
     config = Config.load(args.config)
-    topic, rejects = _topic(config), ParquetTable(config.lake.landing("rejected_lines"))
-    lines = CsvFiles(args.csv, ORDER_ITEMS).lines(_session(config))
-    publish_order_items(lines, topic, rejects, default_ids=not args.null_ids)
+    topic, spark, files = _topic(config), _session(config), CsvFiles(args.csv)
+    rejects = ParquetTable(args.rejects or config.lake.landing("rejected_lines"))
+    publish_order_items(files.lines(spark), topic, rejects, files.header(spark), default_ids=not args.null_ids)
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -117,13 +116,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     config, data_dir = "the TOML configuration", "a lake or a folder of extracts"
-    output = "a Parquet folder to replace with the result, instead of showing its first rows"
+    output = "a new Parquet folder for the result, instead of showing its first rows"
 
     options = command(run, config=config)
     options.add_argument("--stages", nargs="+", choices=pipeline.STAGES, default=pipeline.STAGES)
     options.add_argument("--incremental", choices=bronze.ITEM_RULES, help="append to bronze, with this rule for items")
 
     options = command(send, config=config, csv="a CSV file, folder or pattern")
+    options.add_argument("--rejects", help="the Parquet folder to replace with rejected lines, instead of the lake's")
     options.add_argument("--null-ids", action="store_true", help="send missing ids as null instead of 0")
 
     options = command(stream, config=config)
@@ -163,6 +163,6 @@ def _topic(config: Config) -> Topic:
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        ParquetTable(output).replace(result)
+        result.write.parquet(output, "errorifexists")
     else:
         result.show()

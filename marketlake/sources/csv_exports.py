@@ -9,6 +9,7 @@ from marketlake.functions.csv_records import DIALECT, split_record, type_tests,
 from marketlake.functions.text import empty_as_null
 from marketlake.schemas import Columns, ddl, quoted
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 SPARK_TYPES = {"integer": "bigint", "double": "double", "date": "date", "timestamp": "timestamp", "string": "string"}
 
 
@@ -30,10 +31,17 @@ class CsvFiles:
         fields = reader.csv(self.path)
         return typed(fields, self.columns or infer_columns(fields))
 
+    def header(self, spark: SparkSession) -> list[str]:
+        return spark.read.options(**DIALECT, header=True).csv(self.path).columns
+
     def lines(self, spark: SparkSession) -> DataFrame:
-        """The files' lines in ``line_text``, unparsed and without the headers. Needs declared columns."""
+        """The files' lines in ``line_text``, unparsed and without the header, which all files must share."""
         lines = spark.read.text(self.path, lineSep="\n").withColumnRenamed("value", "line_text")
-        return lines.where(F.translate("line_text", '\ufeff"\r', "") != ",".join(self.columns))
+        is_header = F.translate("line_text", f'{BYTE_ORDER_MARK}"\r', "") == ",".join(self.header(spark))
+        files = lines.groupBy("_metadata.file_path").agg(F.bool_or(is_header).alias("has_header"))
+        if odd_one := files.where(~F.col("has_header")).first():
+            raise ValueError(f"{odd_one.file_path} does not have the header of the other files.")
+        return lines.where(~is_header)
 
 
 def export_lines(csv_lines: DataFrame, entity: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,11 +36,6 @@ def make_temporary(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
-def uri_as_path(uri: str) -> str:
-    """Turn a file name as ``DataFrame.inputFiles`` gives it into one that readers accept."""
-    return unquote(uri)
-
-
 def escape_glob(path: str) -> str:
     """Keep a path's special characters from being read as a pattern."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

@@ -59,9 +59,11 @@ class ParquetTable:
         return spark.read.schema(rows.schema).option("basePath", self.path).parquet(*added)
 
     def _files(self, spark: SparkSession) -> set[str]:
-        if not filesystem.exists(spark, self.path):
-            return set()
-        return {filesystem.uri_as_path(uri) for uri in spark.read.format("binaryFile").load(self.path).inputFiles()}
+        paths = [self.path]
+        for _ in range(len(self.partition_by) + 1):
+            entries = [(folder, name) for folder in paths for name in filesystem.names_in(spark, folder)]
+            paths = [f"{folder}/{name}" for folder, name in entries if not name.startswith(("_", "."))]
+        return set(paths)
 
 
 @dataclass(frozen=True)

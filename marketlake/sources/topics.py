@@ -15,11 +15,15 @@ MAX_KAFKA_PARTITIONS = 1 << 16
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, with further options of Spark's Kafka connector, which has to be on the class path."""
+    """A Kafka topic, with further options of Spark's Kafka connector, which has to be on the class path.
+
+    ``format`` can name another compatible connector.
+    """
 
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    format: str = "kafka"
 
     def source_options(self, start: str) -> dict[str, str]:
         subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": start}
@@ -29,16 +33,17 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.acks": "all", **self.options}
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select(F.col("payload").alias("value")).write.format("kafka").options(**self.sink_options()).save()
+        records = messages.select(F.col("payload").alias("value"))
+        records.write.format(self.format).options(**self.sink_options()).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return kafka_envelopes(spark.read.format("kafka").options(**self.source_options("earliest")).load())
+        return kafka_envelopes(spark.read.format(self.format).options(**self.source_options("earliest")).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return kafka_envelopes(spark.readStream.format("kafka").options(**self.source_options("earliest")).load())
+        return kafka_envelopes(spark.readStream.format(self.format).options(**self.source_options("earliest")).load())
 
     def follow(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        return kafka_envelopes(spark.readStream.format("kafka").options(**self.source_options("latest")).load())
+        return kafka_envelopes(spark.readStream.format(self.format).options(**self.source_options("latest")).load())
 
 
 def kafka_envelopes(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Publishing order-item CSV exports to the item topic."""
 
 import operator
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,15 @@ from marketlake.sources.protocols import Sink, Topic
 from marketlake.streaming.messages import ID_FIELDS, SENDER_DEFAULTS, encode
 
 
-def split_records(lines: DataFrame, default_ids: bool = True) -> tuple[DataFrame, DataFrame]:
+def split_records(
+    lines: DataFrame, header: Collection[str] = ITEM_MESSAGE, default_ids: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Split CSV lines into typed items and the lines, unchanged, that have a malformed or overflowing number.
 
-    Empty fields take the sender's defaults. Without ``default_ids``, empty ids stay null instead, so that cleaning
-    drops their items and doesn't merge them all under the id 0.
+    Fields that are empty or not in the ``header`` take the sender's defaults. Without ``default_ids``, such ids
+    stay null instead, so that cleaning drops their items and doesn't merge them all under the id 0.
     """
-    fields, values = F.col("_fields"), F.col("_values")
+    fields = {name: F.col("_fields")[name] if name in header else F.lit("") for name in ITEM_MESSAGE}
     numeric = [name for name, kind in ITEM_MESSAGE.items() if kind != "string"]
     typed = [
         (strict_number(F.trim(fields[name]), kind) if name in numeric else fields[name]).alias(name)
@@ -28,10 +31,11 @@ def split_records(lines: DataFrame, default_ids: bool = True) -> tuple[DataFrame
     ]
     records = (
         with_record(lines)
-        .withColumn("_fields", once(split_record(F.col("record"), ITEM_MESSAGE)))
+        .withColumn("_fields", once(split_record(F.col("record"), header)))
         .withColumn("_values", once(F.struct(*typed)))
     )
 
+    values = F.col("_values")
     unreadable = ((F.coalesce(fields[name], F.lit("")) != "") & values[name].isNull() for name in numeric)
     malformed = reduce(operator.or_, unreadable)
     defaults = {name: SENDER_DEFAULTS[kind] for name, kind in ITEM_MESSAGE.items()}
@@ -41,11 +45,13 @@ def split_records(lines: DataFrame, default_ids: bool = True) -> tuple[DataFrame
     return records.where(~malformed).select(*filled), records.where(malformed).select(*lines.columns)
 
 
-def publish_order_items(lines: DataFrame, topic: Topic, rejects: Sink, default_ids: bool = True) -> None:
+def publish_order_items(
+    lines: DataFrame, topic: Topic, rejects: Sink, header: Collection[str] = ITEM_MESSAGE, default_ids: bool = True
+) -> None:
     """Send one keyless message per sound record and store the rejected lines; return once all are delivered.
 
     The rejects go first, because writing them can be repeated safely and publishing can't.
     """
-    items, rejected = split_records(lines, default_ids)
+    items, rejected = split_records(lines, header, default_ids)
     rejects.replace(rejected)
     topic.publish(encode(items))

@@ -3,8 +3,11 @@
 import json
 import random
 
+import pytest
+
 from marketlake.quality.feeds import field_drift
 from marketlake.schemas import ENVELOPE, ITEM_MESSAGE
+from marketlake.sources.csv_exports import CsvFiles
 from marketlake.sources.parquet import ParquetTable
 from marketlake.sources.topics import FolderTopic
 from marketlake.streaming.messages import as_sent, decode, decode_with_reason, encode
@@ -142,3 +145,15 @@ def test_publishing_fills_defaults_and_keeps_rejected_lines_unchanged(spark, tmp
 def test_missing_ids_can_be_sent_as_null(spark):
     items, _ = split_records(frame(spark, {"line_text": "string"}, [(",5,",)]), default_ids=False)
     assert rows_of(items.select("order_item_id", "order_id", "quantity")) == [(None, 5, 0)]
+
+
+def test_csv_files_are_read_by_their_header_which_all_must_share(spark, tmp_path):
+    files = CsvFiles(str(tmp_path))
+    (tmp_path / "a.csv").write_text('"quantity",note,order_id\r\n3,fragile,7\r\n', encoding="utf-8-sig")
+    items, rejected = split_records(files.lines(spark), files.header(spark))
+    assert rows_of(items.select("order_id", "quantity", "line_total", "product_id")) == [(7, 3, 0.0, "")]
+    assert rejected.isEmpty()
+
+    (tmp_path / "b.csv").write_text("order_id,note,quantity\n7,,3\n")
+    with pytest.raises(ValueError, match="header of the other files"):
+        files.lines(spark)
