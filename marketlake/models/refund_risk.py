@@ -3,7 +3,7 @@
 import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +39,15 @@ def refund_probabilities(items: DataFrame, products: DataFrame, cutoff: datetime
         return upcoming.select("order_item_id", "refunded", F.lit(overall).alias("refund_probability"))
 
     records = materialize(_records(training, products), "records")
-    features = _features(overall)
-    labelled = lookup(training, records, "product_id", "left").select(
-        array_to_vector(features).alias("features"), F.col("refunded").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(labelled)
+    features = array_to_vector(_features(overall))
 
-    log_odds = sum((features[i] * float(weight) for i, weight in enumerate(model.coefficients)), F.lit(model.intercept))
-    return lookup(upcoming, records, "product_id", "left").select(
-        "order_item_id", "refunded", (1 / (1 + F.exp(-log_odds))).alias("refund_probability")
-    )
+    def with_features(rows: DataFrame) -> DataFrame:
+        return lookup(rows, records, "product_id", "left").withColumn("features", features)
+
+    labelled = with_features(training).withColumn("label", F.col("refunded").cast("double"))
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(labelled)
+    probability = vector_to_array(F.col("probability"))[1].alias("refund_probability")
+    return model.transform(with_features(upcoming)).select("order_item_id", "refunded", probability)
 
 
 def _terms() -> Column:

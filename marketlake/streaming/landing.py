@@ -19,7 +19,8 @@ from marketlake.workspace import computed
 class Landing:
     """Appends one decoded row per message to a landing table, optionally in a folder per order date.
 
-    Nothing is shuffled: a live topic carries mostly today's orders, which would all meet in one task.
+    For that layout each batch is rebalanced by date, or every task would leave a tiny file in every late item's
+    folder. Unlike a plain repartitioning, that also splits today's orders, which are most of a live topic.
     """
 
     path: str
@@ -30,7 +31,10 @@ class Landing:
         return LandingTable(self.path)
 
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
-        return consumer.append_to(decode(messages), self.path, ["order_date"] if self.by_date else [])
+        items = decode(messages)
+        if self.by_date:
+            return consumer.append_to(items.hint("rebalance", F.col("order_date")), self.path, ["order_date"])
+        return consumer.append_to(items, self.path)
 
 
 def day_summary(landed: DataFrame) -> DataFrame:

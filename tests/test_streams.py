@@ -1,5 +1,6 @@
 import random
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,18 @@ from marketlake.sources.parquet import LandingTable, ParquetTable
 from marketlake.sources.topics import FolderTopic
 from marketlake.streaming.consumer import LIVE_CADENCE, Consumer
 from marketlake.streaming.streams import STREAMS, Site
-from tests.support import arrow_table, assert_same_result, day, item, message, rows_of, run_sql, sent, write_extracts
+from tests.support import (
+    arrow_table,
+    assert_same_result,
+    day,
+    item,
+    message,
+    rows_of,
+    run_sql,
+    sent,
+    settings,
+    write_extracts,
+)
 
 FINAL_STATES = {
     "landing": "land_item_stream",
@@ -121,6 +133,18 @@ def test_landing_by_date_has_a_folder_per_day_and_one_for_no_day(trial):
     assert days == ["2020-01-01", "2025-03-01", "__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_landing_by_date_splits_a_busy_day_and_gathers_a_quiet_one(spark, trial):
+    stream = trial("landing_by_date")
+    for part in range(4):
+        today = [message(1000 * part + number, item(number)) for number in range(1, 1000)]
+        stream.send([message(1000 * part, item(0, order_date="2020-01-01")), *today])
+    small_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    with settings(spark, small_tasks):
+        assert len(stream.run()) == 4000
+    files = Counter(file.parent.name for file in Path(stream.keeper.path).glob("*/part-*"))
+    assert files["order_date=2020-01-01"] == 1 < files["order_date=2025-03-01"]
+
+
 def test_compaction_gives_fewer_files_and_leaves_the_stream_working(spark, trial, tmp_path):
     stream, target = trial("landing"), ParquetTable(f"{tmp_path}/compacted")
     for offset in range(4):
