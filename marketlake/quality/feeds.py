@@ -1,14 +1,22 @@
-"""Checks on what the sources offer, before it is loaded."""
+"""Checks on what the sources offer, and on whether all of it has arrived."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import day_column
+from marketlake.functions.dates import day_column, utc_day
 from marketlake.functions.evaluation import once
 from marketlake.functions.json_objects import field_types
+from marketlake.functions.money import total
 from marketlake.operators.incremental import high_water_mark, stored_keys
 from marketlake.operators.joins import join_on
+from marketlake.operators.ranking import with_running_totals
 from marketlake.schemas import ITEM_MESSAGE
+from marketlake.streaming.messages import decode, is_real_id
+from marketlake.workspace import materialize
+
+COMPARED_WEEKS = 4
+THIN_SHARE = 0.6
+THIN_DEVIATIONS = 3
 
 
 def field_drift(messages: DataFrame) -> DataFrame:
@@ -61,3 +69,39 @@ def cutoff_effects(offered: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("offered_rows"), F.count("order_item_id").alias("distinct_items"))
         .withColumn("mark_date", mark)
     )
+
+
+def lateness(messages: DataFrame) -> DataFrame:
+    """How many items were first sent so many days after their order date, and the share that had come by then.
+
+    This tells how far back a load by date has to reach. Items that are dated in the future count as early.
+    """
+    dated = decode(messages, ("order_item_id", "order_date"), keep=("msg_offset", "msg_time")).where(
+        is_real_id(F.col("order_item_id")) & F.col("order_date").isNotNull()
+    )
+    days_late = F.datediff(utc_day(F.col("msg_time")), "order_date")
+    arrivals = dated.groupBy("order_item_id").agg(F.min_by(days_late, "msg_offset").alias("days_late"))
+    histogram = materialize(arrivals.groupBy("days_late").agg(F.count("*").alias("items")), "lateness")
+    share = F.col("arrived") / histogram.agg(F.sum("items")).scalar()
+    running = with_running_totals(histogram, ["days_late"], {"arrived": F.col("items")})
+    return running.select("days_late", "items", share.alias("arrived_share"))
+
+
+def thin_days(items: DataFrame) -> DataFrame:
+    """Days, empty ones too, with far fewer items than that weekday usually has nearby, as a partial load leaves them.
+
+    The usual count is the median of the weeks before and after. A shortfall must also be too large for chance.
+    """
+    daily = items.groupBy("order_date").count().dropna()
+    weeks, count, usual = F.col("weeks"), F.col("item_count"), F.col("usual_count")
+    compared = (
+        daily.withColumn("weeks", F.explode(F.sequence(F.lit(-COMPARED_WEEKS), F.lit(COMPARED_WEEKS))))
+        .groupBy(F.date_add("order_date", weeks * 7).alias("order_date"))
+        .agg(
+            total(F.when(weeks == 0, F.col("count"))).alias("item_count"),
+            F.median(F.when(weeks != 0, F.col("count"))).alias("usual_count"),
+        )
+    )
+    first, last = (daily.agg(end("order_date")).scalar() for end in (F.min, F.max))
+    is_thin = (count < usual * THIN_SHARE) & (count < usual - THIN_DEVIATIONS * F.sqrt(usual))
+    return compared.where(is_thin & F.col("order_date").between(first, last))

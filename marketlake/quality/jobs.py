@@ -44,6 +44,16 @@ def items_missed_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.cutoff_effects(raw("order_items_later"), raw("order_items"))
 
 
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days after their order date items first reach the topic."""
+    return feeds.lateness(Tables.open(spark, data_dir).raw("item_messages"))
+
+
+def thin_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the order dates that have suspiciously few items, or none, and may have been loaded only in part."""
+    return feeds.thin_days(Tables.open(spark, data_dir).items)
+
+
 def reconcile_stream_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items on which the stream and the two database extracts, merged, disagree."""
     raw = Tables.open(spark, data_dir).raw

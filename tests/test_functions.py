@@ -1,3 +1,5 @@
+"""Email addresses, phone numbers and malformed values in here are made up for the tests."""
+
 import csv
 import io
 import random

@@ -82,6 +82,12 @@ def test_customers_are_appended_by_id_and_never_updated(spark, tmp_path):
     assert rows_of(stored) == [(None, "Cy"), ("C1", "Ana"), ("c1", "Bo"), ("c1", "Bo")]
 
 
+def test_an_undeclared_entity_is_appended_by_its_first_column(spark, tmp_path):
+    for count in (2, 3):
+        appended = bronze.incremental_load(spark, {"vouchers": Rows(spark.range(count))}, Lake(str(tmp_path)))
+    assert rows_of(appended["vouchers"]) == [(2,)]
+
+
 def test_a_load_that_failed_for_one_entity_is_completed_without_repeats(spark, tmp_path):
     lake = Lake(str(tmp_path))
     bronze_items(spark, tmp_path, STORED)
