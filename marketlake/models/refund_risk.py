@@ -2,11 +2,12 @@
 
 import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.evaluation import once
 from marketlake.functions.items import is_completed, is_refunded
 from marketlake.operators.joins import lookup
 from marketlake.workspace import materialize
@@ -39,15 +40,23 @@ def refund_probabilities(items: DataFrame, products: DataFrame, cutoff: datetime
         return upcoming.select("order_item_id", "refunded", F.lit(overall).alias("refund_probability"))
 
     records = materialize(_records(training, products), "records")
-    features = array_to_vector(_features(overall))
+    features = once(_features(overall))
 
     def with_features(rows: DataFrame) -> DataFrame:
         return lookup(rows, records, "product_id", "left").withColumn("features", features)
 
-    labelled = with_features(training).withColumn("label", F.col("refunded").cast("double"))
+    labelled = with_features(training).select(
+        array_to_vector(F.col("features")).alias("features"), F.col("refunded").cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(labelled)
-    probability = vector_to_array(F.col("probability"))[1].alias("refund_probability")
-    return model.transform(with_features(upcoming)).select("order_item_id", "refunded", probability)
+    return with_features(upcoming).select("order_item_id", "refunded", _probability(model).alias("refund_probability"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    # The model's own transform would send its training summary, and with it the session, to the executors.
+    # That fails once the session has observed any metrics.
+    terms = (F.col("features")[position] * float(weight) for position, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _terms() -> Column:

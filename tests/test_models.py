@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -58,6 +59,12 @@ def test_later_outcomes_do_not_influence_refund_risk(spark, awkward_data):
     assert all(0 <= probability <= 1 for probability in first.values())
 
 
+@pytest.mark.parametrize("job", [jobs.predict_refunds, jobs.forecast_category_demand, jobs.segment_customers])
+def test_models_are_applied_in_a_session_that_has_observed_metrics(spark, small_data, job):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert job(spark, small_data).collect()
+
+
 def test_refund_risk_without_any_history_is_even(spark, tmp_path):
     data = write_extracts(tmp_path, order_items=[item(1, order_date="2025-08-01")])
     assert rows_of(jobs.predict_refunds(spark, data)) == [(1, False, 0.5)]
