@@ -6,7 +6,8 @@ Long results, such as token ids and lists of spans, are also given as digests, b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import decontamination, exact_dedup, pieces
+from marketlake.llm import decontamination, exact_dedup, jaccard_join, language_id, pieces
+from marketlake.llm.samples import fold_of
 from marketlake.sources.extracts import Extracts
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -32,6 +33,18 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing at least 85% of their four-word shingles."""
+    return jaccard_join.similar_groups(_documents(spark, data_dir), width=4, percent=85)
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A fifth of them are held out of the learning, to measure it by."""
+    docs, held_out = _documents(spark, data_dir), fold_of(5).eqNullSafe(0)
+    predicted = language_id.identify_languages(docs, language_id.fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
     return token_table(_documents(spark, data_dir), tokenizer_dir).drop("packed_ids")
