@@ -6,11 +6,86 @@ Long results, such as token ids and lists of spans, are also given as digests, b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import decontamination, exact_dedup, jaccard_join, language_id, pieces
+from marketlake.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    licenses,
+    personal_data,
+    pieces,
+    quality,
+    secret_scan,
+    toxicity,
+)
+from marketlake.llm.license_templates import common_templates
 from marketlake.llm.samples import fold_of
+from marketlake.llm.selection import broadcast_if_few
 from marketlake.sources.extracts import Extracts
 
 PIECE_MODEL = "piece_bpe_32k.model"
+GOOD_FROM_SCORE = 0.5
+TOXIC_FROM_SCORE = 0.7
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common licences that each document cites or quotes."""
+    found = licenses.scan_licenses(_documents(spark, data_dir), common_templates(spark))
+    return found.select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_licenses"),
+        F.array_join("notices.license", ",").alias("licenses"),
+        F.array_max("notices.containment").alias("best_containment"),
+        _listed(F.col("notices"), "license", "first_word", "end_word").alias("word_spans"),
+    )
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document. A ``source`` is a repository, and its part before a slash names the owner."""
+    source, secrets = F.col("source"), F.col("secrets")
+    found = secret_scan.scan_secrets(_documents(spark, data_dir), source, F.substring_index(source, "/", 1))
+    return found.select(
+        "doc_id",
+        *(_count(secrets, "kind", kind.name) for kind in secret_scan.KINDS if kind.base),
+        _sha256(_listed(F.filter(secrets, lambda secret: secret.base), "kind", "start", "end")).alias("base_sha256"),
+        _listed(secrets, "kind", "start", "end").alias("spans"),
+        *(_count(secrets, "verdict", verdict) for verdict in ("live", "example", "placeholder")),
+        _listed(secrets, "verdict", "n_owners", "n_repositories").alias("ownership"),
+    )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The email and IP addresses, card and phone numbers in each document, and identifiers in the same contexts."""
+    spans = F.col("spans")
+    seeds = F.filter(spans, lambda span: span.seed)
+    return personal_data.find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(_count(seeds, "kind", kind) for kind in personal_data.KINDS),
+        _sha256(_listed(seeds, "kind", "start", "end")).alias("base_sha256"),
+        _listed(spans, "kind", "start", "end").alias("spans"),
+        (F.size(spans) - F.size(seeds)).cast("long").alias("n_discovered"),
+    )
+
+
+def predict_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good prose, learnt from the documents alone."""
+    docs = _documents(spark, data_dir)
+    scored = quality.score_quality(docs, quality.fit_quality_model(docs))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM_SCORE).cast("int"))
+
+
+def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a third of them are held out, to measure it by.
+
+    The other labels give the confirmed toxic texts and, by their mean, the class prior. A null label is none.
+    """
+    docs, held_out = _documents(spark, data_dir), fold_of(3).eqNullSafe(1)
+    labels = Extracts(spark, data_dir).table("labels").where(~held_out)
+    (prior,) = labels.agg(F.avg("toxic")).first()
+    positives = docs.join(broadcast_if_few(labels.where(F.col("toxic") == 1).select("doc_id")), "doc_id", "left_semi")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(positives, docs, prior or 0))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +104,7 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
+        _listed(F.col("spans"), "start", "end").alias("spans"),
     )
 
 
@@ -66,3 +141,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)
+
+
+def _listed(findings: Column, *fields: str) -> Column:
+    return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", *(one[name] for name in fields))), ",")
+
+
+def _count(findings: Column, field: str, value: str) -> Column:
+    return F.size(F.filter(findings, lambda one: one[field] == value)).cast("long").alias(f"n_{value}")

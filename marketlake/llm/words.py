@@ -31,15 +31,19 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word, read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         chunks = (self.lengths + 7) >> 3
         done = ranges(np.zeros_like(chunks), chunks) << 3
         left = np.repeat(self.lengths, chunks) - done
-        values = eight_bytes_at[np.repeat(self.starts, chunks) + done] & _LOW_BYTES[np.minimum(left, 8)]
+        values = self._replace(starts=np.repeat(self.starts, chunks) + done, lengths=left).first_eight_bytes()
         running = np.cumsum(mix(mix(values) + left.view(np.uint64)))
         return np.diff(running[bounds_of(chunks)[1:] - 1], prepend=np.uint64(0))
 
+    def first_eight_bytes(self) -> np.ndarray:
+        """The beginning of every word as a little-endian number."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        return eight_bytes_at[self.starts] & _LOW_BYTES[np.minimum(self.lengths, 8)]
+
 
 def in_class(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
