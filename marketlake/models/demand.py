@@ -1,11 +1,14 @@
-"""Daily demand per category: a calendar model of the whole marketplace, shared out by each category's recent part.
+"""Daily demand per category, from a calendar model of the whole marketplace and each category's own history.
 
-Weekdays and campaigns move all categories together, and their effects show far more clearly in the total than in
-any one category's noisy counts.
+Campaigns move all categories together, and their effects show far more clearly in the total than in any one
+category's noisy counts. Each category then gets its own level and weekdays, as far as a back-test bears them out.
 """
 
 import datetime
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -15,14 +18,19 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import day_column
 from marketlake.functions.items import is_completed
 from marketlake.functions.money import total
+from marketlake.models import series
 from marketlake.sources.parquet import no_rows
 from marketlake.workspace import materialize
 
+# The per-category code travels with its job, so executors need numpy but not this package.
+cloudpickle.register_pickle_by_value(series)
+
 HORIZON_DAYS = 28
-HALF_LIFE_DAYS = 120
-MIN_DAYS_FOR_TREND = 56
 MIN_WEIGHT = 1e-6
 
+# The trend is measured per year, so this penalty all but removes one that only a few weeks support.
+PENALTY = 1e-3
+
 FORECAST = {"category": "string", "forecast_date": "date", "actual_units": "bigint", "forecast_units": "double"}
 
 
@@ -60,31 +68,45 @@ def daily_units(items: DataFrame, products: DataFrame) -> DataFrame:
 def forecast(
     history: DataFrame, campaigns: DataFrame, first: datetime.date, start: datetime.date, last: datetime.date
 ) -> DataFrame:
-    """``forecast_units`` per category and day from ``start`` to ``last``, given the daily units since ``first``."""
-    sold = F.greatest("units", F.lit(0))
-    age = F.datediff(F.lit(start), "day")
-    weight = F.greatest(F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(MIN_WEIGHT))
-    trend = -age / 365 if (start - first).days >= MIN_DAYS_FOR_TREND else F.lit(0.0)
+    """``forecast_units`` per category and day from ``start`` to ``last``, given the daily units since ``first``.
+
+    A category's history has one row per day, so the calendar bounds what a task holds.
+    """
+    market = _market_course(history, campaigns, first, start, last)
+    known = (start - first).days
+
+    def continue_category(days: pa.Table) -> pa.Table:
+        units = np.bincount(days["offset"].to_numpy(), days["units"].to_numpy(), known)
+        expected = series.blended_forecast(units, market)
+        coming = [start + datetime.timedelta(days=ahead) for ahead in range(len(expected))]
+        category = pa.repeat(days["category"][0], len(coming))
+        return pa.table({"category": category, "day": coming, "forecast_units": expected})
+
+    categories = history.withColumn("offset", F.datediff("day", F.lit(first))).groupBy("category")
+    return categories.applyInArrow(continue_category, "category string, day date, forecast_units double")
+
 
-    totals = history.groupBy("day").agg(F.sum(sold).alias("units"))
+def _market_course(
+    history: DataFrame, campaigns: DataFrame, first: datetime.date, start: datetime.date, last: datetime.date
+) -> np.ndarray:
+    """The relative units that weekdays, campaigns and the trend lead to expect on each day from ``first`` on."""
+    age = F.datediff(F.lit(start), "day")
+    weight = F.greatest(F.pow(0.5, age / series.HALF_LIFE_DAYS), F.lit(MIN_WEIGHT))
+    totals = history.groupBy("day").agg(F.sum(F.greatest("units", F.lit(0))).alias("units"))
     described = _calendar(campaigns, first, last).join(totals, "day", "left").fillna(0, ["units"])
-    days = materialize(described.withColumns({"weight": weight, "trend": trend}), "days")
+    days = materialize(described.withColumns({"weight": weight, "trend": -age / 365}), "days")
+
+    past = days.where(F.col("day") < start)
+    spread = past.agg(F.stddev_pop("units")).first()[0] or 1
+    all_traits = past.select(F.explode("traits")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=256),
+        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=all_traits),
         VectorAssembler(inputCols=["flags", "trend"], outputCol="features"),
-        LinearRegression(labelCol="units", weightCol="weight", regParam=1e-3, solver="normal"),
+        LinearRegression(weightCol="weight", regParam=PENALTY, standardization=False),
     ]
-    model = Pipeline(stages=stages).fit(days.where(F.col("day") < start))
-    expected = model.transform(days.where(F.col("day") >= start)).select("day", "prediction")
-
-    recent = history.groupBy("category").agg(F.sum(sold * weight).alias("recent"))
-    share = F.coalesce(F.try_divide("recent", recent.agg(F.sum("recent")).scalar()), F.lit(0.0))
-    return (
-        recent.select("category", share.alias("share"))
-        .withColumn("day", _days_between(F.lit(start), F.lit(last)))
-        .join(expected, "day")
-        .select("category", "day", (F.col("share") * F.greatest("prediction", F.lit(0.0))).alias("forecast_units"))
-    )
+    model = Pipeline(stages=stages).fit(past.withColumn("label", F.col("units") / spread))
+    expected = model.transform(days).select("day", "prediction").toArrow().sort_by("day")
+    return np.maximum(expected["prediction"].to_numpy(), 0)
 
 
 def _calendar(campaigns: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:

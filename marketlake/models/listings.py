@@ -1,8 +1,9 @@
 """Grouping listings of the same article, although their names are written differently.
 
-Two names belong together if they have the same words once case, accents, punctuation and padding are ignored, or if
-one longer word differs by a dropped letter or two swapped neighbours. A replaced letter does not count, and neither
-does any change to a short word or one with digits: those tell shirt from skirt, size S from M, and v2 from v3.
+Two listings of a category belong together if their names have the same words once case, accents, punctuation and
+padding are ignored, or if one word of one is a slip for the other's. A slip is one letter off and much rarer in the
+catalogue than the word that it resembles; that tells "lmap" for lamp from "back" beside black. The likelier the kind
+of slip and the longer the word, the less rare it has to be. A word with a digit, + or # is never one.
 """
 
 import unicodedata
@@ -16,7 +17,12 @@ from marketlake.operators.components import connected_components
 from marketlake.operators.joins import lookup
 from marketlake.workspace import materialize
 
-TYPO_PRONE_WORD = r"^\p{L}{5,}\z"
+PLAIN_WORD = r"^[\p{L}\p{M}]+\z"
+
+# How many times as common as a slip that occurs once its word must be. Short words resemble each other by chance.
+ODDS_AGAINST = {"swapped": 2, "dropped or added": 3, "replaced": 4}
+SHORT_WORD_LETTERS = 4
+ODDS_PER_MISSING_LETTER = 4
 
 # The Latin letters that Unicode decomposes into a plain letter and accents, and those plain letters.
 _DECOMPOSED = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xE0, 0x250))}
@@ -27,7 +33,7 @@ def name_words(name: Column) -> Column:
     """The words of a name. Parts between bars that only repeat an earlier part are padding and are left out."""
     plain = F.translate(lower_case(name), "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
     unaccented = F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
-    spaced = F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}|]+", " ")
+    spaced = F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}+#|]+", " ")
     parts = F.array_distinct(F.transform(F.split(spaced, r"\|"), lambda part: F.trim(part)))
     return F.array_remove(F.split(F.array_join(parts, " "), " "), "")
 
@@ -35,16 +41,15 @@ def name_words(name: Column) -> Column:
 def articles(products: DataFrame) -> DataFrame:
     """Every product with its article: the least product id in its group, that product's name, and the group's size.
 
-    Names are never compared pair by pair. Each is looked up under the misspellings that it could have.
+    Names are never compared pair by pair. Those that differ in one letter meet under the text without it.
     """
-    words = name_words(F.col("product_name"))
-    listings = materialize(products.select("product_id", "product_name", words.alias("words")), "listings")
-    named = listings.where(F.size("words") > 0)
-    names = materialize(named.groupBy("words").agg(F.min("product_id").alias("node")), "names")
+    listings = materialize(products.withColumn("words", name_words(F.col("product_name"))), "listings")
+    named = listings.where(F.size("words") > 0).groupBy("category", "words")
+    names = materialize(named.agg(F.min("product_id").alias("node"), F.count("*").alias("listings")), "names")
     roots = names.join(connected_components(_typo_edges(names)), "node", "left")
 
     article_id = F.coalesce("root", "node", "product_id").alias("article_id")
-    rooted = lookup(listings, roots, "words", "left")
+    rooted = lookup(listings, roots, ["category", "words"], "left", match_nulls=True)
     grouped = materialize(rooted.select("product_id", "product_name", article_id), "groups")
     summary = grouped.groupBy("article_id").agg(
         F.min_by("product_name", "product_id").alias("article_name"), F.count("*").alias("listing_count")
@@ -61,24 +66,40 @@ def commission_by_article(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _typo_edges(names: DataFrame) -> DataFrame:
-    """Pairs of names that agree in all words but one, where one is a misspelling of the other."""
-    word = F.col("word")
+    """From each name with a slip to the likeliest name of its category that agrees with it in all other words."""
+    word, letter, uses, meant = F.col("word"), F.col("letter"), F.col("uses"), F.col("meant")
     hashes = F.transform("words", lambda text, position: F.xxhash64(position, text))
-    all_words = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, one: so_far.bitwiseXOR(one))
-    other_words = F.col("all_words").bitwiseXOR(F.xxhash64("position", word)).alias("other_words")
+    all_words = F.aggregate(hashes, F.xxhash64("category"), lambda so_far, one: so_far.bitwiseXOR(one))
+    other_words = F.col("all_words").bitwiseXOR(F.xxhash64("position", word))
     slots = (
         names.withColumn("all_words", all_words)
-        .select("node", "all_words", F.posexplode("words").alias("position", "word"))
-        .select("node", other_words, word)
+        .select("node", "listings", "all_words", F.posexplode("words").alias("position", "word"))
+        .where(word.rlike(PLAIN_WORD))
     )
+    vocabulary = materialize(slots.groupBy("word").agg(F.sum("listings").alias("uses")), "vocabulary")
+
+    # The letter after the last leaves the word whole.
+    every_letter = F.explode(F.sequence(F.lit(1), F.length(word) + 1))
+    spellings = lookup(slots, vocabulary, "word").withColumn("letter", every_letter)
+    meeting = F.xxhash64(other_words, F.overlay(word, F.lit(""), letter, F.lit(1))).alias("meeting")
+    spellings = materialize(spellings.select(meeting, "node", "word", "uses"), "spellings")
+    extremes = F.max(F.struct(uses, "node", word)).alias("meant"), F.min(uses).alias("fewest_uses")
+    contested = spellings.groupBy("meeting").agg(*extremes).where(F.col("fewest_uses") < meant["uses"])
+
+    score = meant["uses"] / (uses * (1 + F.log2(uses)) * _odds_against(word, meant["word"]))
+    slips = lookup(spellings, contested, "meeting").where(score >= 1)
+    return slips.groupBy("node").agg(F.max(F.struct(score, meant["node"].alias("other")))["other"].alias("other"))
+
+
+def _odds_against(slip: Column, word: Column) -> Column:
+    """Null unless the two, which are equal but for at most one letter each, differ by a single slip."""
+
+    def is_swapped_at(letter: Column) -> Column:
+        return F.overlay(word, F.reverse(F.substring(word, letter, 2)), letter) == slip
 
-    letter, one = F.col("letter"), F.lit(1)
-    dropped = F.overlay(word, F.lit(""), letter, one)
-    swapped = F.overlay(word, F.reverse(F.substring(word, letter, 2)), letter)
-    misspelt = (
-        slots.where(word.rlike(TYPO_PRONE_WORD))
-        .withColumn("letter", F.explode(F.sequence(one, F.length(word))))
-        .select("node", "other_words", F.explode(F.array(F.xxhash64(dropped), F.xxhash64(swapped))).alias("spelling"))
+    odds = (
+        F.when(F.length(slip) != F.length(word), ODDS_AGAINST["dropped or added"])
+        .when(F.levenshtein(slip, word, 1) == 1, ODDS_AGAINST["replaced"])
+        .when(F.exists(F.sequence(F.lit(1), F.length(word)), is_swapped_at), ODDS_AGAINST["swapped"])
     )
-    written = slots.select(F.col("node").alias("other"), "other_words", F.xxhash64(word).alias("spelling"))
-    return misspelt.join(written, ["other_words", "spelling"]).select("node", "other")
+    return odds * F.pow(ODDS_PER_MISSING_LETTER, F.greatest(SHORT_WORD_LETTERS - F.length(word), F.lit(0)))

@@ -18,7 +18,6 @@ FOLDS = 5
 # model trust a product's few refunds when they are extreme, and doubt them when they are not.
 PRODUCT_PRIOR_ITEMS = (2, 20)
 CATEGORY_PRIOR_ITEMS = 200
-LONGEST_PROMISE_DAYS = 30
 
 
 def refund_probabilities(items: DataFrame, products: DataFrame, cutoff: datetime.date) -> DataFrame:
@@ -65,7 +64,7 @@ def _terms() -> Column:
     promised = F.datediff("estimated_delivery_end", "order_date")
     return F.array(
         F.when(discount.between(0, 100), discount).otherwise(0.0),
-        F.when(promised >= 0, F.least(promised, F.lit(LONGEST_PROMISE_DAYS))).otherwise(0).cast("double"),
+        F.when(promised >= 0, F.log1p(promised)).otherwise(0.0),
         F.when(price > 0, F.log1p(price)).otherwise(0.0),
     )
 

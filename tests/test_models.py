@@ -1,5 +1,6 @@
 """The learning jobs, measured on held-out data against simple baselines, and on small rows with known answers."""
 
+import datetime
 import random
 from collections import Counter, defaultdict
 
@@ -88,6 +89,39 @@ def test_the_forecast_beats_the_mean_and_the_repeated_last_week(spark, large_dat
     assert error(found.forecast_units.to_numpy()) < min(map(error, baselines))
 
 
+@pytest.mark.parametrize("pattern", ["opposite weeks", "raised three weeks ago", "raised last week", "steady"])
+def test_the_forecast_keeps_up_with_the_baselines_where_categories_differ(spark, pattern):
+    days, first = np.arange(228), datetime.date(2025, 1, 6)
+    weekend = days % 7 >= 5
+    expected = {
+        "opposite weeks": [np.where(weekend, 500, 40), np.where(weekend, 20, 230)],
+        "raised three weeks ago": [np.where(days >= 179, 400, 150) * np.where(weekend, 1.3, 1), np.full(228, 100)],
+        "raised last week": [np.where(days >= 193, 400, 150)],
+        "steady": [np.full(228, 100)] * 4,
+    }[pattern]
+    units = np.random.default_rng(1).poisson(expected)
+    history, actual = units[:, :200], units[:, 200:]
+    rows = [(str(row), first + datetime.timedelta(int(at)), int(sold)) for (row, at), sold in np.ndenumerate(history)]
+    known = frame(spark, {"category": "string", "day": "date", "units": "bigint"}, rows)
+    span = (first + datetime.timedelta(offset) for offset in (0, 200, 227))
+    found = rows_of(demand.forecast(known, frame(spark, schemas.CAMPAIGNS, []), *span))
+
+    forecast = np.reshape([row[2] for row in found], actual.shape)
+    baselines = history.mean(axis=1, keepdims=True), np.tile(history[:, -7:], 4)
+    assert ((forecast - actual) ** 2).sum() <= 1.1 * min(((baseline - actual) ** 2).sum() for baseline in baselines)
+
+
+def test_each_of_three_hundred_campaign_types_counts(spark):
+    day_at = [datetime.date(2024, 1, 1) + datetime.timedelta(offset) for offset in range(400)]
+    # All types but the last run for two days and change nothing. The last has run for one day only.
+    spans = [(number, number + 1, f"type {number}") for number in range(299)] + [(360, 360, "rare"), (390, 390, "rare")]
+    campaigns = [(0, "", kind, str(day_at[start]), str(day_at[end])) for start, end, kind in spans]
+    sold = [("Home", day_at[offset], 900 if offset == 360 else 100) for offset in range(372)]
+    history = frame(spark, {"category": "string", "day": "date", "units": "bigint"}, sold)
+    found = demand.forecast(history, frame(spark, schemas.CAMPAIGNS, campaigns), day_at[0], day_at[372], day_at[399])
+    assert [row.day for row in found.where("forecast_units > 500").collect()] == [day_at[390]]
+
+
 def test_horizon_sales_do_not_influence_the_forecast(spark, awkward_data):
     tables = Tables.open(spark, awkward_data)
     first = demand.backtest(tables.items, tables.products, tables.raw("campaigns")).toPandas()
@@ -190,6 +224,11 @@ def test_listings_are_grouped_despite_spelling_but_not_across_real_differences(s
         ["Mavik soft shirt S", "Mavk soft shirt S", "Mavk soft shrit S"],
         ["Mavik soft shirt M"],
         ["Mavik soft skirt S"],
+        ["Mavik blender"] * 9,
+        ["Desk lamp", "desk lamp", "Desk lmap"],
+        ["Steel kettle", "Steel kettke"],
+        ["กาต้มน้ำ", "กาต้มน้ำ", "กาต้มน้ำ", "กาต้น้ำ"],
+        *(["Black cover"], ["Back cover"], ["Phone 12"], ["Phone 12+"], ["C++ guide"], ["C# guide"]),
         ["Cable 12345"],
         ["Cable 1234"],
         [f"{long_name} blender", f"{long_name} blnder"],
@@ -205,6 +244,12 @@ def test_listings_are_grouped_despite_spelling_but_not_across_real_differences(s
     assert found == {(f"P{group:02}0", names[0], len(names)): names for group, names in enumerate(groups)}
 
 
+def test_equal_names_in_different_categories_are_different_articles(spark):
+    rows = [("P1", "Scale", "Kitchen"), ("P2", "Scale", "Health"), ("P3", "scale", "Health")]
+    found = listings.articles(frame(spark, schemas.PRODUCTS, rows)).select("product_id", "article_id")
+    assert rows_of(found) == [("P1", "P1"), ("P2", "P2"), ("P3", "P2")]
+
+
 def test_commission_per_article_adds_up_to_that_per_name(spark, medium_data):
     per_name = run_sql(definition("commission_by_product"), medium_data).to_pandas()
     per_article = jobs.commission_by_article(spark, medium_data).toPandas()
