@@ -1,24 +1,22 @@
 """Exact counts of items that occur together in baskets of any size.
 
-Pairing up the items of a huge basket would cost the square of its size. Each item therefore carries a bit mask of
-the largest baskets that it is in, and a set of items gets their part of its count from the bits that its members
-have in common. The other baskets are paired in blocks of bounded size, so that no task gets a whole one.
+Pairing up the items of a large basket would cost the square of its size, so only small baskets are paired up whole.
+For neighbours, large baskets are bitmaps that are united. For frequent sets, they pair only the items that a prefix
+filter leaves, in blocks of bounded size. Both work alike for any number of large baskets.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup
+from marketlake.operators.ranking import top_per_group, with_running_totals
 from marketlake.workspace import materialize
 
+# A basket is large if it has more items than one block.
 BLOCK_ITEMS = 256
-MASK_BITS = 62
-
-# Neighbours are counted per distinct mask, so for them the masks are kept to at most 1,024 different values.
-NEIGHBOUR_MASK_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -42,93 +40,106 @@ class Baskets:
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that it is in."""
-        return self._items(masked=[]).drop("mask")
+        return self.lines.groupBy("item").agg(F.count("*").alias("baskets"))
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """Every set of 2 to ``max_size`` items that is in at least ``min_baskets``: sorted ``members`` and ``baskets``.
 
-        Each item sits out its ``min_baskets - 1`` largest masked baskets. The members of a frequent set share more
-        than that, so they all still meet in the smallest one (the prefix filter of Chaudhuri et al., 2006). Only
+        Each item sits out the ``min_baskets - 1`` largest of its large baskets. The members of a frequent set share
+        more than that, so they all still meet in the smallest one (the prefix filter of Chaudhuri et al., 2006). Only
         frequent items are paired, and only frequent sets are extended, by frequent pairs in the same basket.
         """
-        masked = self._largest(MASK_BITS)
-        is_frequent = F.col("baskets") >= min_baskets
-        occurrences = self._pairs(self._items(masked).where(is_frequent), masked, sit_out=min_baskets - 1)
-
-        def frequent(candidates: DataFrame) -> DataFrame:
-            baskets = (F.count_if(_bit(masked) == 0) + F.bit_count("mask")).alias("baskets")
-            return candidates.groupBy("members", "mask").agg(baskets).where(is_frequent)
+        is_frequent, is_large = F.col("baskets") >= min_baskets, F.col("basket_size") > BLOCK_ITEMS
+        lines = lookup(self.shared_lines(), self.item_counts().where(is_frequent), "item", skew_of=self.lines)
+        lines = materialize(lines.withColumn("large", is_large), "lines")
+        large = materialize(lines.where("large").select("item", "basket", "basket_size"), "large")
+        sitting_out = top_per_group(large, ["item"], [F.desc("basket_size"), "basket"], min_baskets - 1, "turn")
+        playing = lines.where("large").join(sitting_out, ["basket", "item"], "left_anti")
+        occurrences = _pairs(lines.where("NOT large").unionByName(playing))
+
+        def frequent(candidates: DataFrame, size: int) -> DataFrame:
+            counts = candidates.groupBy("members").agg(F.count_if(~F.col("large")).alias("baskets"))
+            return (counts if large.isEmpty() else _with_large_baskets(counts, size, large)).where(is_frequent)
 
         found, steps = [], None
-        for _ in range(2, max_size):
-            found.append(materialize(frequent(occurrences), "sets"))
+        for size in range(2, max_size):
+            found.append(materialize(frequent(occurrences, size), "sets"))
             kept = materialize(lookup(occurrences, found[-1].select("members"), "members", "left_semi"), "occurrences")
             steps = kept if steps is None else steps
             occurrences = _extend(kept, steps)
-        every_size = reduce(DataFrame.union, found, frequent(occurrences))
+        every_size = reduce(DataFrame.union, found, frequent(occurrences, max_size))
         return every_size.select(F.sort_array("members").alias("members"), "baskets")
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` with its ``neighbours``, the number of other items that it shares any basket with."""
-        masked = self._largest(NEIGHBOUR_MASK_BITS)
-        items, mask = self._items(masked), F.col("mask")
-        met_elsewhere = self._pairs(items, masked, sit_out=len(masked)).where(mask == 0).select("members").distinct()
-        counts = met_elsewhere.select(F.explode("members").alias("item"), F.lit(1).cast("bigint").alias("neighbours"))
-        if masked:
-            classes = items.groupBy("mask").count().agg(F.collect_list(F.struct("mask", "count"))).scalar()
-            overlapping = F.filter("classes", lambda other: other["mask"].bitwiseAND(mask) != 0)
-            others = F.aggregate(overlapping, F.lit(-1).cast("bigint"), lambda so_far, other: so_far + other["count"])
-            counts = counts.union(items.where(mask != 0).withColumn("classes", classes).select("item", others))
-        return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
-
-    def _largest(self, limit: int) -> list:
-        large = self.sizes.where(F.col("basket_size") > BLOCK_ITEMS)
-        return [row.basket for row in large.orderBy(F.desc("basket_size"), "basket").limit(limit).collect()]
-
-    def _items(self, masked: list) -> DataFrame:
-        return self.lines.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(_bit(masked)).alias("mask"))
-
-    def _pairs(self, items: DataFrame, masked: list, sit_out: int) -> DataFrame:
-        """The ``basket``, ``members`` and common ``mask`` of each pair of these items, the rarer member first."""
-        bit = _bit(masked)
-        larger_baskets = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
-        lines = lookup(self.shared_lines(), items, "item", skew_of=self.lines)
-        lines = lines.where((bit == 0) | (larger_baskets >= sit_out))
-
-        blocks = F.ceil(F.col("basket_size") / BLOCK_ITEMS).cast("int")
-        own, each = F.pmod(F.hash("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-        member = F.struct("baskets", "item", "mask")
-        rarer = lines.select("basket", own.alias("row"), each.alias("column"), member.alias("rarer"))
-        commoner = lines.select("basket", each.alias("row"), own.alias("column"), member.alias("commoner"))
-        return (
-            rarer.join(commoner, ["basket", "row", "column"])
-            .where(F.col("rarer") < F.col("commoner"))
-            .select(
-                "basket",
-                F.array("rarer.item", "commoner.item").alias("members"),
-                F.col("rarer.mask").bitwiseAND(F.col("commoner.mask")).alias("mask"),
-            )
-        )
-
-
-def _bit(masked: list) -> Column:
-    """The bit of a row's basket, the lowest for the largest basket; 0 for one that is not masked."""
-    if not masked:
-        return F.lit(0).cast("bigint")
-    position = F.array_position(F.lit(masked), F.col("basket"))
-    return F.when(position > 0, F.pow(2, position - 1)).otherwise(0).cast("bigint")
+        lines, is_large = self.shared_lines(), F.col("basket_size") > BLOCK_ITEMS
+        pairs = _pairs(lines.where(~is_large).withColumns({"baskets": F.lit(0), "large": F.lit(False)}))
+        pairs, counts = pairs.select("members").distinct(), []
+        if not self.sizes.where(is_large).isEmpty():
+            items, circles = _circles(materialize(lines.where(is_large).select("item", "basket"), "large"))
+            others = circles.groupBy("circle").agg((F.sum(F.bitmap_count("bitmap")) - 1).alias("neighbours"))
+            counts.append(lookup(items, others, "circle").select("item", "neighbours"))
+            pairs = _outside_circles(materialize(pairs, "pairs"), items, circles)
+        in_small = pairs.select(F.explode("members").alias("item"), F.lit(1).cast("bigint").alias("neighbours"))
+        return reduce(DataFrame.union, counts, in_small).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+
+
+def _pairs(lines: DataFrame) -> DataFrame:
+    """The ``basket`` and ``members`` of each pair of lines, the member in fewer ``baskets`` first."""
+    blocks = F.ceil(F.col("basket_size") / BLOCK_ITEMS).cast("int")
+    own, each = F.pmod(F.hash("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    member = F.struct("baskets", "item")
+    rarer = lines.select("basket", own.alias("row"), each.alias("column"), member.alias("rarer"), "large")
+    commoner = lines.select("basket", each.alias("row"), own.alias("column"), member.alias("commoner"))
+    return (
+        rarer.join(commoner, ["basket", "row", "column"])
+        .where(F.col("rarer") < F.col("commoner"))
+        .select("basket", "large", F.array("rarer.item", "commoner.item").alias("members"))
+    )
 
 
 def _extend(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Lengthen sets by the pairs that start at their last member. The commonest items start the fewest pairs."""
     members = F.col("members")
-    steps = pairs.select("basket", members[0].alias("last"), members[1].alias("next"), F.col("mask").alias("step_mask"))
-    return (
-        sets.withColumn("last", F.element_at(members, -1))
-        .join(steps, ["basket", "last"])
-        .select(
-            "basket",
-            F.array_append(members, F.col("next")).alias("members"),
-            F.col("mask").bitwiseAND(F.col("step_mask")).alias("mask"),
-        )
-    )
+    steps = pairs.select("basket", members[0].alias("last"), members[1].alias("next"))
+    continued = lookup(sets.withColumn("last", F.element_at(members, -1)), steps, ["basket", "last"])
+    return continued.select("basket", "large", F.array_append(members, F.col("next")).alias("members"))
+
+
+def _with_large_baskets(counts: DataFrame, size: int, large: DataFrame) -> DataFrame:
+    """Add to each set's count those large baskets of its first and rarest member that hold the others too."""
+    counts, large, members = materialize(counts, "candidates"), large.select("item", "basket"), F.col("members")
+    holding = lookup(counts.select(members, members[0].alias("item")), large, "item")
+    for position in range(1, size):
+        holding = lookup(holding.withColumn("item", members[position]), large, ["item", "basket"], "left_semi")
+    return counts.union(holding.select(members, F.lit(1))).groupBy(members).agg(F.sum("baskets").alias("baskets"))
+
+
+def _circles(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Items with the same large baskets form a ``circle``, whose neighbours are the union of those baskets.
+
+    Gives each item's circle and its ``page`` and ``bit`` in the bitmaps, and each circle's ``bitmap`` per page.
+    """
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64("basket", F.lit(half))).alias(half) for half in ("high", "low")))
+    described = large.groupBy("item").agg(fingerprint.alias("circle"), F.min("basket").alias("first_basket"))
+    numbered = with_running_totals(described, ["first_basket", "item"], {"number": F.lit(1)})
+    place = F.bitmap_bucket_number("number").alias("page"), F.bitmap_bit_position("number").alias("bit")
+    items = materialize(numbered.select("item", "circle", *place), "items")
+
+    placed = materialize(lookup(large, items, "item"), "placed")
+    bitmaps = placed.groupBy("basket", "page").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    of_circles = lookup(placed.select("circle", "basket").distinct(), bitmaps, "basket", skew_of=placed)
+    circles = of_circles.groupBy("circle", "page").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    return items, materialize(circles, "circles")
+
+
+def _outside_circles(pairs: DataFrame, items: DataFrame, circles: DataFrame) -> DataFrame:
+    """The pairs that share no large basket."""
+    members, bit = F.col("members"), F.col("bit")
+    ends = pairs.select(members, members[0].alias("item"), members[1].alias("other"))
+    with_circle = lookup(ends, items.select("item", "circle"), "item", "left")
+    places = items.select(F.col("item").alias("other"), "page", "bit")
+    placed = materialize(lookup(with_circle, places, "other", "left", skew_of=ends), "pairs")
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_inside = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)
+    return lookup(placed, circles, ["circle", "page"], "left").where(~is_inside).select(members)

@@ -76,5 +76,16 @@ def test_many_huge_baskets_are_not_paired_up_where_they_barely_overlap(spark):
     assert rows_of(Baskets.of(lines, "order", "product").frequent_sets(3, 2)) == [([-2, -1], 8)]
 
 
+def test_a_hundred_huge_baskets_are_counted_exactly_without_pairing_any(spark):
+    # Each basket of 5,000 shares its last two products with the next, and two further products are in all of them.
+    order, place = F.col("id") % 100, F.floor(F.col("id") / 100)
+    chained = spark.range(500_000).select(order.alias("order"), (order * 4_998 + place).alias("product"))
+    in_all = frame(spark, dict(chained.dtypes), [(order, product) for order in range(100) for product in (-2, -1)])
+    baskets = Baskets.of(chained.union(in_all), "order", "product")
+    assert rows_of(baskets.frequent_sets(3, 3)) == [([-2, -1], 100)]
+    by_neighbours = baskets.neighbour_counts().groupBy("neighbours").count()
+    assert rows_of(by_neighbours) == [(5_001, 499_604), (9_999, 198), (499_803, 2)]
+
+
 def test_pagerank_without_any_shared_basket_is_empty(spark):
     assert pagerank(Baskets.of(spark.range(3).withColumn("product", F.lit(1)), "id", "product")).isEmpty()
