@@ -7,6 +7,7 @@ from marketlake.functions.dates import day_column
 from marketlake.functions.items import is_completed, is_refunded
 from marketlake.functions.money import decimals_as_doubles, total
 from marketlake.operators.joins import lookup
+from marketlake.workspace import materialize
 
 
 def performance(items: DataFrame, raw_items: DataFrame, enrolments: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def performance(items: DataFrame, raw_items: DataFrame, enrolments: DataFrame, c
 def eligibility(items: DataFrame, enrolments: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each item for which an offer ran on its order date: the best such offer, and whether the item got less.
 
-    The best offer is worked out once per product and day, so a product's items never meet all of its offers.
+    The best offer is worked out once per product and day, among the product's offers that run in that month.
     """
     periods = campaigns.select(
         "campaign_id",
@@ -50,10 +51,14 @@ def eligibility(items: DataFrame, enrolments: DataFrame, campaigns: DataFrame) -
         .agg(F.max("discount_percent").alias("offered_percent"))
     )
     preference = F.struct((-F.col("offered_percent")).alias("descending"), "campaign_id", "offered_percent")
+    days = materialize(items.select("product_id", "order_date").dropna().distinct(), "days")
+    first, last = map(F.lit, days.agg(F.min("order_date"), F.max("order_date")).first())
+    begins, ends = F.greatest("start", first), F.least("end", last)
+    months = F.sequence(F.trunc(begins, "month"), ends, F.expr("INTERVAL 1 MONTH"))
+    offers = lookup(discounts, periods.where(begins <= ends).withColumn("month", F.explode(months)), "campaign_id")
     best = (
-        items.select("product_id", "order_date")
-        .distinct()
-        .join(lookup(discounts, periods, "campaign_id"), "product_id")
+        days.withColumn("month", F.trunc("order_date", "month"))
+        .join(offers, ["product_id", "month"])
         .where(F.col("order_date").between(F.col("start"), F.col("end")))
         .groupBy("product_id", "order_date")
         .agg(F.min(preference).alias("offer"))

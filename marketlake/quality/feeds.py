@@ -1,12 +1,11 @@
 """Checks on what the sources offer, and on whether all of it has arrived."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import day_column, utc_day
 from marketlake.functions.evaluation import once
 from marketlake.functions.json_objects import field_types
-from marketlake.functions.money import total
 from marketlake.operators.incremental import high_water_mark, stored_keys
 from marketlake.operators.joins import join_on
 from marketlake.operators.ranking import with_running_totals
@@ -14,7 +13,7 @@ from marketlake.schemas import ITEM_MESSAGE
 from marketlake.streaming.messages import decode, is_real_id
 from marketlake.workspace import materialize
 
-COMPARED_WEEKS = 4
+COMPARED_DAYS_EACH_WAY = 4
 THIN_SHARE = 0.6
 THIN_DEVIATIONS = 3
 
@@ -90,18 +89,27 @@ def lateness(messages: DataFrame) -> DataFrame:
 def thin_days(items: DataFrame) -> DataFrame:
     """Days, empty ones too, with far fewer items than that weekday usually has nearby, as a partial load leaves them.
 
-    The usual count is the median of the weeks before and after. A shortfall must also be too large for chance.
+    The usual count is the median of the nearest such weekdays with items, before and after, however far they are.
+    A shortfall must also be too large for chance. Every day of trading is judged: from the first to the last that
+    has another day with items within a week, so that a stray date does not add years of empty days.
     """
-    daily = items.groupBy("order_date").count().dropna()
-    weeks, count, usual = F.col("weeks"), F.col("item_count"), F.col("usual_count")
+    day, count, usual = F.col("order_date"), F.col("item_count"), F.col("usual_count")
+    daily = materialize(items.groupBy(day).count().dropna(), "days")
+    nearby = daily.withColumn("apart", F.explode(F.sequence(F.lit(1), F.lit(7))))
+    pairs = nearby.select(day.alias("earlier"), F.date_add(day, "apart").alias("order_date")).join(daily, "order_date")
+    calendar = pairs.agg(F.sequence(F.min("earlier"), F.max(day)).alias("days")).select(F.explode("days"), F.lit(True))
+
+    def nearest(order: Column) -> Column:
+        passed = Window.partitionBy(F.dayofweek(day)).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.slice(F.reverse(F.collect_list("count").over(passed)), 1, COMPARED_DAYS_EACH_WAY)
+
     compared = (
-        daily.withColumn("weeks", F.explode(F.sequence(F.lit(-COMPARED_WEEKS), F.lit(COMPARED_WEEKS))))
-        .groupBy(F.date_add("order_date", weeks * 7).alias("order_date"))
-        .agg(
-            total(F.when(weeks == 0, F.col("count"))).alias("item_count"),
-            F.median(F.when(weeks != 0, F.col("count"))).alias("usual_count"),
-        )
+        calendar.toDF("order_date", "judged")
+        .join(daily, "order_date", "full")
+        .withColumn("others", F.concat(nearest(day.asc()), nearest(day.desc())))
+        .where("judged")
+        .select(day, F.coalesce("count", F.lit(0)).alias("item_count"), F.explode("others").alias("other"))
+        .groupBy(day, count)
+        .agg(F.median("other").alias("usual_count"))
     )
-    first, last = (daily.agg(end("order_date")).scalar() for end in (F.min, F.max))
-    is_thin = (count < usual * THIN_SHARE) & (count < usual - THIN_DEVIATIONS * F.sqrt(usual))
-    return compared.where(is_thin & F.col("order_date").between(first, last))
+    return compared.where((count < usual * THIN_SHARE) & (count < usual - THIN_DEVIATIONS * F.sqrt(usual)))

@@ -35,6 +35,13 @@ def test_an_empty_and_a_half_loaded_day_are_thin_but_quiet_weekdays_are_not(run)
     assert run(quality.thin_order_days, order_items=items) == [(day(days_on(10)), 0, 40), (day(days_on(34)), 15, 40)]
 
 
+def test_every_day_of_a_long_outage_is_thin_and_a_stray_date_adds_none(run):
+    loaded = [*range(14), *range(94, 108)]
+    items = [item(100 * days + n, order_date=days_on(days)) for days in loaded for n in range(20)]
+    found = run(quality.thin_order_days, order_items=[*items, item(-1, order_date="2099-01-01")])
+    assert found == [(day(days_on(days)), 0, 20) for days in range(14, 94)]
+
+
 def test_lateness_goes_by_each_items_first_message(run):
     sent = [(item(1), 0), (item(1), 9), (item(2), 2), (item(3, order_date=days_on(1)), 0), (item(4), 0), (item(0), 5)]
     messages = [message(offset, payload, days * 24 * 60) for offset, (payload, days) in enumerate(sent)]
@@ -82,3 +89,116 @@ def test_the_middle_of_three_linked_products_ranks_highest(run):
     items = [item(number, order_id=order, product_id=product) for number, (order, product) in enumerate(lines)]
     end, middle = pytest.approx(19 / 74, rel=0.01), pytest.approx(36 / 74, rel=0.01)
     assert run(analytics.product_copurchase_rank, order_items=items) == [("A", 1, end), ("B", 2, middle), ("C", 1, end)]
+
+
+def test_a_campaign_counts_the_items_of_its_enrolments_and_is_listed_without_any(run):
+    discounted = {"product_campaign_id": 7, "quantity": 3, "unit_price_after_discount": 8.0, "line_total": 24.0}
+    items = [item(1, **discounted), item(1, product_campaign_id=6), item(2, item_status="Refunded", **discounted)]
+    found = run(
+        analytics.campaign_performance,
+        order_items=[*items, item(3)],
+        product_campaigns=[(7, "P1", 1), (7, "P1", 2), (6, "P1", 1)],
+        campaigns=[(1, "Spring"), (2, "Autumn"), (2, "Fall")],
+    )
+    assert found == [(1, "Spring", 0, 0, 0, 0), (2, "Fall", 2, 1, 24, 6)]
+
+
+def test_the_best_running_offer_is_the_greatest_and_then_the_lowest_campaign(run):
+    spans = {1: (0, 9), 2: (5, 9), 3: (5, 20), 4: (0, 20)}
+    found = run(
+        analytics.campaign_eligibility,
+        order_items=[item(days, order_date=days_on(days), discount_percent=10.0) for days in (-1, 0, 9, 10, 21)],
+        product_campaigns=[(1, "P1", 1, 10.0), (2, "P1", 2, 30.0), (3, "P1", 3, 30.0), (4, "P1", 4, 101.0)],
+        campaigns=[(number, "", "", days_on(start), days_on(end)) for number, (start, end) in spans.items()],
+    )
+    assert found == [(0, 1, 10, 10, False), (9, 2, 30, 10, True), (10, 3, 30, 10, True)]
+
+
+def test_a_cohort_counts_all_its_customers_and_each_buyer_once_a_month(run):
+    customers = [{"customer_id": f"C{number}", "registration_date": "2025-01-31"} for number in range(4)]
+    items = [item(1), item(2), item(3, order_date="2025-02-01", customer_id="C2"), item(4, customer_id="C2")]
+    items += [item(5, order_date="2024-12-31"), item(6, customer_id="C3", item_status="Cancelled")]
+    found = run(analytics.cohort_retention, order_items=items, customers=customers)
+    assert found == [(day("2025-01-01"), 1, 1, 4, 0.25), (day("2025-01-01"), 2, 2, 4, 0.5)]
+
+
+def test_a_rollup_keeps_unknown_products_and_counts_an_order_once_at_each_depth(run):
+    items = [item(1), item(2, product_id="gone", line_total=None), item(3, item_status="Refunded")]
+    march = day("2025-03-01")
+    assert run(analytics.sales_rollup, order_items=items) == [
+        (0, None, None, None, 2, 1, 10),
+        (1, march, None, None, 2, 1, 10),
+        (2, march, None, None, 1, 1, 0),
+        (2, march, "Home", None, 1, 1, 10),
+        (3, march, None, "Alba", 1, 1, 0),
+        (3, march, "Home", "Alba", 1, 1, 10),
+    ]
+
+
+def test_a_trailing_week_is_seven_calendar_days(run):
+    items = [item(days, order_date=days_on(days), line_total=total) for days, total in ((0, 1.0), (6, 2.0), (7, 4.0))]
+    found = run(analytics.seller_sales_trend, order_items=[*items, item(9, order_date=None)])
+    assert [row[2:] for row in found] == [(1, 1, 1), (2, 3, 3), (4, 6, 7)]
+
+
+def test_a_statement_charges_fees_only_on_completed_items(run):
+    items = [item(1), item(2, item_status="Refunded"), item(3, item_status="Cancelled"), item(4, order_date="")]
+    assert run(analytics.seller_monthly_statement, order_items=items) == [
+        ("S1", None, 10, 0, 1, 0.5, 8.5),
+        ("S1", day("2025-03-01"), 10, 10, 1, 0.5, 8.5),
+    ]
+
+
+def test_a_routes_quantiles_are_promises_that_were_made(run):
+    items = [item(number, estimated_delivery_end=days_on(days)) for number, days in enumerate([-1, 0, 2, 4, 30])]
+    assert run(analytics.delivery_promise_by_route, order_items=items) == [("Brix", "Alba", 4, 9, 2, 30)]
+
+
+def test_orphans_are_listed_per_link_with_the_sales_that_they_affect(run):
+    items = [item(1, product_id="p1"), item(2, product_id="P2", customer_id=None), item(3, product_id="P2")]
+    assert run(quality.orphan_references, order_items=items, products=[("P2", "", "", "S9"), ("P3", "", "", "S9")]) == [
+        ("item_customer", None, 1, 10),
+        ("item_product", "p1", 1, 10),
+        ("product_seller", "S9", 2, 20),
+    ]
+
+
+def test_only_repeats_that_disagree_are_conflicts(run):
+    customers = [("C1", "Ana", None), ("C1", "Ana", None), ("C1", "ana", ""), (None, "Bo"), (None, "Cy")]
+    found = run(quality.conflicting_duplicates, order_items=[item(1), item(1)], customers=customers)
+    assert found == [("customers", "C1", 3, 2, "full_name,city")]
+
+
+def test_headers_fill_only_what_an_item_lacks(run):
+    items = [item(1), item(2, customer_id="", order_date="unknown"), item(3, order_id=2, customer_id=None)]
+    headers = [(1, "C7", "2025-03-09"), (1, "C8", "2025-3-2")]
+    assert run(quality.backfill_items_from_headers, order_items=items, order_headers=headers) == [
+        (1, 1, "C1", day("2025-03-01"), False),
+        (2, 1, "C8", day("2025-03-09"), True),
+        (3, 2, None, day("2025-03-01"), False),
+    ]
+
+
+def test_payments_are_compared_to_the_cent(run):
+    items = [item(number, order_id=number) for number in (1, 2, 3)]
+    headers = [{"order_id": order, "amount_paid": paid} for order, paid in ((1, 12.004), (2, 12.005), (4, 5.0))]
+    assert run(quality.reconcile_order_payments, order_items=items, order_headers=headers) == [
+        (2, "amount_differs", 12, 12.01),
+        (3, "no_header", 12, None),
+        (4, "no_items", None, 5),
+    ]
+
+
+def test_the_stream_is_compared_with_the_database_only_for_the_days_that_it_covers(run):
+    sent = [item(1, item_status="Refunded"), item(1), item(2), item(5)]
+    found = run(
+        quality.reconcile_stream_with_database,
+        order_items=[item(1), item(2), item(3), item(4, order_date=days_on(-1))],
+        order_items_later=[item(2, line_total=11.0)],
+        item_messages=[message(offset, payload) for offset, payload in enumerate(sent)],
+    )
+    assert found == [
+        (2, "differs", "Completed", "Completed", 11, 10),
+        (3, "missing_in_stream", "Completed", None, 10, None),
+        (5, "missing_in_database", None, "Completed", None, 10),
+    ]
