@@ -10,6 +10,7 @@ from marketlake.schemas import ddl
 
 # The exports follow RFC 4180: quotes are doubled, and backslashes and outer spaces are plain text.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 INTEGER = r"^[+-]?[0-9]+\z"
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -24,6 +25,10 @@ def split_record(record: Column, names: Iterable[str]) -> Column:
     return F.from_csv(record, ddl(dict.fromkeys(names, "string")), DIALECT)
 
 
+def field_count(record: Column) -> Column:
+    return F.regexp_count(F.regexp_replace(record, QUOTED_FIELD, ""), F.lit(",")) + 1
+
+
 def typed_field(text: Column, kind: str) -> Column:
     """A field as the given Spark type; null when it is empty or malformed. A flag is a word, or true unless 0."""
     if kind in ("int", "bigint"):

@@ -13,6 +13,7 @@ from marketlake.schemas import Columns, ddl
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 STRING_MARK = "s"
+NEXT_NUMBER = rf'\G((?:{STRING_TOKEN}|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 _UNPARSED = "_unparsed"
 
 
@@ -46,7 +47,15 @@ def parse_objects(rows: DataFrame, payload: str, fields: Columns, into: str) ->
     sound = typed[_UNPARSED].isNull()
     well_formed = typed.isNotNull() & marked[_UNPARSED].isNull()
 
+    # The parser respells a number that it reads as text, always with a point. Such a payload is read once more.
+    texts = {name: kind for name, kind in fields.items() if kind == "string"}
+    may_be_respelt = F.concat_ws("", *(typed[name] for name in texts)).contains(".")
+    as_sent = F.when(may_be_respelt, _parse(F.regexp_replace(text, NEXT_NUMBER, '$1"$3"'), texts))
+
     values = {name: typed[name] for name in fields}
+    for name in texts:
+        token = F.col("_as_sent")[name]
+        values[name] = F.when(token.rlike("^[0-9-]"), token).otherwise(typed[name])
     mistyped = F.lit(False)
     for name, kind in strict.items():
         token = marked[STRING_MARK + name]
@@ -64,8 +73,9 @@ def parse_objects(rows: DataFrame, payload: str, fields: Columns, into: str) ->
         rows.withColumn("_text", once(sole_value(F.col(payload))))
         .withColumn("_typed", once(_parse(text, fields)))
         .withColumn("_marked", once(F.when(~sound, _parse(mark_strings(text), tokens))))
+        .withColumn("_as_sent", once(as_sent))
         .withColumn(into, parsed)
-        .drop("_text", "_typed", "_marked")
+        .drop("_text", "_typed", "_marked", "_as_sent")
     )
 
 

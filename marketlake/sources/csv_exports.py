@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.csv_records import DIALECT, split_record, type_tests, typed_field
+from marketlake.functions.csv_records import DIALECT, field_count, split_record, type_tests, typed_field
 from marketlake.functions.text import empty_as_null
 from marketlake.schemas import Columns, ddl, quoted
 
@@ -73,11 +73,14 @@ def infer_columns(fields: DataFrame) -> dict[str, str]:
 
 
 def infer_export_types(csv_lines: DataFrame) -> DataFrame:
-    """The columns of every exported entity, named by the header of its first file and typed by all its values."""
+    """The columns of every exported entity, named by the header of its first file and typed by all its values.
+
+    A column that the header leaves unnamed is listed with a null name.
+    """
     records = with_record(csv_lines)
     first_lines = records.where(F.col("line_no") == 1)
     headers = first_lines.groupBy("entity").agg(F.min_by("record", "file_name").alias("record"))
-    width = headers.agg(F.max(F.size(F.split("record", ",")))).first()[0] or 1
+    width = headers.agg(F.max(field_count(F.col("record")))).first()[0] or 1
     slots = [f"field_{position}" for position in range(width)]
 
     def by_position(rows: DataFrame, name: str) -> DataFrame:
@@ -87,7 +90,8 @@ def infer_export_types(csv_lines: DataFrame) -> DataFrame:
     types = _infer_types(by_position(records.where(F.col("line_no") != 1), "value"), ["entity", "position"])
     return (
         by_position(headers, "column_name")
-        .dropna(subset=["column_name"])
+        .join(headers, "entity")
+        .where(F.col("position") < field_count(F.col("record")))
         .join(types, ["entity", "position"], "left")
         .select(
             "entity",

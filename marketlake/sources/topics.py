@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from marketlake.schemas import ENVELOPE, ddl
 from marketlake.sources import filesystem
@@ -12,11 +13,17 @@ from marketlake.sources.parquet import ParquetTable, no_rows
 
 MAX_KAFKA_PARTITIONS = 1 << 16
 
+# An offset that goes by time holds 40 bits of milliseconds since 2020, then the record's turn and its partition.
+FIRST_MILLISECOND = 1_577_836_800_000
+MILLISECONDS, TURNS, TIMED_PARTITIONS = 1 << 40, 1 << 14, 1 << 9
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, with further options of Spark's Kafka connector, which has to be on the class path.
 
+    Messages are keyless, so those of one item lie in any partition and are put in order by their time. With a
+    ``key_field`` of the payload, such as the item's id, they share a partition, whose order is exact.
     ``format`` can name another compatible connector.
     """
 
@@ -24,6 +31,7 @@ class KafkaTopic:
     topic: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     format: str = "kafka"
+    key_field: str | None = None
 
     def source_options(self, start: str) -> dict[str, str]:
         subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": start}
@@ -34,25 +42,39 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("payload").alias("value"))
+        if self.key_field:
+            records = records.withColumn("key", F.get_json_object(F.col("value").cast("string"), f"$.{self.key_field}"))
         records.write.format(self.format).options(**self.sink_options()).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return kafka_envelopes(spark.read.format(self.format).options(**self.source_options("earliest")).load())
+        return self._envelopes(spark.read, "earliest")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return kafka_envelopes(spark.readStream.format(self.format).options(**self.source_options("earliest")).load())
+        return self._envelopes(spark.readStream, "earliest")
 
     def follow(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        return kafka_envelopes(spark.readStream.format(self.format).options(**self.source_options("latest")).load())
+        return self._envelopes(spark.readStream, "latest")
+
+    def _envelopes(self, reader: DataFrameReader | DataStreamReader, start: str) -> DataFrame:
+        records = reader.format(self.format).options(**self.source_options(start)).load()
+        return kafka_envelopes(records, keyed=bool(self.key_field))
 
 
-def kafka_envelopes(records: DataFrame) -> DataFrame:
-    """Give Kafka's records an offset that is unique in the whole topic and keeps each partition's order."""
-    return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_offset"),
-        F.col("timestamp").alias("msg_time"),
-        F.col("value").alias("payload"),
-    )
+def kafka_envelopes(records: DataFrame, keyed: bool = False) -> DataFrame:
+    """Give Kafka's records one offset across all partitions, of which the greater is the later.
+
+    For keyless records it follows their time, and within a millisecond their offset modulo ``TURNS``. It is unique
+    as long as no partition has more records than that with one and the same time.
+    """
+    offset, partition = F.col("offset"), F.col("partition")
+    if keyed:
+        position = offset * MAX_KAFKA_PARTITIONS + partition
+    else:
+        moment = F.least(F.greatest(F.unix_millis("timestamp") - FIRST_MILLISECOND, F.lit(0)), F.lit(MILLISECONDS - 1))
+        too_wide = F.raise_error(F.lit(f"A topic of more than {TIMED_PARTITIONS} partitions needs a key."))
+        lane = F.when(partition < TIMED_PARTITIONS, partition).otherwise(too_wide)
+        position = (moment * TURNS + offset % TURNS) * TIMED_PARTITIONS + lane
+    return records.select(position, "timestamp", "value").toDF(*ENVELOPE)
 
 
 @dataclass(frozen=True)

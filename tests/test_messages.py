@@ -26,6 +26,12 @@ def decoded(spark, payloads, fields=FIELDS) -> dict:
     return dict(zip(payloads, (row[1:] for row in rows_of(decode(topic_of(spark, payloads), fields))), strict=True))
 
 
+def test_a_number_in_a_text_field_is_kept_as_it_was_sent(spark):
+    tokens = ["1e2", "12345678901234567890.123", "-1.50", "7"]
+    payloads = [f'{{"x": "a\\"1", "line_total": 1e1, "product_id": {token}}}'.encode() for token in tokens]
+    assert list(decoded(spark, payloads, ("line_total", "product_id")).values()) == [(10.0, token) for token in tokens]
+
+
 def test_anything_but_one_json_object_gives_nulls(spark):
     payloads = [
         None,

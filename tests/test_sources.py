@@ -14,7 +14,7 @@ from marketlake.sources.csv_exports import CsvFiles, infer_export_types
 from marketlake.sources.database import Database, DatabaseTable
 from marketlake.sources.parquet import ParquetTable
 from marketlake.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes
-from tests.support import EXTRACT_COLUMNS, day, frame, item, rows_of
+from tests.support import EXTRACT_COLUMNS, day, frame, item, rows_of, sent, write_extracts
 
 
 def test_csv_files_with_declared_columns_keep_text_as_it_is(spark, tmp_path):
@@ -122,6 +122,29 @@ def test_kafka_options_and_offsets(spark):
     assert [payload for _, _, payload in rows_of(envelopes)] == [b"a", b"b", b"c"]
 
 
+def test_a_later_refund_in_a_quieter_partition_has_the_greater_offset(spark):
+    columns = {"partition": "int", "offset": "bigint", "value": "binary", "timestamp": "timestamp"}
+    records = frame(spark, columns, [(0, 90_000, b"sale", sent(0)), (1, 3, b"refund", sent(1))])
+    assert [payload for _, _, payload in rows_of(kafka_envelopes(records))] == [b"sale", b"refund"]
+
+
+def test_a_keyed_topic_keeps_the_order_of_its_partition_whatever_the_clock_says(spark):
+    columns = {"partition": "int", "offset": "bigint", "value": "binary", "timestamp": "timestamp"}
+    records = frame(spark, columns, [(0, 3, b"sale", sent(1)), (0, 4, b"refund", sent(0))])
+    assert [payload for _, _, payload in rows_of(kafka_envelopes(records, keyed=True))] == [b"sale", b"refund"]
+
+
+def test_columns_without_a_name_are_inferred_too(spark, tmp_path):
+    lines = [("a.csv", 1, "things", ',"b,x",,d,'), ("a.csv", 2, "things", "1,x,2.5,2025-03-01,,extra")]
+    assert rows_of(jobs.infer_csv_schema(spark, write_extracts(tmp_path, csv_lines=lines)).drop("entity")) == [
+        (1, None, 1, "integer"),
+        (2, "b,x", 1, "string"),
+        (3, None, 1, "double"),
+        (4, "d", 1, "date"),
+        (5, None, 0, "string"),
+    ]
+
+
 def test_a_cassandra_write_carries_the_sequence_as_its_write_time(spark, tmp_path):
     store = CassandraTable("shop", "items", {"path": str(tmp_path)}, sequence_by="id", format="parquet")
     assert store.connector_options().items() >= {"keyspace": "shop", "table": "items"}.items()
