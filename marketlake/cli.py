@@ -1,6 +1,7 @@
 """Load, clean and report on marketplace data with Spark."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.analytics import jobs as analytics_jobs
 from marketlake.config import Config, ConfigError, choose
 from marketlake.models import jobs as model_jobs
-from marketlake.plans import bronze, pipeline, silver, upkeep
+from marketlake.plans import bronze, erasure, pipeline, silver, upkeep
 from marketlake.plans import jobs as plan_jobs
 from marketlake.quality import jobs as quality_jobs
 from marketlake.session import build_session
@@ -53,6 +54,20 @@ def run(args: argparse.Namespace) -> None:
     pipeline.run(_session(config), config.sources, config.lake, args.stages, args.incremental, config.destinations)
 
 
+def correct(args: argparse.Namespace) -> None:
+    """Upsert the rows of some configured sources into silver, and publish the reports again."""
+    config = Config.load(args.config)
+    spark, sources = _session(config), {name: choose(config.sources, name, "source") for name in args.entities}
+    increment = {name: silver.RULES[name].clean(source.read(spark)) for name, source in sources.items()}
+    pipeline.apply_corrections(spark, increment, config.lake, config.destinations)
+
+
+def erase(args: argparse.Namespace) -> None:
+    """Erase the customers that the configured source no longer has from bronze, silver and gold."""
+    config = Config.load(args.config)
+    erasure.erase_closed_customers(config.lake, choose(config.sources, "customers", "source").read(_session(config)))
+
+
 def send(args: argparse.Namespace) -> None:
     """Publish order-item CSV files to the topic, and store the lines that are rejected."""
     config = Config.load(args.config)
@@ -94,7 +109,7 @@ def job(args: argparse.Namespace) -> None:
     chosen = choose(available_jobs(), args.name, "job")
     if args.lake and "lake_dir" not in inspect.signature(chosen).parameters:
         raise ConfigError(f"The job {args.name} stores nothing in a lake; use --output to keep its result.")
-    options = {"lake_dir": args.lake} if args.lake else {}
+    options = dict(_option(chosen, text) for text in args.set) | ({"lake_dir": args.lake} if args.lake else {})
     _deliver(chosen(build_session(), args.data_dir, **options), args.output)
 
 
@@ -122,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--stages", nargs="+", choices=pipeline.STAGES, default=pipeline.STAGES)
     options.add_argument("--incremental", choices=bronze.ITEM_RULES, help="append to bronze, with this rule for items")
 
+    command(correct, config=config).add_argument("entities", nargs="+", choices=silver.RULES)
+    command(erase, config=config)
+
     options = command(send, config=config, csv="a CSV file, folder or pattern")
     options.add_argument("--rejects", help="the Parquet folder to replace with rejected lines, instead of the lake's")
     options.add_argument("--null-ids", action="store_true", help="send missing ids as null instead of 0")
@@ -140,12 +158,25 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(job, name="the job's name", data_dir=data_dir)
     options.add_argument("--lake", help="the lake in which the job keeps its tables, instead of a temporary one")
+    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a further text or day")
     options.add_argument("--output", help=output)
 
     command(jobs)
     return parser
 
 
+def _option(function: Callable, assignment: str) -> tuple[str, object]:
+    readers = {str: str, str | None: str, datetime.date: datetime.date.fromisoformat}
+    parameters = inspect.signature(function).parameters.values()
+    settable = {
+        parameter.name: readers[parameter.annotation]
+        for parameter in parameters
+        if parameter.default is not parameter.empty and parameter.annotation in readers
+    }
+    name, _, text = assignment.partition("=")
+    return name, choose(settable, name, "option")(text)
+
+
 def _required_parameters(function: Callable) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -1,9 +1,9 @@
 """Putting tables together whose columns may differ in order and type."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import day_column
@@ -16,17 +16,36 @@ def align(rows: DataFrame, columns: Columns) -> DataFrame:
 
     Columns that the rows lack are null, as are values that the new type can't hold. Text becomes a date leniently.
     """
-    present = set(rows.columns)
-    aligned = []
-    for name, kind in columns.items():
-        if name not in present:
-            value = F.lit(None).cast(kind)
-        elif kind == "date":
-            value = day_column(rows, name)
-        else:
-            value = F.col(quoted(name)).try_cast(kind)
-        aligned.append(value.alias(name))
-    return rows.select(*aligned)
+    kinds = dict(rows.dtypes)
+    return rows.select(*(_converted(rows, name, kinds.get(name), kind).alias(name) for name, kind in columns.items()))
+
+
+def align_without_loss(rows: DataFrame, columns: Columns, lenient: Collection[str] = ()) -> DataFrame:
+    """Like ``align``, but a further column is an error, and so is a value that its new type can't hold.
+
+    The ``lenient`` columns are exempt, and so are dates: text that names no day is an undated row everywhere.
+    """
+    kinds = dict(rows.dtypes)
+    if further := [name for name in kinds if name not in columns]:
+        raise ValueError(f"The stored table has no column {', '.join(further)}. Load it in full to add columns.")
+
+    def checked(name: str, kind: str) -> Column:
+        given, value = F.col(quoted(name)), _converted(rows, name, kinds.get(name), kind)
+        if kinds.get(name, kind) == kind or kind in ("date", "string") or name in lenient:
+            return value
+        intact = value.isNotNull() if kinds[name] == "string" else value.try_cast(kinds[name]) == given
+        loss = F.raise_error(F.lit(f"A value of {name} does not fit the stored type {kind}."))
+        return F.when(given.isNull() | intact, value).otherwise(loss)
+
+    return rows.select(*(checked(name, kind).alias(name) for name, kind in columns.items()))
+
+
+def _converted(rows: DataFrame, name: str, given_kind: str | None, kind: str) -> Column:
+    if given_kind == kind:
+        return F.col(quoted(name))
+    if given_kind is None:
+        return F.lit(None).cast(kind)
+    return day_column(rows, name) if kind == "date" else F.col(quoted(name)).try_cast(kind)
 
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -4,12 +4,16 @@ Progress is derived from the stored table itself, so there is no separate state
 """
 
 import datetime
+import operator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import day_column
 from marketlake.operators.joins import fits_broadcast, join_on, lookup
+from marketlake.operators.pruning import may_be_dated_from, near_keys
+from marketlake.workspace import materialize
 
 
 def stored_keys(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -17,7 +21,8 @@ def stored_keys(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
     A small offer first filters a large table during its scan, so that the table's keys are not all shuffled.
     """
-    known, asked = stored.select(key), offered.select(key)
+    asked = offered.select(key)
+    known = near_keys(stored.select(key), asked, key)
     if not fits_broadcast(known) and fits_broadcast(asked):
         known = join_on(known, F.broadcast(asked.distinct()), [key], "left_semi", match_nulls=True)
     return known.distinct()
@@ -25,6 +30,9 @@ def stored_keys(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def with_new_key(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Rows whose key is not stored. Null equals null, or rows without a key would be new on every run."""
+    if not fits_broadcast(stored.select(key)):
+        # The offer is then looked at several times, but its source should be asked only once.
+        offered = materialize(offered, "offer")
     return lookup(offered, stored_keys(offered, stored, key), key, "left_anti", match_nulls=True)
 
 
@@ -36,12 +44,18 @@ def high_water_mark(stored: DataFrame, date_column: str) -> datetime.date | None
 
 def dated_after_mark(offered: DataFrame, stored: DataFrame, date_column: str) -> DataFrame:
     """Rows dated after the last stored day. This needs no join, but misses rows that come late for that day."""
-    mark, day = high_water_mark(stored, date_column), day_column(offered, date_column)
-    return offered.where(day > mark if mark else day.isNotNull())
+    return _dated(offered, date_column, operator.gt, high_water_mark(stored, date_column))
 
 
-def dated_from_mark(offered: DataFrame, stored: DataFrame, date_column: str, key: str | None = None) -> DataFrame:
-    """Rows dated on or after the last stored day. Without a key to check, that day's stored rows come again."""
-    mark, day = high_water_mark(stored, date_column), day_column(offered, date_column)
-    recent = offered.where(day >= mark if mark else day.isNotNull())
-    return with_new_key(recent, stored, key) if key else recent
+def dated_from_mark(offered: DataFrame, stored: DataFrame, date_column: str) -> DataFrame:
+    """Rows dated on or after the last stored day, among them those of that day that are stored already."""
+    return _dated(offered, date_column, operator.ge, high_water_mark(stored, date_column))
+
+
+def _dated(offered: DataFrame, date_column: str, compare: Callable, mark: datetime.date | None) -> DataFrame:
+    day = day_column(offered, date_column)
+    if mark is None:
+        return offered.where(day.isNotNull())
+    if dict(offered.dtypes)[date_column] == "string":
+        offered = offered.where(may_be_dated_from(date_column, mark))
+    return offered.where(compare(day, mark))

@@ -17,10 +17,15 @@ MAX_SLICES = 2_048
 MAX_HOT_KEYS = 4_096
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a size, which is huge where it has none."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold. An unknown size never is."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return threshold >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return threshold >= 0 and estimated_bytes(rows) <= threshold
 
 
 def lookup(

@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.changes import row_changes
 from marketlake.operators.combine import align, stack
+from marketlake.operators.dedup import greatest_per_key
 from marketlake.operators.joins import join_on
-from marketlake.plans import bronze, enrich, gold, pipeline, publish, silver, upkeep
+from marketlake.plans import bronze, enrich, erasure, gold, pipeline, publish, silver, upkeep
 from marketlake.plans.lake import Lake
 from marketlake.plans.silver import Tables
 from marketlake.sources.catalog import temporary_database
 from marketlake.sources.csv_exports import infer_export_types
+from marketlake.sources.current import CurrentTable
 from marketlake.sources.database import Database
 from marketlake.sources.extracts import Extracts
 from marketlake.sources.parquet import LandedItems
 from marketlake.sources.protocols import Rows, Source
-from marketlake.sources.versioned import KeyedTable
 from marketlake.streaming.jobs import catch_up
-from marketlake.streaming.messages import decode
+from marketlake.streaming.messages import decode, silver_items
+from marketlake.workspace import materialize
 
 PREVIEW_ROWS = 10
 
@@ -36,10 +38,15 @@ SALES_BY_SELLER_TYPE = """
 WITH listings AS (
     SELECT product_id, seller_type, category FROM silver_products JOIN silver_sellers USING (seller_id)
 ),
-purchases AS (
-    SELECT seller_type, category, customer_id, count(*) AS items, sum(line_total) AS sales
-    FROM silver_order_items JOIN listings USING (product_id)
+lines AS (
+    SELECT product_id, customer_id, count(*) AS items, sum(line_total) AS sales
+    FROM silver_order_items
     WHERE item_status = 'Completed'
+    GROUP BY product_id, customer_id
+),
+purchases AS (
+    SELECT seller_type, category, customer_id, sum(items) AS items, sum(sales) AS sales
+    FROM lines JOIN listings USING (product_id)
     GROUP BY seller_type, category, customer_id
 )
 SELECT seller_type, category, sum(items) AS item_count, count(*) AS buyers,
@@ -230,33 +237,70 @@ def run_increment_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | No
     return _gold_overview(spark, lake)
 
 
+def run_corrections_to_gold(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, catalog_database: str | None = None
+) -> DataFrame:
+    """Build a lake, correct it by the later extracts, the exports and the messages, and list gold after each run."""
+    lake, extracts, tables = Lake.at(spark, lake_dir), Extracts(spark, data_dir), Tables.open(spark, data_dir)
+    copies = [publish.to_catalog(catalog_database)] if catalog_database else []
+    sent = greatest_per_key(silver_items(extracts.item_topic().read(spark)), ["order_item_id"], ["msg_offset"])
+    increments = [
+        {entity: tables.later(entity) for entity in ("order_items", "customers")},
+        {entity: silver.RULES[entity].clean(extracts.csv_export(entity)) for entity in ("products", "sellers")},
+        {"order_items": sent},
+    ]
+
+    pipeline.run(spark, {entity: extracts.source(entity) for entity in silver.RULES}, lake, also_publish_to=copies)
+    after_run = {0: materialize(_gold_overview(spark, lake), "gold")}
+    for number, increment in enumerate(increments, 1):
+        pipeline.apply_corrections(spark, increment, lake, copies)
+        after_run[number] = materialize(_gold_overview(spark, lake), "gold")
+    return stack(after_run, "run_no")
+
+
+def erase_closed_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Erase the customers that the later extract lacks, keeping their sales, and count the rows left per customer."""
+    lake = _lake_with_first_extract(spark, data_dir, lake_dir, [*silver.RULES, "order_headers"])
+    if not lake.silver("customers").exists(spark):
+        pipeline.run(spark, {}, lake, ["silver", "gold"])
+    erasure.erase_closed_customers(lake, Extracts(spark, data_dir).table("customers_later"))
+    return erasure.rows_per_customer(spark, lake)
+
+
 def merge_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Upsert the later customer extract into the stored silver customers."""
-    merged = _merge_later_extract(spark, data_dir, lake_dir, "customers")
+    merged, increment = _merge_later_extract(spark, data_dir, Lake.at(spark, lake_dir), "customers")
     # This increment is a whole extract and outdates nearly all of the base, so the two are stored as one again.
     merged.compact(spark)
-    return merged.read(spark)
+    return _with_origin(merged, increment)
 
 
 def merge_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Upsert new, late and corrected order items into the stored silver items."""
-    return _merge_later_extract(spark, data_dir, lake_dir, "order_items").read(spark)
+    return _with_origin(*_merge_later_extract(spark, data_dir, Lake.at(spark, lake_dir), "order_items"))
 
 
 def refresh_silver_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean the first extract's items, append the later extract's recent ones to bronze, and clean only those."""
     lake = _lake_with_first_extract(spark, data_dir, lake_dir, ["order_items"])
-    place = lake.current("refreshed_items"), lake.checkpoint("refreshed_items")
-    upkeep.refresh_silver(spark, lake.bronze("order_items"), silver.ORDER_ITEMS, *place)
+    raw, cleaned = lake.bronze("order_items"), lake.silver("order_items")
+    upkeep.refresh_silver(spark, raw, silver.ORDER_ITEMS, cleaned)
     reload_last_day(spark, data_dir, lake.root)
-    return upkeep.refresh_silver(spark, lake.bronze("order_items"), silver.ORDER_ITEMS, *place).read(spark)
+    upkeep.refresh_silver(spark, raw, silver.ORDER_ITEMS, cleaned)
+    return cleaned.read(spark)
 
 
-def customer_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Keep every version of each customer, with its period of validity, across both extracts."""
-    tables, path = Tables.open(spark, data_dir), Lake.at(spark, lake_dir).current("customer_history")
-    upkeep.record_extract(path, tables.customers, "customer_id", FIRST_EXTRACT_DAY)
-    return upkeep.record_extract(path, tables.later("customers"), "customer_id", LATER_EXTRACT_DAY).read(spark)
+def customer_history(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    first_day: datetime.date = FIRST_EXTRACT_DAY,
+    later_day: datetime.date = LATER_EXTRACT_DAY,
+) -> DataFrame:
+    """Keep every version of each customer with its period of validity. A further extract needs its ``later_day``."""
+    tables, path = Tables.open(spark, data_dir), Lake.at(spark, lake_dir).history("customers")
+    upkeep.record_extract(path, tables.customers, "customer_id", first_day)
+    return upkeep.record_extract(path, tables.later("customers"), "customer_id", later_day).read(spark)
 
 
 def product_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,12 +311,11 @@ def product_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Update the stored daily sales for the days that the later extract touches, and show the previous totals."""
-    tables, lake = Tables.open(spark, data_dir), Lake.at(spark, lake_dir)
-    items = KeyedTable.starting_as(tables.items, lake.current("reported_items"), ["order_item_id"])
-    report = KeyedTable.starting_as(gold.daily_sales(items.read(spark)), lake.current("daily_sales"), ["order_date"])
-    upkeep.refresh_daily_sales(items, report, tables.later("order_items"), version=1)
-    previous = report.read(spark, before=1).withColumnRenamed("total_sales", "previous_sales")
-    return join_on(report.read(spark), previous, ["order_date"], "left", match_nulls=True)
+    lake = Lake.at(spark, lake_dir)
+    items, report = _stored_silver(spark, data_dir, lake, "order_items"), lake.gold("daily_sales")
+    upkeep.refresh_daily_sales(spark, items, report)
+    _merge_later_extract(spark, data_dir, lake, "order_items")
+    return upkeep.refresh_daily_sales(spark, items, report)
 
 
 def enrich_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -315,9 +358,24 @@ def _store_silver(spark: SparkSession, data_dir: str, lake_dir: str | None, enti
     return Lake.at(spark, lake_dir).silver(entity).store(cleaned)
 
 
-def _merge_later_extract(spark: SparkSession, data_dir: str, lake_dir: str | None, entity: str) -> KeyedTable:
-    tables, path = Tables.open(spark, data_dir), Lake.at(spark, lake_dir).current(entity)
-    return upkeep.merge_by_key(tables.cleaned(entity), tables.later(entity), silver.RULES[entity].key, path)
+def _stored_silver(spark: SparkSession, data_dir: str, lake: Lake, entity: str) -> CurrentTable:
+    """The lake's silver table, which starts as the cleaned first extract if it does not exist."""
+    table = lake.silver(entity)
+    if not table.exists(spark):
+        table.replace(Tables.open(spark, data_dir).cleaned(entity))
+    return table
+
+
+def _merge_later_extract(spark: SparkSession, data_dir: str, lake: Lake, entity: str) -> tuple[CurrentTable, DataFrame]:
+    table = _stored_silver(spark, data_dir, lake, entity)
+    increment = materialize(Tables.open(spark, data_dir).later(entity), "increment")
+    table.upsert(increment)
+    return table, increment
+
+
+def _with_origin(merged: CurrentTable, increment: DataFrame) -> DataFrame:
+    brought = increment.select(merged.key, F.lit("increment").alias("origin"))
+    return join_on(merged.read(increment.sparkSession), brought, [merged.key], "left").fillna({"origin": "base"})
 
 
 def _gold_overview(spark: SparkSession, lake: Lake) -> DataFrame:

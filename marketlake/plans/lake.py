@@ -4,10 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from marketlake.schemas import ID_COLUMNS
 from marketlake.sources import filesystem
+from marketlake.sources.current import CurrentTable
 from marketlake.sources.parquet import ParquetTable
 from marketlake.workspace import new_folder
 
+DATED_BY = {"order_items": "order_date"}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -25,11 +29,12 @@ class Lake:
 
     def bronze(self, entity: str) -> ParquetTable:
         """An entity's rows as its source gave them."""
-        return ParquetTable(f"{self.root}/bronze/{entity}")
+        return ParquetTable(f"{self.root}/bronze/{entity}", dated_by=DATED_BY.get(entity))
 
-    def silver(self, entity: str) -> ParquetTable:
-        """An entity's cleaned rows, one per id."""
-        return ParquetTable(f"{self.root}/silver/{entity}")
+    def silver(self, entity: str) -> CurrentTable:
+        """An entity's cleaned rows, one per id. All upserts go to this table, and all reports read it."""
+        base = ParquetTable(f"{self.root}/silver/{entity}", dated_by=DATED_BY.get(entity))
+        return CurrentTable(base, ID_COLUMNS[entity])
 
     def gold(self, report: str) -> ParquetTable:
         return ParquetTable(f"{self.root}/gold/{report}")
@@ -38,9 +43,9 @@ class Lake:
         """The folder for rows that are appended as they arrive."""
         return f"{self.root}/landing/{name}"
 
-    def current(self, name: str) -> str:
-        """The folder of a table that batch jobs keep current by upserts."""
-        return f"{self.root}/current/{name}"
+    def history(self, entity: str) -> str:
+        """The folder with every version of an entity's rows."""
+        return f"{self.root}/history/{entity}"
 
     def live(self, name: str) -> str:
         """The folder of a table that a stream keeps current."""

@@ -1,12 +1,13 @@
-"""The run from sources to published reports."""
+"""The runs from sources, and from corrections, to published reports."""
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import bronze, publish, silver
+from marketlake.plans import bronze, publish, silver, upkeep
 from marketlake.plans.lake import Lake
+from marketlake.session import run_together
 from marketlake.sources.protocols import Source
 
 STAGES = ("bronze", "silver", "gold")
@@ -47,3 +48,18 @@ def run(
     if "gold" in stages:
         log.info("Publishing the reports")
         publish.publish_reports(spark, stored, destinations)
+        upkeep.mark_as_current(spark, lake.gold("daily_sales"), lake.silver("order_items"))
+
+
+def apply_corrections(
+    spark: SparkSession,
+    increment: Mapping[str, DataFrame],
+    lake: Lake,
+    also_publish_to: Sequence[publish.Destination] = (),
+) -> None:
+    """Upsert cleaned rows, one per id, into the silver tables of their entities, and publish the reports again.
+
+    Every step can be repeated, so a run that stopped is completed by running it again.
+    """
+    run_together(spark, lambda entity: lake.silver(entity).upsert(increment[entity]), increment)
+    run(spark, {}, lake, ["gold"], also_publish_to=also_publish_to)

@@ -9,70 +9,87 @@ from pyspark.sql import functions as F
 from marketlake.functions.money import total
 from marketlake.operators.changes import history_changes
 from marketlake.operators.dedup import greatest_per_key
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import join_on
 from marketlake.plans import gold
 from marketlake.plans.silver import CleaningRule
+from marketlake.sources.current import CurrentTable
 from marketlake.sources.parquet import LandingTable, ParquetTable
 from marketlake.sources.versioned import KeyedTable
-from marketlake.streaming.consumer import Consumer
 from marketlake.workspace import materialize
 
 DEFAULT_FILE_BYTES = 256 << 20
 
 
-def merge_by_key(base: DataFrame, increment: DataFrame, key: str, path: str) -> KeyedTable:
-    """Store the base unless it is stored, and upsert the increment into it, with each row's side in ``origin``.
-
-    Both sides have one row per key. Only the increment is written for the merge, so the base is never at risk.
-    """
-    table = KeyedTable.starting_as(base.withColumn("origin", F.lit("base")), path, [key])
-    table.upsert(increment.withColumn("origin", F.lit("increment")))
-    return table
-
-
-def refresh_silver(
-    spark: SparkSession, bronze: ParquetTable, rule: CleaningRule, path: str, checkpoint: str
-) -> KeyedTable:
-    """Clean only the bronze files that are new since the last call. The table equals a rebuild from all of them.
+def refresh_silver(spark: SparkSession, bronze: ParquetTable, rule: CleaningRule, silver: CurrentTable) -> None:
+    """Make silver equal a rebuild from bronze, by cleaning only what was appended since the last call.
 
     An id's greatest row is the greatest of its stored survivor and its new rows, so other stored rows are neither
-    shuffled nor rewritten. Bronze may only grow; after a full load, start with a new ``path`` and ``checkpoint``.
+    shuffled nor rewritten. If bronze was replaced meanwhile, or something else has changed silver, it is rebuilt.
     """
-    raw = bronze.read(spark)
-    table = KeyedTable(path, dict(rule.typed(raw).dtypes), [rule.key])
+    bronze.recover(spark)
 
-    def clean_new_files(rows: DataFrame, batch_id: int) -> None:
-        rivals = table.read(rows.sparkSession, batch_id, matching=rows.select(rule.key).distinct())
-        table.upsert(greatest_per_key(rule.typed(rows).unionByName(rivals), [rule.key]), batch_id)
+    def subject() -> str:
+        return "-".join(map(str, ("cleaned", bronze.edition(spark), *silver.state(spark))))
 
-    new_files = spark.readStream.schema(raw.schema).parquet(bronze.path)
-    Consumer(checkpoint).each_batch(new_files, clean_new_files).awaitTermination()
-    return table
+    cleaned = silver.base.notes(spark, subject()) if silver.exists(spark) else []
+    if not cleaned:
+        silver.replace(rule.clean(bronze.read(spark)))
+    else:
+        new = materialize(rule.clean(bronze.appended_since(spark, max(map(int, cleaned)))), "new")
+        if not new.isEmpty():
+            silver.upsert(materialize(greatest_per_key(new.union(silver.matching(new)), [rule.key]), "survivors"))
+    silver.base.note(spark, subject(), str(bronze.append_count(spark)))
 
 
 def record_extract(path: str, extract: DataFrame, key: str, as_of: datetime.date) -> KeyedTable:
-    """Apply a full extract to the history at ``path``. One dated no later than the last applied is skipped."""
+    """Apply a full extract to the history at ``path``.
+
+    One that is older than the last applied is skipped. One of the same day must be that very extract again.
+    """
     spark = extract.sparkSession
     history = KeyedTable(path, dict(extract.dtypes) | {"valid_from": "date", "valid_to": "date"}, [key, "valid_from"])
-    if as_of.toordinal() > history.latest_version(spark):
-        history.upsert(history_changes(history.read(spark), extract, key, as_of), version=as_of.toordinal())
+    days_ahead = as_of.toordinal() - history.latest_version(spark)
+    changes = history_changes(history.read(spark), extract, key, as_of)
+    if days_ahead > 0:
+        history.upsert(changes, version=as_of.toordinal())
+    elif days_ahead == 0 and not changes.isEmpty():
+        raise ValueError(f"The history has another extract as of {as_of}. Give this one its own, later day.")
     return history
 
 
-def refresh_daily_sales(items: KeyedTable, report: KeyedTable, increment: DataFrame, version: int) -> None:
-    """Upsert increment number ``version`` into the items, and recompute only the days that it touches.
+def refresh_daily_sales(spark: SparkSession, items: CurrentTable, report: ParquetTable) -> DataFrame:
+    """Bring the stored daily sales up to date, and return them with the totals before their last change.
 
-    Those are the days of its items and the days that they had before. A day left without items is removed.
+    Only the days of the items upserted since are summed again, and the days that those items had before. A day left
+    without items is removed. After a rebuild of the items, so is the whole report.
     """
-    spark = increment.sparkSession
-    items.upsert(increment, version)
-    changed = items.changes(spark, version)
-    replaced = items.read(spark, before=version, matching=changed.select("order_item_id"))
-    days = materialize(changed.select("order_date").union(replaced.select("order_date")).distinct(), "days")
-
-    on_those_days = lookup(items.read(spark, before=version), days, "order_date", "left_semi", match_nulls=True)
-    unchanged = on_those_days.join(changed, "order_item_id", "left_anti")
-    report.upsert(gold.daily_sales(unchanged.unionByName(changed)), version, replacing=days)
+    report.recover(spark)
+    edition, upserts = items.state(spark)
+    reported = max(map(int, report.notes(spark, edition)), default=None)
+    earlier = ParquetTable(f"{report.path}/_earlier/totals")
+    if not report.exists(spark):
+        report.replace(gold.daily_sales(items.read(spark)))
+    elif reported != upserts:
+        before = materialize(report.read(spark), "report")
+        if reported is None:
+            report.replace(gold.daily_sales(items.read(spark)))
+        else:
+            ids = materialize(items.upserted_ids(spark, reported), "ids")
+            touched = items.matching(ids).union(items.matching(ids, before=reported))
+            days = materialize(touched.select("order_date").distinct(), "days")
+            other_days = join_on(before, days, ["order_date"], "left_anti", match_nulls=True)
+            report.replace(other_days.union(gold.daily_sales(items.on_days(days))))
+        earlier.replace(before)
+    mark_as_current(spark, report, items)
+
+    previous = (earlier if earlier.exists(spark) else report).read(spark).toDF("order_date", "previous_sales")
+    return join_on(report.read(spark), previous, ["order_date"], "left", match_nulls=True)
+
+
+def mark_as_current(spark: SparkSession, report: ParquetTable, items: CurrentTable) -> None:
+    """Record which state of the items a report shows, so that a later refresh can start from there."""
+    edition, upserts = items.state(spark)
+    report.note(spark, edition, str(upserts))
 
 
 def compact_landing(
@@ -80,11 +97,14 @@ def compact_landing(
 ) -> DataFrame:
     """Rewrite the committed rows of a landing table as files of about ``file_bytes``, and read them back.
 
-    The landing folder is only read, so its stream can go on. Small files are concatenated without a shuffle.
+    The landing folder is only read, so its stream can go on. Small files are concatenated without a shuffle,
+    and rows are dealt out anew only when more files are wanted than there are tasks to read them.
     """
     if target.targets() == {landing.path.rstrip("/")}:
         raise ValueError("A landing table can't be compacted into its own folder.")
     rows = landing.read(spark)
     files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
     stored_bytes = files.agg(total("file_size")).first()[0]
-    return target.store(rows.coalesce(max(1, ceil(stored_bytes / file_bytes))))
+    wanted = max(1, ceil(stored_bytes / file_bytes))
+    tasks = rows.select(F.spark_partition_id()).distinct().count() if wanted > 1 else 1
+    return target.store(rows.coalesce(wanted) if wanted <= tasks else rows.repartitionByRange(wanted, "msg_offset"))

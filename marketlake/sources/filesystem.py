@@ -1,6 +1,8 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,28 @@ def make_temporary(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, to)
+    system.mkdirs(system.makeQualified(target).getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {to}.")
+
+
+@contextmanager
+def staged(spark: SparkSession, folder: str, write: Callable[[str], None]) -> Iterator[None]:
+    """Have a folder written, and remove it once the block has used it. If the block fails, it stays for a rerun."""
+    write(folder)
+    yield
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def escape_glob(path: str) -> str:
     """Keep a path's special characters from being read as a pattern."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

@@ -1,15 +1,24 @@
 """Parquet folders: plain tables, and the landing tables that streams append to."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.dates import day_column
+from marketlake.operators.joins import estimated_bytes
 from marketlake.schemas import LANDED_ITEM, Columns, ddl
 from marketlake.sources import filesystem
 from marketlake.workspace import materialize
 
+MONTH = "_month"
+
+# A smaller table is read whole in less time than its many files would take to open.
+MONTHLY_FROM_BYTES = 256 << 20
+
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -18,52 +27,186 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A table in one Parquet folder. Declaring its columns saves reading them from a file's footer."""
+    """A table in one Parquet folder, with one writer at a time. A write that stops at any point loses no rows.
+
+    Declaring the columns saves reading them from a file's footer. A large table that is ``dated_by`` a column of
+    dates or date text gets a folder per month, which reading does not show.
+    """
 
     path: str
     columns: Columns | None = None
     partition_by: Sequence[str] = ()
+    dated_by: str | None = None
 
     def targets(self) -> set[str]:
         return {self.path.rstrip("/")}
 
     def exists(self, spark: SparkSession) -> bool:
-        """Whether the folder holds data files; a first write that failed leaves one that holds none."""
-        return bool(self._files(spark))
+        return bool(_entries(spark, self._intact_folder(spark)))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if self.columns is None:
-            return spark.read.parquet(self.path)
-        return spark.read.schema(ddl(self.columns)).parquet(self.path)
+        return self._with_months(spark).drop(MONTH)
+
+    def last_month(self, spark: SparkSession) -> DataFrame:
+        """Rows among which are the latest dated. The folders' names tell which they are."""
+        folder = self._intact_folder(spark)
+        months = _months(spark, folder)
+        if not months:
+            return self.read(spark)
+        return self._reader(spark).parquet(f"{folder}/{MONTH}={max(months)}")
+
+    def months_of(self, days: DataFrame) -> DataFrame:
+        """Rows among which are all that are dated on these days."""
+        rows = self._with_months(days.sparkSession)
+        if MONTH not in rows.columns:
+            return rows
+        months = [month for (month,) in days.select(_month(days, self.dated_by)).distinct().collect()]
+        return rows.where(F.col(MONTH).isin(months)).drop(MONTH)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", list(self.partition_by))
+        """Write the rows beside the table, and only then over it. They may be derived from the table itself.
+
+        Should the second step stop, the copy beside the table is read until the next writer has completed it.
+        """
+        spark = rows.sparkSession
+        if self._intact_folder(spark) != self.path:
+            rows = materialize(rows, "replacement")
+            self.recover(spark)
+        by_month = bool(self.dated_by) and estimated_bytes(rows) >= MONTHLY_FROM_BYTES
+        with filesystem.staged(spark, self._beside, partial(self._write, rows, by_month)):
+            if filesystem.exists(spark, self.path):
+                self._copy_in(spark)
+            else:
+                filesystem.move(spark, self._beside, self.path)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as read back."""
         self.replace(rows)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path).drop(MONTH)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Append rows and return them as read back from the table. Without rows, nothing is written.
+        """Append rows and return them as read back from the table. Without rows, the table stays as it is.
 
-        The rows are staged first: they are usually derived from this very table, and are then computed only once.
+        They are written once, to a hidden folder, and their files are then moved in.
         """
         spark = rows.sparkSession
-        staged = materialize(rows, "append")
-        if staged.isEmpty():
-            return staged
-        before = self._files(spark)
-        staged.write.parquet(self.path, "append", list(self.partition_by))
-        added = [filesystem.escape_glob(file) for file in sorted(self._files(spark) - before)]
-        return spark.read.schema(rows.schema).option("basePath", self.path).parquet(*added)
-
-    def _files(self, spark: SparkSession) -> set[str]:
-        paths = [self.path]
-        for _ in range(len(self.partition_by) + 1):
-            entries = [(folder, name) for folder in paths for name in filesystem.names_in(spark, folder)]
-            paths = [f"{folder}/{name}" for folder, name in entries if not name.startswith(("_", "."))]
-        return set(paths)
+        self.recover(spark)
+        reader = spark.read.schema(rows.schema)
+        by_month = bool(self.dated_by and _months(spark, self.path))
+        with filesystem.staged(spark, self._incoming, partial(self._write, rows, by_month)):
+            files = list(_data_files(spark, self._incoming))
+            if reader.parquet(*(filesystem.escape_glob(f"{self._incoming}/{file}") for file in files)).isEmpty():
+                return no_rows(spark, dict(rows.dtypes))
+            added = self._move_in(spark, files)
+        return reader.option("basePath", self.path).parquet(*map(filesystem.escape_glob, added)).drop(MONTH)
+
+    def recover(self, spark: SparkSession) -> None:
+        """Complete a replacement or an append that stopped after all its rows were written."""
+        if self._intact_folder(spark) != self.path:
+            self._copy_in(spark)
+        if is_finished(spark, self._incoming) and (files := list(_data_files(spark, self._incoming))):
+            self._move_in(spark, files)
+
+    def lay_out(self, spark: SparkSession) -> None:
+        """Give a dated table that has grown large by appends its folders per month."""
+        if self.dated_by and not _months(spark, self.path):
+            if filesystem.size_of(spark, self.path) >= 2 * MONTHLY_FROM_BYTES:
+                self.replace(self.read(spark))
+
+    def edition(self, spark: SparkSession) -> str:
+        """A name for the table's contents that lasts until they are replaced."""
+        if not self.notes(spark, "edition"):
+            self.note(spark, "edition", uuid.uuid4().hex)
+        return self.notes(spark, "edition")[0]
+
+    def append_count(self, spark: SparkSession) -> int:
+        return len(self.notes(spark, "appends"))
+
+    def appended_since(self, spark: SparkSession, count: int) -> DataFrame:
+        """The rows that this edition has gained since it had so many appends. Other files are not opened."""
+        is_new = F.col("_metadata.file_name").between(_append_prefix(count), "added-~")
+        return self._with_months(spark).where(is_new).drop(MONTH)
+
+    def note(self, spark: SparkSession, subject: str, text: str) -> None:
+        """Remember a short text until the table is replaced."""
+        filesystem.make_folder(spark, f"{self.path}/_notes/{subject}/{text}")
+
+    def notes(self, spark: SparkSession, subject: str) -> list[str]:
+        return sorted(filesystem.names_in(spark, f"{self.path}/_notes/{subject}"))
+
+    @property
+    def _beside(self) -> str:
+        return f"{self.path.rstrip('/')}.replacement"
+
+    @property
+    def _incoming(self) -> str:
+        return f"{self.path}/_incoming"
+
+    def _intact_folder(self, spark: SparkSession) -> str:
+        is_half_replaced = is_finished(spark, self._beside) and not is_finished(spark, self.path)
+        return self._beside if is_half_replaced else self.path
+
+    def _reader(self, spark: SparkSession):
+        return spark.read.schema(ddl(self.columns)) if self.columns else spark.read
+
+    def _with_months(self, spark: SparkSession) -> DataFrame:
+        return self._reader(spark).parquet(self._intact_folder(spark))
+
+    def _write(self, rows: DataFrame, by_month: bool, folder: str) -> None:
+        if by_month:
+            write_folder(rows.withColumn(MONTH, _month(rows, self.dated_by)), folder, [MONTH])
+        else:
+            write_folder(rows, folder, self.partition_by)
+        if (by_month or self.partition_by) and not _entries(rows.sparkSession, folder):
+            # Without rows there are no partitions, and so no file that would tell the columns.
+            write_folder(rows.limit(0), folder)
+
+    def _copy_in(self, spark: SparkSession) -> None:
+        rows = spark.read.parquet(self._beside)
+        is_partitioned = any("=" in name for name in _entries(spark, self._beside))
+        write_folder(rows, self.path, (self.partition_by or [MONTH]) if is_partitioned else ())
+
+    def _move_in(self, spark: SparkSession, files: list[str]) -> list[str]:
+        prefix, moved = _append_prefix(self.append_count(spark)), []
+        for file in files:
+            partition, slash, name = file.rpartition("/")
+            moved.append(f"{self.path}/{partition}{slash}{prefix}-{name}")
+            filesystem.move(spark, f"{self._incoming}/{file}", moved[-1])
+        self.note(spark, "appends", prefix)
+        return moved
+
+
+def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.options(**options).parquet(folder, "overwrite", list(partition_by))
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has marked the write of a folder as successful."""
+    return filesystem.exists(spark, f"{folder}/_SUCCESS")
+
+
+def _entries(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in filesystem.names_in(spark, folder) if "=" in name or not name.startswith(("_", "."))]
+
+
+def _data_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    for name in _entries(spark, folder):
+        yield from (f"{name}/{file}" for file in _data_files(spark, f"{folder}/{name}")) if "=" in name else [name]
+
+
+def _months(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name.removeprefix(f"{MONTH}=")) for name in _entries(spark, folder) if name.startswith(f"{MONTH}=")]
+
+
+def _month(rows: DataFrame, column: str) -> Column:
+    """The year and month as one number, or 0 for an undated row."""
+    day = day_column(rows, column)
+    return F.coalesce(100 * F.year(day) + F.month(day), F.lit(0))
+
+
+def _append_prefix(count: int) -> str:
+    return f"added-{count:08d}"
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ stopped midway is therefore invisible, and one that is replayed is skipped. A ta
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.dedup import greatest_per_key
 from marketlake.operators.joins import fits_broadcast, join_on, lookup
+from marketlake.operators.pruning import near_keys
 from marketlake.schemas import Columns, ddl, quoted
 from marketlake.sources import filesystem
-from marketlake.sources.parquet import no_rows
+from marketlake.sources.parquet import is_finished, no_rows, write_folder
 
 _BOOKKEEPING = {"_present": "boolean", "_version": "bigint"}
 
+# Steps are shelved by their number, so finding the live ones lists a few shelves and not all that were ever written.
+STEPS_PER_SHELF = 1_000
+
 
 class OutOfStepError(RuntimeError):
     """A writer is further behind its table than a replay explains, so skipping its step could lose rows."""
@@ -37,14 +41,14 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is a replay of the latest."""
-        if _is_finished(rows.sparkSession, self._folder(batch_id + 1)):
+        if is_finished(rows.sparkSession, self._folder(batch_id + 1)):
             raise OutOfStepError(self.path, batch_id)
         _write_once(rows.select(*self.columns), self._folder(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
         batch_ids = sorted(batch_id for (batch_id,) in _numbered_folders(spark, self.path, r"batch=(\d+)"))
         # Batches are written in order, so only the last can be unfinished.
-        if batch_ids and not _is_finished(spark, self._folder(batch_ids[-1])):
+        if batch_ids and not is_finished(spark, self._folder(batch_ids[-1])):
             batch_ids.pop()
         return _read_folders(spark, [self._folder(batch_id) for batch_id in batch_ids], self.columns)
 
@@ -80,16 +84,6 @@ class KeyedTable:
     sequence_by: str | None = None
     max_folders: int = 16
 
-    @classmethod
-    def starting_as(
-        cls, rows: DataFrame, path: str, keys: Sequence[str], sequence_by: str | None = None
-    ) -> "KeyedTable":
-        """The table at ``path``, with these rows as its version 0 unless it exists already."""
-        table = cls(path, dict(rows.dtypes), keys, sequence_by)
-        if table.latest_version(rows.sparkSession) < 0:
-            table.upsert(rows, version=0)
-        return table
-
     def latest_version(self, spark: SparkSession) -> int:
         """The number of the last finished step, or -1 if there is none."""
         return max((span.last for span in self._live(spark)), default=-1)
@@ -125,6 +119,11 @@ class KeyedTable:
         """The rows that the latest version was given."""
         return self._stored(spark, [Span(version, version)]).drop(*_BOOKKEEPING)
 
+    def written(self, spark: SparkSession, since: int = 0) -> DataFrame:
+        """The rows of a version and all later ones, unresolved: a key that several have may come more than once."""
+        rows = self._stored(spark, [span for span in self._live(spark) if span.last >= since])
+        return rows.where(F.col("_version") >= since).drop(*_BOOKKEEPING)
+
     def compact(self, spark: SparkSession) -> None:
         """Fold all changes into one folder, which is then read without a join."""
         self._fold(spark, self._live(spark))
@@ -156,7 +155,8 @@ class KeyedTable:
         rows = self._resolve(spark, spans)
         if not self._live(spark, before=spans[0].first):
             rows = rows.where("_present")
-        _write_once(rows, self._folder(Span(spans[0].first, spans[-1].last)))
+        # In the order of their keys, the rows that a small batch asks for are found without reading the others.
+        _write_once(rows.orderBy(*self.keys), self._folder(Span(spans[0].first, spans[-1].last)))
 
     def _worth_folding(self, spark: SparkSession, live: list[Span]) -> list[Span]:
         """The folders from the first that its successors outweigh, so that large ones are rewritten rarely."""
@@ -167,15 +167,22 @@ class KeyedTable:
     def _live(self, spark: SparkSession, before: int | None = None) -> list[Span]:
         """The widest finished folders that together cover every version, oldest first."""
         live = []
-        for span in self._spans(spark):
-            is_next = (before is None or span.last < before) and (not live or span.first > live[-1].last)
-            if is_next and _is_finished(spark, self._folder(span)):
-                live.append(span)
+        while not live or live[0].first > 0:
+            earlier = self._spans(spark, live[0].first if live else before)
+            span = next((span for span in earlier if is_finished(spark, self._folder(span))), None)
+            if span is None:
+                break
+            live.insert(0, span)
         return live
 
-    def _spans(self, spark: SparkSession) -> list[Span]:
-        spans = map(Span._make, _numbered_folders(spark, self.path, r"(\d+)-(\d+)"))
-        return sorted(spans, key=lambda span: (span.first, -span.last))
+    def _spans(self, spark: SparkSession, before: int | None = None) -> Iterator[Span]:
+        """The folders that end before a version: the latest first, and of those the widest."""
+        before = float("inf") if before is None else before
+        for (shelf,) in sorted(_numbered_folders(spark, self.path, r"steps-(\d+)"), reverse=True):
+            if shelf < before:
+                spans = map(Span._make, _numbered_folders(spark, f"{self.path}/steps-{shelf}", r"(\d+)-(\d+)"))
+                ended = [span for span in spans if span.last < before]
+                yield from sorted(ended, key=lambda span: (-span.last, span.first))
 
     def _stored(self, spark: SparkSession, spans: list[Span], matching: DataFrame | None = None) -> DataFrame:
         rows = _read_folders(spark, [self._folder(span) for span in spans], {**self.columns, **_BOOKKEEPING})
@@ -183,10 +190,11 @@ class KeyedTable:
             return rows
         # A whole key has one row per folder, but a part of the key can be hot.
         join = join_on if len(matching.columns) == len(self.keys) else lookup
+        rows = near_keys(rows, matching, matching.columns[0])
         return join(rows, matching, matching.columns, "left_semi", match_nulls=True)
 
     def _folder(self, span: Span) -> str:
-        return f"{self.path}/{span.first:010d}-{span.last:010d}"
+        return f"{self.path}/steps-{span.last - span.last % STEPS_PER_SHELF}/{span.first:010d}-{span.last:010d}"
 
 
 def _numbered_folders(spark: SparkSession, path: str, pattern: str) -> list[tuple[int, ...]]:
@@ -194,13 +202,9 @@ def _numbered_folders(spark: SparkSession, path: str, pattern: str) -> list[tupl
     return [tuple(map(int, match.groups())) for match in matches if match]
 
 
-def _is_finished(spark: SparkSession, folder: str) -> bool:
-    return filesystem.exists(spark, f"{folder}/_SUCCESS")
-
-
 def _write_once(rows: DataFrame, folder: str) -> None:
-    if not _is_finished(rows.sparkSession, folder):
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, "overwrite")
+    if not is_finished(rows.sparkSession, folder):
+        write_folder(rows, folder)
 
 
 def _read_folders(spark: SparkSession, folders: list[str], columns: Columns) -> DataFrame:

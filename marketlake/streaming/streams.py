@@ -28,13 +28,20 @@ def _item_store(site: Site) -> ItemStore:
     return ItemStore(site.store) if site.store else ItemStore.in_folder(site.lake.live("item_store"))
 
 
+def _silver_items(site: Site) -> LiveSilverItems:
+    items, first = site.lake.silver("order_items"), site.tables.items
+    if not items.exists(first.sparkSession):
+        items.replace(first)
+    return LiveSilverItems(items, site.lake.live("item_offsets"))
+
+
 STREAMS: dict[str, Callable[[Site], TableKeeper]] = {
     "landing": lambda site: Landing(site.lake.landing("order_items")),
     "landing_by_date": lambda site: Landing(site.lake.landing("order_items_by_date"), by_date=True),
     "quarantine": lambda site: Quarantine(site.lake.landing("usable_items"), site.lake.landing("quarantine")),
     "distinct_messages": lambda site: DistinctMessages(site.lake.landing("distinct_messages")),
     "item_store": _item_store,
-    "silver_items": lambda site: LiveSilverItems.starting_from(site.tables.items, site.lake.live("order_items")),
+    "silver_items": _silver_items,
     "daily_sales": lambda site: DailySales(site.lake.live("daily_sales")),
     "seller_sales": lambda site: SellerSales(site.lake.live("seller_sales"), site.tables),
     "high_return_products": lambda site: HighReturnProducts(site.lake.live("high_return_products"), site.tables),

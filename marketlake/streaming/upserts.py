@@ -1,23 +1,24 @@
 """Keeping keyed tables current from the item stream.
 
-The store decides by ``msg_offset`` which version of a row stays. A batch therefore needs no look at the stored
-rows, and replayed or reordered batches do no harm.
+``msg_offset`` decides which version of a row stays, so replayed or reordered batches do no harm.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators.combine import align
 from marketlake.operators.dedup import greatest_per_key
+from marketlake.operators.joins import join_on
 from marketlake.schemas import LANDED_ITEM
+from marketlake.sources.current import CurrentTable
 from marketlake.sources.protocols import KeyedStore
 from marketlake.sources.versioned import KeyedTable
 from marketlake.streaming.consumer import Consumer
 from marketlake.streaming.messages import decode, silver_items
+from marketlake.workspace import computed
 
 STORE_KEYS = ("order_id", "order_item_id")
 
@@ -33,24 +34,43 @@ class ItemStore:
         return cls(KeyedTable(path, LANDED_ITEM, STORE_KEYS, sequence_by="msg_offset"))
 
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
-        return _upsert_latest(decode(messages).dropna(subset=STORE_KEYS), STORE_KEYS, self.table, consumer)
+        return consumer.each_batch(decode(messages).dropna(subset=STORE_KEYS), self.apply)
+
+    def apply(self, items: DataFrame, _batch_id: int) -> None:
+        self.table.upsert(greatest_per_key(items, STORE_KEYS, ["msg_offset"]))
 
 
 @dataclass(frozen=True)
 class LiveSilverItems:
-    """Applies the messages, typed as in silver, to a table of silver items."""
+    """Applies the messages, typed as in silver, to the silver items that the reports read.
 
-    table: KeyedTable
+    The table in ``offsets_path`` remembers the latest message of each item, so that an older one changes nothing.
+    """
 
-    @classmethod
-    def starting_from(cls, items: DataFrame, path: str) -> "LiveSilverItems":
-        """Unless the table exists, it starts as these items. They have no offset, so any message replaces them."""
-        unsequenced = items.withColumn("msg_offset", F.lit(None).cast("bigint"))
-        return cls(KeyedTable.starting_as(unsequenced, path, ["order_item_id"], sequence_by="msg_offset"))
+    items: CurrentTable
+    offsets_path: str
 
-    def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
-        return _upsert_latest(align(silver_items(messages), self.table.columns), self.table.keys, self.table, consumer)
+    @property
+    def table(self) -> "LiveSilverItems":
+        return self
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The items, with the ``msg_offset`` of those that a message has set."""
+        return join_on(self.items.read(spark), self._offsets.read(spark), ["order_item_id"], "left")
 
-def _upsert_latest(items: DataFrame, keys: Sequence[str], store: KeyedStore, consumer: Consumer) -> StreamingQuery:
-    return consumer.each_batch(items, lambda batch, _: store.upsert(greatest_per_key(batch, keys, ["msg_offset"])))
+    def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
+        columns = dict(self.items.read(messages.sparkSession).dtypes) | self._offsets.columns
+        return consumer.each_batch(align(silver_items(messages), columns), self.apply)
+
+    def apply(self, items: DataFrame, _batch_id: int) -> None:
+        with computed(greatest_per_key(items, ["order_item_id"], ["msg_offset"])) as latest:
+            known = self._offsets.read(items.sparkSession, matching=latest.select("order_item_id"))
+            compared = latest.join(known.withColumnRenamed("msg_offset", "known_offset"), "order_item_id", "left")
+            newer = compared.where(F.col("known_offset").isNull() | (F.col("msg_offset") > F.col("known_offset")))
+            self.items.upsert(newer)
+            self._offsets.upsert(latest)
+
+    @property
+    def _offsets(self) -> KeyedTable:
+        columns = {"order_item_id": "bigint", "msg_offset": "bigint"}
+        return KeyedTable(self.offsets_path, columns, ["order_item_id"], sequence_by="msg_offset")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from marketlake.operators import joins
 from marketlake.session import build_session
+from marketlake.sources import parquet
 from marketlake.sources.database import Database
 from marketlake.workspace import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
@@ -51,7 +52,8 @@ def empty_data(tmp_path_factory) -> str:
 
 @pytest.fixture
 def at_scale(spark, monkeypatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, several partitions, and hot keys in slices."""
+    """Make small tables take the paths of large ones: no broadcasts, hot keys in slices, and folders per month."""
+    monkeypatch.setattr(parquet, "MONTHLY_FROM_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):

@@ -2,10 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.functions.csv_records import DIALECT
 from marketlake.operators.incremental import dated_after_mark
 from marketlake.plans import bronze, jobs, pipeline, silver
 from marketlake.plans.gold import REPORTS
 from marketlake.plans.lake import Lake
+from marketlake.sources import filesystem, parquet
+from marketlake.sources.csv_exports import CsvFiles
+from marketlake.sources.database import DatabaseTable
 from marketlake.sources.extracts import Extracts
 from marketlake.sources.parquet import ParquetTable
 from marketlake.sources.protocols import Rows
@@ -105,6 +109,92 @@ def test_the_cutoff_reaches_the_scan_of_a_source_with_real_dates(spark, tmp_path
     assert "GreaterThan(order_date,2025-03-05)" in plan_of(new)
 
 
+def test_the_cutoff_reaches_parquet_and_a_database_that_hold_date_text(spark, tmp_path, database):
+    texts = ["2025-3-6", " 2025-03-06", "2025-10-01T00:00", "2030-01-01", "2025-03-05", "2025-2-28", "2024-12-31", "x"]
+    for source in (ParquetTable(str(tmp_path)), DatabaseTable(database, "items")):
+        source.replace(frame(spark, schemas.ORDER_ITEMS, [item(n, order_date=text) for n, text in enumerate(texts)]))
+        new = dated_after_mark(source.read(spark), frame(spark, schemas.ORDER_ITEMS, STORED), "order_date")
+        assert "StringStartsWith(order_date,2025-03-)" in plan_of(new).partition("PushedFilters")[2]
+        assert rows_of(new.select("order_item_id")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_large_table_reads_back_unchanged_and_its_mark_comes_from_its_last_month(spark, tmp_path, at_scale):
+    stored = [*STORED, item(7, order_date="2024-12-31")]
+    table = bronze_items(spark, tmp_path, stored)
+    assert table.read(spark).dtypes == list(schemas.ORDER_ITEMS.items())
+    assert rows_of(table.read(spark)) == rows_of(frame(spark, schemas.ORDER_ITEMS, stored))
+    assert all("/_month=202503/" in file for file in table.last_month(spark).inputFiles())
+
+    reads = spark.sparkContext.accumulator(0)
+    source = offer(spark).mapInArrow(lambda rows: (reads.add(len(part)) or part for part in rows), offer(spark).schema)
+    assert labels(bronze.append_new(source, table, bronze.ITEM_RULES["from_last_day"])) == ["late", "newer"]
+    assert reads.value == len(OFFERED)
+
+
+def test_a_replacement_that_stops_at_either_step_leaves_a_whole_table(spark, tmp_path, monkeypatch):
+    table, write_folder = bronze_items(spark, tmp_path, STORED), parquet.write_folder
+
+    def failing(rows):
+        return rows.withColumn("product_id", F.raise_error(F.lit("the writer stops")).cast("string"))
+
+    with pytest.raises(Exception, match="the writer stops"):
+        table.replace(failing(offer(spark).repartition(2)))
+    assert table.read(spark).count() == len(STORED)
+
+    def stop_in_the_table(rows, folder, partition_by=()):
+        write_folder(failing(rows) if folder == table.path else rows, folder, partition_by)
+
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="the writer stops"):
+        broken.setattr(parquet, "write_folder", stop_in_the_table)
+        table.replace(offer(spark))
+    assert labels(table.read(spark)) == sorted(OFFERED)
+    table.replace(table.read(spark).where("product_id = 'late'"))
+    assert labels(spark.read.parquet(table.path)) == ["late"]
+    assert [folder.name for folder in (tmp_path / "bronze").iterdir()] == ["order_items"]
+
+
+def test_an_append_that_stopped_between_two_files_is_completed_by_the_rerun(spark, tmp_path, monkeypatch, at_scale):
+    table, move, moved = bronze_items(spark, tmp_path, STORED), filesystem.move, []
+    offered = frame(spark, schemas.ORDER_ITEMS, [item(10 + n, order_date=f"2025-0{4 + n}-01") for n in range(4)])
+
+    def move_two(*arguments):
+        if len(moved) == 2:
+            raise OSError("the job stops")
+        moved.append(move(*arguments))
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="the job stops"):
+        broken.setattr(filesystem, "move", move_two)
+        bronze.append_new(offered, table, bronze.ITEM_RULES["after_last_day"])
+    bronze.append_new(offered, table, bronze.ITEM_RULES["after_last_day"])
+    assert [row[0] for row in rows_of(table.read(spark))] == [None, 1, 2, 10, 11, 12, 13]
+
+
+def test_an_append_that_would_lose_a_value_or_a_column_is_refused(spark, tmp_path):
+    table, rule = ParquetTable(f"{tmp_path}/table"), bronze.AppendRule(key="id")
+    table.replace(frame(spark, {"id": "int"}, [(1,)]))
+    for kind, value in (("bigint", 1 << 40), ("double", 2.5), ("string", "two")):
+        with pytest.raises(Exception, match="id does not fit the stored type int"):
+            bronze.append_new(frame(spark, {"id": kind}, [(value,)]), table, rule)
+    with pytest.raises(ValueError, match="no column colour"):
+        bronze.append_new(frame(spark, {"id": "int", "colour": "string"}, [(2, "red")]), table, rule)
+    bronze.append_new(frame(spark, {"id": "string"}, [("01",), ("2",)]), table, rule)
+    assert rows_of(table.read(spark)) == [(1,), (2,)]
+
+
+def test_seven_sources_of_three_kinds_are_loaded_unchanged(spark, small_data, tmp_path, database):
+    extracts, lake = Extracts(spark, small_data), Lake(f"{tmp_path}/lake")
+    sources = {"order_items": extracts.source("order_items"), "customers": DatabaseTable(database, "customers")}
+    sources["customers"].replace(extracts.table("customers"))
+    for entity in schemas.BY_ENTITY.keys() - sources.keys():
+        extracts.table(entity).write.options(**DIALECT, header=True).csv(f"{tmp_path}/{entity}")
+        sources[entity] = CsvFiles(f"{tmp_path}/{entity}", schemas.BY_ENTITY[entity])
+    bronze.full_load(spark, sources, lake)
+    assert len(sources) == 7
+    for entity in sources:
+        stored, given = lake.bronze(entity).read(spark), extracts.table(entity)
+        assert rows_of(stored.replace("", None)) == rows_of(given.replace("", None))
+
+
 def test_a_failed_stage_stops_the_run_and_a_restart_gives_the_layers_of_a_clean_run(spark, small_data, tmp_path):
     sources = {entity: Extracts(spark, small_data).source(entity) for entity in silver.RULES}
     clean, restarted = Lake(f"{tmp_path}/clean"), Lake(f"{tmp_path}/restarted")

@@ -1,9 +1,14 @@
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
 from marketlake import schemas
-from marketlake.plans import jobs, silver, upkeep
+from marketlake.plans import gold, jobs, pipeline, silver, upkeep
+from marketlake.plans.lake import Lake
 from marketlake.sources.parquet import ParquetTable
-from tests.support import day, frame, item, rows_of, write_extracts
+from marketlake.streaming import jobs as streaming
+from tests.support import day, frame, item, message, plan_of, rows_of, write_extracts
 
 CITIES = {"customer_id": "string", "city": "string"}
 
@@ -42,25 +47,122 @@ def test_history_follows_moves_departures_and_returns(spark, tmp_path):
     ]
 
 
-def test_a_refresh_rewrites_only_the_days_that_an_increment_touches(spark, tmp_path):
+def test_a_third_extract_needs_its_own_day(spark, tmp_path):
+    lake, third_day = f"{tmp_path}/lake", day("2026-03-31")
+    second, third = (
+        write_extracts(tmp_path / city, customers=[("C1", "Ana", "Alba")], customers_later=[("C1", "Ana", city)])
+        for city in ("Brix", "Cova")
+    )
+    jobs.customer_history(spark, second, lake)
+    with pytest.raises(ValueError, match="later day"):
+        jobs.customer_history(spark, third, lake)
+    history = jobs.customer_history(spark, third, lake, later_day=third_day).select("city", "valid_to")
+    assert rows_of(history) == [("Alba", jobs.LATER_EXTRACT_DAY), ("Brix", third_day), ("Cova", None)]
+
+
+def test_a_refresh_sums_only_the_days_that_an_increment_touches(spark, tmp_path, at_scale, monkeypatch):
     data = write_extracts(
         tmp_path / "data",
-        order_items=[item(1, order_date="2025-03-01"), item(2, order_date="2025-03-02"), item(3, order_date=None)],
+        order_items=[item(1, order_date="2025-01-01"), item(2, order_date="2025-03-02"), item(3, order_date=None)],
         order_items_later=[item(2, order_date="2025-03-03"), item(4, order_date=None)],
     )
+    summed, daily_sales = [], gold.daily_sales
+
+    def watched(items):
+        summed.append((rows_of(items.select("order_item_id")), plan_of(items)))
+        return daily_sales(items)
+
+    monkeypatch.setattr(gold, "daily_sales", watched)
     assert rows_of(jobs.refresh_daily_sales(spark, data, f"{tmp_path}/lake")) == [
         (None, 24.0, 12.0),
-        (day("2025-03-01"), 12.0, 12.0),
+        (day("2025-01-01"), 12.0, 12.0),
         (day("2025-03-03"), 12.0, None),
     ]
-    written = spark.read.parquet(str(max((tmp_path / "lake/current/daily_sales").iterdir())))
-    assert rows_of(written.select("order_date")) == [(None,), (day("2025-03-02"),), (day("2025-03-03"),)]
+    items, plan = summed[-1]
+    assert items == [(2,), (3,), (4,)]
+    assert re.search(r"PartitionFilters: \[_month#\d+ IN \((0,202503|202503,0)\)", plan)
+
+
+def test_increments_messages_and_a_full_load_all_reach_one_silver_table_and_its_reports(spark, tmp_path):
+    lake, first = Lake(f"{tmp_path}/lake"), [item(1), item(2, order_date="2025-03-02")]
+
+    def extracts(name: str, **tables) -> str:
+        return write_extracts(tmp_path / name, order_items=first, **tables)
+
+    def reported() -> dict[int, float]:
+        stored = rows_of(lake.gold("daily_sales").read(spark))
+        assert stored == rows_of(jobs.daily_sales(spark, lake.root))
+        return {order_date.day: sales for order_date, sales in stored}
+
+    jobs.run_sources_to_gold(spark, extracts("none"), lake.root)
+    jobs.refresh_daily_sales(spark, extracts("a", order_items_later=[item(3, order_date="2025-03-03")]), lake.root)
+    assert reported() == {1: 12, 2: 12, 3: 12}
+    jobs.merge_order_items(spark, extracts("b", order_items_later=[item(3, order_date="2025-03-04")]), lake.root)
+    streaming.stream_upsert_silver(spark, extracts("c", item_messages=[message(0, item(2))]), lake.root)
+    jobs.refresh_daily_sales(spark, extracts("d", order_items_later=[item(1, line_total=98.0)]), lake.root)
+    assert reported() == {1: 112, 4: 12}
+
+    jobs.run_sources_to_gold(spark, extracts("none"), lake.root)
+    assert reported() == {1: 12, 2: 12}
+    jobs.refresh_daily_sales(spark, f"{tmp_path}/d", lake.root)
+    assert reported() == {1: 100, 2: 12}
 
 
-def test_a_silver_refresh_writes_only_the_ids_of_new_files_and_keeps_greater_survivors(spark, tmp_path):
-    bronze = ParquetTable(f"{tmp_path}/bronze")
-    for rows in ([item(1), item(2, quantity=5), item(3)], [item(2), item(3, quantity=9), item(4), item(None)]):
-        bronze.append(frame(spark, schemas.ORDER_ITEMS, rows))
-        table = upkeep.refresh_silver(spark, bronze, silver.ORDER_ITEMS, f"{tmp_path}/silver", f"{tmp_path}/progress")
-    assert rows_of(table.read(spark)) == rows_of(silver.ORDER_ITEMS.clean(bronze.read(spark)))
-    assert rows_of(table.changes(spark, 1).select("order_item_id", "quantity")) == [(2, 5), (3, 9), (4, 1)]
+def test_a_silver_refresh_writes_only_the_ids_of_new_files_and_notices_a_full_load(spark, tmp_path):
+    lake = Lake(str(tmp_path))
+    raw, cleaned = lake.bronze("order_items"), lake.silver("order_items")
+
+    def load(write, *rows) -> None:
+        write(frame(spark, schemas.ORDER_ITEMS, rows))
+        upkeep.refresh_silver(spark, raw, silver.ORDER_ITEMS, cleaned)
+        assert rows_of(cleaned.read(spark)) == rows_of(silver.ORDER_ITEMS.clean(raw.read(spark)))
+
+    load(raw.append, item(1), item(2, quantity=5), item(3))
+    load(raw.append, item(2), item(3, quantity=9), item(4), item(None))
+    written = cleaned.matching(cleaned.upserted_ids(spark, since=0))
+    assert rows_of(written.select("order_item_id", "quantity")) == [(2, 5), (3, 9), (4, 1)]
+    load(raw.append, item(3, quantity=7))
+    assert rows_of(cleaned.upserted_ids(spark, since=1)) == []
+    load(raw.replace, item(2), item(5))
+
+
+def test_corrections_are_also_published_to_a_named_catalog_database(spark, tmp_path):
+    data = write_extracts(tmp_path, order_items=[item(1)], item_messages=[message(0, item(1, line_total=1.0))])
+    runs = jobs.run_corrections_to_gold(spark, data, catalog_database="corrected_reports")
+    assert rows_of(runs.select("run_no", "measure")) == [(0, 12.0), (1, 12.0), (2, 12.0), (3, 3.0)]
+    assert rows_of(spark.table("corrected_reports.daily_sales")) == [(day("2025-03-01"), 3.0)]
+
+
+def test_an_erasure_that_stopped_is_completed_and_leaves_the_customer_in_no_file(spark, tmp_path, monkeypatch):
+    data = write_extracts(
+        tmp_path / "data",
+        customers=[("C1", "Ana"), ("closed", "closed too"), (None, "Cy")],
+        customers_later=[("C1", "Ana")],
+        order_items=[item(1), item(2, customer_id="closed"), item(3, customer_id="unknown")],
+        order_headers=[(1, "closed")],
+    )
+    lake, replace = Lake(f"{tmp_path}/lake"), ParquetTable.replace
+    jobs.run_sources_to_gold(spark, data, lake.root)
+    correction = silver.ORDER_ITEMS.clean(frame(spark, schemas.ORDER_ITEMS, [item(2, customer_id="closed")]))
+    pipeline.apply_corrections(spark, {"order_items": correction}, lake)
+
+    def stop_at_customers(table, rows):
+        if table == lake.bronze("customers"):
+            raise OSError("the job stops")
+        replace(table, rows)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="the job stops"):
+        broken.setattr(ParquetTable, "replace", stop_at_customers)
+        jobs.erase_closed_customers(spark, data, lake.root)
+    left = jobs.erase_closed_customers(spark, data, lake.root)
+    assert rows_of(left.where("layer = 'bronze'").drop("layer")) == [
+        ("customers", None, 1),
+        ("customers", "C1", 1),
+        ("order_headers", None, 1),
+        ("order_items", None, 1),
+        ("order_items", "C1", 1),
+        ("order_items", "unknown", 1),
+    ]
+    assert rows_of(lake.gold("daily_sales").read(spark)) == [(day("2025-03-01"), 36.0)]
+    for file in (tmp_path / "lake").rglob("*.parquet"):
+        assert "closed" not in str(pq.ParquetFile(file).read().to_pylist())

@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.sources import filesystem, versioned
 from marketlake.sources.versioned import BatchLog, KeyedTable, OutOfStepError
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 COLUMNS = {"key": "bigint", "value": "string", "sequence": "bigint"}
 
@@ -29,7 +30,7 @@ def test_upserts_and_removals_match_a_dictionary_across_folding(spark, tmp_path)
         assert {key: value for key, value, _ in rows_of(table.read(spark))} == expected
 
     assert table.superseded_folders(spark)
-    assert f"{tmp_path}/0000000000-0000000000" not in table.superseded_folders(spark)
+    assert f"{tmp_path}/steps-0/0000000000-0000000000" not in table.superseded_folders(spark)
     before = rows_of(table.read(spark))
     table.compact(spark)
     assert rows_of(table.read(spark)) == before
@@ -84,3 +85,18 @@ def test_a_writer_that_starts_counting_again_is_refused(spark, tmp_path):
         write(rows, 1)
         with pytest.raises(OutOfStepError):
             write(rows, 0)
+
+
+def test_a_small_batch_lists_few_folders_and_reads_only_near_its_keys(spark, tmp_path, monkeypatch, at_scale):
+    monkeypatch.setattr(versioned, "STEPS_PER_SHELF", 2)
+    table, listed, names_in = KeyedTable(str(tmp_path), COLUMNS, ["key"]), set(), filesystem.names_in
+    for step in range(9):
+        table.upsert(frame(spark, COLUMNS, [(step * 1_000_000, "value")]))
+        if step == 7:
+            table.compact(spark)
+
+    monkeypatch.setattr(filesystem, "names_in", lambda session, folder: listed.add(folder) or names_in(session, folder))
+    found = table.read(spark, matching=keys_of(spark, 1_000_000, 8_000_000, 8_000_001))
+    assert rows_of(found.select("key")) == [(1_000_000,), (8_000_000,)]
+    assert listed == {str(tmp_path), f"{tmp_path}/steps-6", f"{tmp_path}/steps-8"}
+    assert "And(GreaterThanOrEqual(key,1000000),LessThanOrEqual(key,1000000))" in plan_of(found)
