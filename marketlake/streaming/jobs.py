@@ -14,7 +14,7 @@ from marketlake.sources.parquet import ParquetTable
 from marketlake.sources.protocols import KeyedStore, Source, Topic
 from marketlake.sources.topics import FolderTopic
 from marketlake.streaming import landing, messages, publishing
-from marketlake.streaming.consumer import Consumer
+from marketlake.streaming.consumer import Consumer, TableKeeper
 from marketlake.streaming.streams import STREAMS, Site
 
 
@@ -87,8 +87,8 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str, lake_dir: str | N
 
 
 def stream_final_hourly_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish each hour's sales as final after a wait of two hours, setting aside those that come later."""
-    return catch_up(spark, data_dir, lake_dir, "hourly_sales").read(spark)
+    """Publish each hour's sales as final after a wait of two hours, beside those that came later."""
+    return _caught_up(spark, data_dir, lake_dir, "hourly_sales").with_late_sales(spark)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -100,7 +100,13 @@ def catch_up(
     spark: SparkSession, data_dir: str, lake_dir: str | None, stream: str, store: KeyedStore | None = None
 ) -> Source:
     """Run one of the ``STREAMS`` until it has processed the archived topic, and return the table that it keeps."""
+    return _caught_up(spark, data_dir, lake_dir, stream, store).table
+
+
+def _caught_up(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, stream: str, store: KeyedStore | None = None
+) -> TableKeeper:
     site = Site(Lake.at(spark, lake_dir), Tables.open(spark, data_dir), store)
     keeper = STREAMS[stream](site)
     keeper.start(Extracts(spark, data_dir).item_stream(), Consumer(site.lake.checkpoint(stream))).awaitTermination()
-    return keeper.table
+    return keeper

@@ -1,4 +1,4 @@
-"""Pairing refunds with the sales that they reverse, by a join of the item stream with itself."""
+"""Pairing refunds with the sales that they reverse, however late either of them comes."""
 
 from dataclasses import dataclass
 
@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.items import is_completed, is_refunded
-from marketlake.sources.parquet import ParquetTable
+from marketlake.operators.joins import lookup
+from marketlake.sources.versioned import BatchLog, KeyedTable
 from marketlake.streaming.consumer import Consumer
 from marketlake.streaming.messages import decode, is_real_id
+from marketlake.workspace import computed
 
 REFUND_WINDOW_HOURS = 336
 MICROS_PER_HOUR = 3_600_000_000
-SALE_SLICES = 8
 
+EVENTS = {
+    "order_item_id": "bigint",
+    "msg_offset": "bigint",
+    "sent": "bigint",
+    "item_status": "string",
+    "line_total": "double",
+}
 MATCHES = {
     "sale_offset": "bigint",
     "refund_offset": "bigint",
@@ -26,43 +34,50 @@ MATCHES = {
 
 @dataclass(frozen=True)
 class RefundMatches:
-    """Appends each pair once, as soon as the second of its two messages has come."""
+    """Appends each pair once, as soon as the second of its two messages has come.
 
-    path: str
+    Every sale and refund is logged once, and a batch reads back only the earlier ones of its own items.
+    """
+
+    folder: str
+    window_hours: int = REFUND_WINDOW_HOURS
 
     @property
-    def table(self) -> ParquetTable:
-        return ParquetTable(self.path, MATCHES)
+    def table(self) -> BatchLog:
+        return BatchLog(f"{self.folder}/pairs", MATCHES)
+
+    @property
+    def events(self) -> KeyedTable:
+        return KeyedTable(f"{self.folder}/events", EVENTS, ["order_item_id", "msg_offset"])
 
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
-        return consumer.append_to(refund_matches(messages), self.path)
+        sent = F.unix_micros("msg_time").alias("sent")
+        events = decode(messages, ("order_item_id", "item_status", "line_total"), keep=("msg_offset", sent))
+        relevant = is_real_id(F.col("order_item_id")) & (is_completed() | is_refunded())
+        return consumer.each_batch(events.where(relevant), self.apply)
+
+    def apply(self, events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
+        self.events.upsert(events, batch_id)
+        new = self.events.changes(spark, batch_id)
+        with computed(self.events.read(spark, batch_id, matching=new.select("order_item_id").distinct())) as earlier:
+            for_new_refunds = refund_matches(new.union(earlier), new, self.window_hours)
+            self.table.append(for_new_refunds.union(refund_matches(new, earlier, self.window_hours)), batch_id)
 
 
-def refund_matches(
-    messages: DataFrame, window_hours: int = REFUND_WINDOW_HOURS, slices: int = SALE_SLICES
-) -> DataFrame:
+def refund_matches(with_sales: DataFrame, with_refunds: DataFrame, window_hours: int) -> DataFrame:
     """Every sale and refund of one item where the refund was sent after the sale, by at most ``window_hours``.
 
-    There is no watermark, so messages may come in any order. To keep a much resent item from filling one task,
-    sales are also keyed by their period of time and by one of several slices. Refunds, which are far fewer, look
-    in every slice of their own period and of the one before.
+    A refund looks only in its own period of time and the one before, and a much resent item's sales are sliced.
     """
     window = window_hours * MICROS_PER_HOUR
-    sent = F.unix_micros("msg_time").alias("sent")
-    events = decode(messages, ("order_item_id", "item_status", "line_total"), keep=("msg_offset", sent))
-    events = events.where(is_real_id(F.col("order_item_id"))).withColumn("period", F.expr(f"sent DIV {window}"))
-
-    sales = events.where(is_completed()).select(
-        "order_item_id",
-        "period",
-        F.pmod(F.hash("msg_offset"), F.lit(slices)).alias("slice"),
-        F.col("msg_offset").alias("sale_offset"),
-        F.col("sent").alias("sold"),
+    period = F.expr(f"sent DIV {window}")
+    sales = with_sales.where(is_completed()).select(
+        "order_item_id", period.alias("period"), F.col("msg_offset").alias("sale_offset"), F.col("sent").alias("sold")
     )
-    refunds = events.where(is_refunded()).select(
+    refunds = with_refunds.where(is_refunded()).select(
         "order_item_id",
-        F.explode(F.array(F.col("period") - 1, "period")).alias("period"),
-        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
+        F.explode(F.array(period - 1, period)).alias("period"),
         F.col("msg_offset").alias("refund_offset"),
         F.col("sent").alias("refunded"),
         F.col("line_total").alias("refunded_total"),
@@ -70,7 +85,7 @@ def refund_matches(
     waited = F.col("refunded") - F.col("sold")
     hours = (waited / MICROS_PER_HOUR).alias("hours_to_refund")
     return (
-        sales.join(refunds, ["order_item_id", "period", "slice"])
+        lookup(sales, refunds, ["order_item_id", "period"])
         .where((waited > 0) & (waited <= window))
         .select("sale_offset", "refund_offset", "order_item_id", hours, "refunded_total")
     )

@@ -3,20 +3,26 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.dates import utc_day
 from marketlake.functions.items import gross_amount, is_completed
 from marketlake.functions.money import decimals_as_doubles, total
+from marketlake.operators.joins import lookup
+from marketlake.operators.ranking import with_running_totals
 from marketlake.sources.versioned import BatchLog, KeyedTable
 from marketlake.streaming.consumer import Consumer
 from marketlake.streaming.landing import first_sightings
 from marketlake.streaming.messages import ID_FIELDS, decode, is_real_id, silver_items
+from marketlake.workspace import computed, scratch
 
 SECONDS_PER_HOUR = 3_600
 
+# The clock moves on only to a time that so many sales in a row have reached, so a wrong stamp closes no hour.
+WITNESSES = 3
+
 
 @dataclass(frozen=True)
 class TrafficWindows:
@@ -48,8 +54,9 @@ class FinalHourlySales:
     """Publishes each UTC hour's sales once and never revises them.
 
     An item is sold when its first Completed message was sent; redeliveries don't count again. An hour is published
-    once a sale sent at least ``wait`` after its end has come. Sales for an hour that is already published go to
-    ``late``, where a plain watermark would drop them without a trace.
+    once the clock, which follows the sales in the order of their offsets, is ``wait`` past its end. Each sale is
+    judged by the clock at its own offset, so it does not matter where batches are cut. Sales for an hour that is
+    already published go to ``late``, where a plain watermark would drop them without a trace.
     """
 
     folder: str
@@ -68,36 +75,67 @@ class FinalHourlySales:
 
     @property
     def _open_hours(self) -> BatchLog:
-        """Per batch, the sales so far of the hours that were still open, and when the latest of them was sent."""
-        figures = {"item_count": "bigint", "total_sales": "decimal(38,2)", "msg_time": "timestamp"}
-        return BatchLog(f"{self.folder}/open", {"hour_start": "timestamp", **figures})
+        """Per batch, the sales so far of the hours that were open when it began."""
+        columns = {"hour": "bigint", "item_count": "bigint", "total_sales": "decimal(38,2)"}
+        return BatchLog(f"{self.folder}/open", columns)
+
+    @property
+    def _clock(self) -> BatchLog:
+        """Per batch, the last sales up to its end, and the first hour that was then still open."""
+        return BatchLog(f"{self.folder}/clock", {"msg_offset": "bigint", "sent": "bigint", "open_from": "bigint"})
+
+    def with_late_sales(self, spark: SparkSession) -> DataFrame:
+        """The published hours, beside the number and the amount of the sales that came too late for them."""
+        late = self.late.read(spark).groupBy(_start_of(_hour(F.unix_seconds("msg_time"))))
+        late = late.agg(F.count("*").alias("late_items"), total("amount").alias("late_sales"))
+        return self.table.read(spark).join(decimals_as_doubles(late), "hour_start", "full").fillna(0)
 
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
         items = silver_items(messages, ("item_status", "line_total", "shipping_fee_item"), ("msg_offset", "msg_time"))
         completed = items.where(is_completed() & is_real_id(F.col("order_item_id")))
-        earliest = F.min(F.struct("msg_time", "msg_offset", gross_amount().alias("amount"))).alias("sale")
+        earliest = F.min(F.struct("msg_offset", "msg_time", gross_amount().alias("amount"))).alias("sale")
         sales = first_sightings(completed, ["order_item_id"], earliest).select("order_item_id", "sale.*")
         return consumer.each_update(sales, self.apply)
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        spark = sales.sparkSession
-        hour = F.floor(F.unix_seconds("msg_time") / SECONDS_PER_HOUR)
-        sales = sales.withColumn("hour_start", F.timestamp_seconds(hour * SECONDS_PER_HOUR))
-        earlier = self._open_hours.batch(spark, batch_id - 1)
-        was_closed = self._is_closed_by(earlier)
-        self.late.append(sales.where(was_closed), batch_id)
-
-        added = sales.withColumns({"item_count": F.lit(1), "total_sales": F.col("amount")}).select(*earlier.columns)
-        per_hour = earlier.union(added).where(~was_closed).groupBy("hour_start")
-        sums = [total(name).alias(name) for name in ("item_count", "total_sales")]
-        self._open_hours.append(per_hour.agg(*sums, F.max("msg_time").alias("msg_time")), batch_id)
-
-        hours = self._open_hours.batch(spark, batch_id)
-        self.table.append(decimals_as_doubles(hours.where(self._is_closed_by(hours))), batch_id)
-
-    def _is_closed_by(self, hours: DataFrame) -> Column:
-        """Whether the wait for an hour is over, going by the latest sale of these hours."""
-        clock = hours.agg(F.unix_seconds(F.max("msg_time"))).first()[0]
-        if clock is None:
-            return F.lit(False)
-        return F.unix_seconds("hour_start") + SECONDS_PER_HOUR + self.wait.total_seconds() <= clock
+        spark, hour = sales.sparkSession, F.col("hour")
+        sales = sales.withColumn("sent", F.unix_seconds("msg_time")).withColumn("hour", _hour(F.col("sent")))
+        carried = self._clock.batch(spark, batch_id - 1)
+        was_open_from = F.lit(carried.agg(F.max("open_from")).first()[0]).cast("bigint")
+        stamps = carried.drop("open_from").union(sales.select("msg_offset", "sent"))
+
+        with scratch(spark), computed(self._clock_moves(stamps)) as moves:
+            open_from = F.greatest(was_open_from, F.lit(moves.agg(F.max("hour")).first()[0]))
+            later_hours = Window.orderBy(hour.desc()).rangeBetween(Window.unboundedPreceding, -1)
+            calendar = sales.select(hour).distinct().join(moves, "hour", "full")
+            closings = calendar.select(hour, F.min("moved_at").over(later_hours).alias("closed_at"))
+            with computed(closings):
+                judged = lookup(sales, closings, "hour")
+                is_late = F.coalesce((hour < was_open_from) | (F.col("closed_at") < F.col("msg_offset")), F.lit(False))
+                self.late.append(judged.where(is_late), batch_id)
+                still_open = self._open_hours.batch(spark, batch_id - 1).where(hour >= F.coalesce(was_open_from, hour))
+                per_hour = still_open.union(judged.where(~is_late).select(hour, F.lit(1), "amount")).groupBy(hour)
+                sums = [total(name).alias(name) for name in ("item_count", "total_sales")]
+                self._open_hours.append(per_hour.agg(*sums), batch_id)
+
+        latest = stamps.orderBy(F.desc("msg_offset")).limit(WITNESSES - 1)
+        self._clock.append(latest.withColumn("open_from", open_from), batch_id)
+        closed = self._open_hours.batch(spark, batch_id).where(hour < open_from)
+        self.table.append(decimals_as_doubles(closed.select("*", _start_of(hour))), batch_id)
+
+    def _clock_moves(self, stamps: DataFrame) -> DataFrame:
+        """Each ``hour`` before which some sales in a row close all, with the first offset at which they do."""
+        turn = F.col("turn")
+        in_order = with_running_totals(stamps, ["msg_offset"], {"turn": F.lit(1)})
+        runs = in_order.withColumn("run", F.explode(F.sequence(turn, turn + WITNESSES - 1))).groupBy("run")
+        agreed = runs.agg(F.count("*").alias("sales"), F.min("sent").alias("sent"), F.max("msg_offset").alias("last"))
+        hour = _hour(F.col("sent") - self.wait.total_seconds()).alias("hour")
+        return agreed.where(F.col("sales") == WITNESSES).groupBy(hour).agg(F.min("last").alias("moved_at"))
+
+
+def _hour(seconds: Column) -> Column:
+    return F.floor(seconds / SECONDS_PER_HOUR)
+
+
+def _start_of(hour: Column) -> Column:
+    return F.timestamp_seconds(hour * SECONDS_PER_HOUR).alias("hour_start")

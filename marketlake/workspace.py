@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from marketlake.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a single-machine session may go without."""
@@ -24,12 +28,25 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty working folder that lasts until the application ends."""
-    folder = f"{shared_root(spark)}/marketlake-{label}-{uuid.uuid4().hex}"
-    filesystem.make_temporary(spark, folder)
+    """Make an empty working folder that lasts until the application ends, or until an enclosing ``scratch`` does."""
+    scope = _scratch_folder.get()
+    folder = f"{scope or shared_root(spark)}/marketlake-{label}-{uuid.uuid4().hex}"
+    (filesystem.make_folder if scope else filesystem.make_temporary)(spark, folder)
     return folder
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that a block makes when it is done, so that a stream does not pile them up."""
+    folder = f"{shared_root(spark)}/marketlake-scratch-{uuid.uuid4().hex}"
+    with filesystem.staged(spark, folder, partial(filesystem.make_folder, spark)):
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a working folder and read them back, with no lineage and a known size."""
     spark = rows.sparkSession

@@ -160,6 +160,15 @@ def test_compaction_gives_fewer_files_and_leaves_the_stream_working(spark, trial
         upkeep.compact_landing(spark, stream.keeper.table, ParquetTable(stream.keeper.path))
 
 
+def test_compaction_splits_a_file_that_is_larger_than_wanted(spark, trial, tmp_path):
+    stream = trial("landing")
+    landed = stream.deliver(*(message(offset, item(offset)) for offset in range(2_000)))
+    (file,) = Path(stream.keeper.path).glob("part-*")
+    target, third = ParquetTable(f"{tmp_path}/compacted"), file.stat().st_size // 3 + 1
+    compacted = upkeep.compact_landing(spark, stream.keeper.table, target, third)
+    assert (rows_of(compacted), len(compacted.inputFiles())) == (landed, 3)
+
+
 def test_every_message_is_either_landed_or_quarantined(spark, trial):
     stream = trial("quarantine")
     assert stream.deliver(message(0, item(1)), message(1, b"ping")) == [(1, "not_json_object", b"ping")]
@@ -200,18 +209,24 @@ def test_a_late_message_joins_two_sessions(trial):
     assert stream.deliver(message(99, item(2, order_id=2), 30)) == [early, ("C1", sent(0), sent(60), 3, 2)]
 
 
-def test_a_refund_matches_up_to_exactly_two_weeks_after_its_sale(trial):
+def test_a_refund_matches_up_to_exactly_two_weeks_after_its_sale(spark, trial):
     stream, refund = trial("refund_matches"), item(1, item_status="Refunded")
     stream.deliver(message(1, refund, 0), message(2, refund, 336 * 60), message(3, refund, 336 * 60 + 0.001))
     assert stream.deliver(message(0, item(1), 0)) == [(0, 2, 1, 336.0, 10.0)]
+    assert stream.keeper.events.written(spark).count() == 4
 
 
-def test_an_hour_is_published_once_after_its_wait_and_later_sales_are_set_aside(spark, trial):
-    stream = trial("hourly_sales")
-    assert stream.deliver(message(0, item(1), 10), message(1, item(2), 179)) == []
+@pytest.mark.parametrize("cuts", [(), (6, 9)])
+def test_an_hour_is_published_once_after_its_wait_wherever_batches_are_cut(spark, trial, cuts):
+    years_ahead = 5 * 365 * 24 * 60
+    sales = [(1, 10), (2, years_ahead), (3, 59), (1, 5), (4, 179), (5, 180), (6, 181), (7, 182), (8, 30), (9, 61)]
+    sales += [(10, 300), (11, 300), (12, 300), (13, 179)]
+    messages = [message(offset, item(number), minutes) for offset, (number, minutes) in enumerate(sales)]
     first_hour = [(sent(0), 2, 24.0)]
-    assert stream.deliver(message(2, item(3), 59), message(3, item(1), 20), message(4, item(4), 180)) == first_hour
-    stream.forget_last_commit()
-    assert stream.deliver(message(5, item(5), 30), message(6, item(6), 61)) == first_hour
-    assert stream.deliver(message(7, item(7), 300)) == [*first_hour, (sent(60), 1, 12.0), (sent(120), 1, 12.0)]
-    assert rows_of(stream.keeper.late.read(spark)) == [(5, 5, sent(30), 12)]
+    published = {6: [], 9: first_hour, None: [*first_hour, (sent(60), 1, 12.0), (sent(120), 1, 12.0)]}
+
+    stream = trial("hourly_sales")
+    for start, end in zip((0, *cuts), (*cuts, None)):
+        assert stream.deliver(*messages[start:end]) == published[end]
+        stream.forget_last_commit()
+    assert rows_of(stream.keeper.late.read(spark)) == [(8, 8, sent(30), 12), (13, 13, sent(179), 12)]
