@@ -1,6 +1,7 @@
 """Keeping stored tables current without rebuilding them: merges, history, partial refreshes and compaction."""
 
 import datetime
+import hashlib
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from marketlake.functions.money import total
 from marketlake.operators.changes import history_changes
 from marketlake.operators.dedup import greatest_per_key
+from marketlake.operators.incremental import with_new_key
 from marketlake.operators.joins import join_on
 from marketlake.plans import gold
 from marketlake.plans.silver import CleaningRule
+from marketlake.sources import filesystem
 from marketlake.sources.current import CurrentTable
 from marketlake.sources.parquet import LandingTable, ParquetTable
 from marketlake.sources.versioned import KeyedTable
@@ -97,14 +100,27 @@ def compact_landing(
 ) -> DataFrame:
     """Rewrite the committed rows of a landing table as files of about ``file_bytes``, and read them back.
 
-    The landing folder is only read, so its stream can go on. Small files are concatenated without a shuffle,
-    and rows are dealt out anew only when more files are wanted than there are tasks to read them.
+    The landing folder is only read, so its stream can go on. Once the target has a file's worth of rows, a further
+    call appends only what has landed since. Small files are concatenated without a shuffle, and rows are dealt out
+    anew only when more files are wanted than there are tasks to read them.
     """
     if target.targets() == {landing.path.rstrip("/")}:
         raise ValueError("A landing table can't be compacted into its own folder.")
-    rows = landing.read(spark)
-    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
-    stored_bytes = files.agg(total("file_size")).first()[0]
+    target.recover(spark)
+    subject = f"compacted-{hashlib.sha256(landing.path.encode()).hexdigest()}-{file_bytes}"
+    done_until = max(map(int, target.notes(spark, subject)), default=None)
+    goes_on = done_until is not None and filesystem.size_of(spark, target.path) >= file_bytes
+
+    landed_at = F.col("_metadata.file_modification_time")
+    rows = landing.read(spark).where(landed_at >= F.timestamp_micros(F.lit(done_until if goes_on else 0)))
+    files = rows.select("_metadata.file_path", "_metadata.file_size", F.unix_micros(landed_at).alias("at")).distinct()
+    stored_bytes, latest = files.agg(total("file_size"), F.max("at")).first()
+    if goes_on:
+        rows = materialize(with_new_key(rows, target.read(spark), "msg_offset"), "landed")
+
     wanted = max(1, ceil(stored_bytes / file_bytes))
     tasks = rows.select(F.spark_partition_id()).distinct().count() if wanted > 1 else 1
-    return target.store(rows.coalesce(wanted) if wanted <= tasks else rows.repartitionByRange(wanted, "msg_offset"))
+    sized = rows.coalesce(wanted) if wanted <= tasks else rows.repartitionByRange(wanted, "msg_offset")
+    (target.append if goes_on else target.replace)(sized)
+    target.note(spark, subject, str(latest or 0))
+    return target.read(spark)

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.combine import align_without_loss
 from marketlake.operators.joins import fits_broadcast, join_on, lookup
 from marketlake.operators.pruning import near_keys
+from marketlake.schemas import quoted
 from marketlake.sources import filesystem
 from marketlake.sources.parquet import ParquetTable
 from marketlake.sources.versioned import KeyedTable
@@ -50,9 +52,7 @@ class CurrentTable:
         spark = rows.sparkSession
         self.base.recover(spark)
         upserts = self._upserts(self.base.read(spark))
-        rows = rows.select(*upserts.columns)
-        if dict(rows.dtypes) != upserts.columns:
-            raise TypeError(f"The rows do not have the column types of {self.base.path}.")
+        rows = align_without_loss(rows.select(*map(quoted, upserts.columns)), upserts.columns)
         if upserts.latest_version(spark) >= 0:
             if rows.exceptAll(upserts.read(spark, matching=rows.select(self.key))).isEmpty():
                 return

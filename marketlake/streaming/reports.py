@@ -1,11 +1,12 @@
 """Reports that follow the item stream and count each item once, by its latest message.
 
 A ledger remembers what every item last added to which group. A correction takes that back and adds its new
-values, so a batch changes totals by differences and never sums a group's history again.
+values, so a batch changes totals by differences and never sums a group's history again. Names and sellers are looked
+up afterwards, so a product that reaches silver after its messages still counts, from the next batch on.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -33,9 +34,11 @@ class LiveReport(ABC):
     """A stored report in ``folder`` that is made from sums of ``measures`` per ``key`` over the current items."""
 
     folder: str
+    _seen: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     fields: ClassVar[tuple[str, ...]]
     key: ClassVar[str]
+    key_type: ClassVar[str] = "string"
     measures: ClassVar[Columns]
     columns: ClassVar[Columns]
 
@@ -47,23 +50,43 @@ class LiveReport(ABC):
     def present(self, totals: DataFrame) -> DataFrame:
         """The report's rows for totals that have the key, ``item_count`` and the measures."""
 
+    def looked_up(self) -> DataFrame | None:
+        """What ``present`` takes from other tables. When that changes, the whole report is presented anew."""
+        return None
+
+    def affected_by(self, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The totals to present once these have changed, and the keys of the report's rows that they replace."""
+        return changed, changed
+
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(f"{self.folder}/report", self.columns, [self.key])
+        return KeyedTable(f"{self.folder}/report", self.columns, list(self.columns)[:1])
 
     def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
         return consumer.each_batch(silver_items(messages, self.fields), self.apply)
 
     def apply(self, items: DataFrame, batch_id: int) -> None:
         """Apply one batch. Each of the three tables takes it once, so it can be repeated after a stop at any point."""
-        entries = self._enter_in_ledger(items, batch_id)
-        totals = self._add_to_totals(entries, batch_id)
-        listed = self.present(totals.where(F.col("item_count") > 0))
-        self.table.upsert(align(listed, self.columns), batch_id, replacing=totals)
+        changed = self._add_to_totals(self._enter_in_ledger(items, batch_id), batch_id)
+        spark, looked_up = items.sparkSession, self.looked_up()
+        fingerprint = None if looked_up is None else looked_up.agg(F.bit_xor(F.xxhash64("*"))).first()
+        if fingerprint == self._seen.get("lookups"):
+            totals, outdated = self.affected_by(changed)
+        else:
+            totals, outdated = self._totals.read(spark), self.table.read(spark, batch_id)
+
+        if batch_id > self.table.latest_version(spark):
+            listed = self.present(totals.where(F.col("item_count") > 0))
+            self.table.upsert(align(listed, self.columns), batch_id, replacing=outdated)
+            self._seen["lookups"] = fingerprint
 
     @property
     def _share(self) -> Columns:
-        return {self.key: self.columns[self.key], "item_count": "bigint", **self.measures}
+        return {self.key: self.key_type, "item_count": "bigint", **self.measures}
+
+    @property
+    def _totals(self) -> KeyedTable:
+        return KeyedTable(f"{self.folder}/totals", self._share, [self.key])
 
     def _enter_in_ledger(self, items: DataFrame, batch_id: int) -> DataFrame:
         """Record the items that are new or newer than before, each with its current and its previous share."""
@@ -86,7 +109,7 @@ class LiveReport(ABC):
 
     def _add_to_totals(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """Add the current shares, take back the previous ones, and return the totals that this has changed."""
-        spark, totals = entries.sparkSession, KeyedTable(f"{self.folder}/totals", self._share, [self.key])
+        spark, totals = entries.sparkSession, self._totals
         figures = [name for name in self._share if name != self.key]
         taken_back = entries.dropna(subset=["previous_share"]).select("previous_share.*")
         movements = entries.select("share.*").union(taken_back.withColumns({name: -F.col(name) for name in figures}))
@@ -102,7 +125,7 @@ class DailySales(LiveReport):
     """Items and sales, shipping included, per order date."""
 
     fields = ("order_date", "line_total", "shipping_fee_item")
-    key = "order_date"
+    key, key_type = "order_date", "date"
     measures = {"priced_items": "bigint", "sales": SUM_OF_MONEY}
     columns = {"order_date": "date", "item_count": "bigint", "total_sales": "double"}
 
@@ -115,12 +138,12 @@ class DailySales(LiveReport):
 
 @dataclass(frozen=True)
 class SellerSales(LiveReport):
-    """Completed and refunded sales per seller. An item counts for whoever sold its product when its message came."""
+    """Completed and refunded sales per seller. An item counts for whoever sells its product now."""
 
     tables: Tables
 
     fields = ("product_id", "item_status", "line_total")
-    key = "seller_id"
+    key = "product_id"
     measures = {"completed_sales": SUM_OF_MONEY, "refunded_sales": SUM_OF_MONEY}
     columns = {
         "seller_id": "string",
@@ -131,16 +154,32 @@ class SellerSales(LiveReport):
     }
 
     def measure(self, items: DataFrame) -> DataFrame:
-        owners = self.tables.cleaned("products").select("product_id", "seller_id")
-        return lookup(items, owners, "product_id", "left").withColumns(
+        return items.withColumns(
             {
                 "completed_sales": F.when(is_completed(), F.col("line_total")),
                 "refunded_sales": F.when(is_refunded(), F.col("line_total")),
             }
         )
 
+    def looked_up(self) -> DataFrame:
+        return self._owners().union(self._shops())
+
+    def affected_by(self, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        owners = self._owners()
+        sellers = owners.join(changed, "product_id", "left_semi").select("seller_id").distinct()
+        their_products = lookup(owners, sellers, "seller_id", "left_semi").select("product_id")
+        return self._totals.read(changed.sparkSession, matching=their_products), sellers
+
     def present(self, totals: DataFrame) -> DataFrame:
-        return totals.join(self.tables.cleaned("sellers").select("seller_id", "shop_name"), "seller_id")
+        sums = (F.sum(name).alias(name) for name in ("item_count", *self.measures))
+        per_seller = totals.join(self._owners(), "product_id").groupBy("seller_id").agg(*sums)
+        return per_seller.join(self._shops(), "seller_id")
+
+    def _owners(self) -> DataFrame:
+        return self.tables.cleaned("products").select("product_id", "seller_id")
+
+    def _shops(self) -> DataFrame:
+        return self.tables.cleaned("sellers").select("seller_id", "shop_name")
 
 
 @dataclass(frozen=True)
@@ -167,5 +206,7 @@ class HighReturnProducts(LiveReport):
 
     def present(self, totals: DataFrame) -> DataFrame:
         rated = totals.withColumn("return_rate", percent(F.col("refunded_units"), F.col("units")))
-        names = self.tables.cleaned("products").select("product_id", "product_name")
-        return rated.where(F.col("return_rate") > self.threshold).join(names, "product_id")
+        return rated.where(F.col("return_rate") > self.threshold).join(self.looked_up(), "product_id")
+
+    def looked_up(self) -> DataFrame:
+        return self.tables.cleaned("products").select("product_id", "product_name")

@@ -160,7 +160,7 @@ def test_compaction_gives_fewer_files_and_leaves_the_stream_working(spark, trial
         upkeep.compact_landing(spark, stream.keeper.table, ParquetTable(stream.keeper.path))
 
 
-def test_compaction_splits_a_file_that_is_larger_than_wanted(spark, trial, tmp_path):
+def test_compaction_splits_a_large_file_and_later_adds_only_what_is_new(spark, trial, tmp_path):
     stream = trial("landing")
     landed = stream.deliver(*(message(offset, item(offset)) for offset in range(2_000)))
     (file,) = Path(stream.keeper.path).glob("part-*")
@@ -168,6 +168,11 @@ def test_compaction_splits_a_file_that_is_larger_than_wanted(spark, trial, tmp_p
     compacted = upkeep.compact_landing(spark, stream.keeper.table, target, third)
     assert (rows_of(compacted), len(compacted.inputFiles())) == (landed, 3)
 
+    landed = stream.deliver(message(5_000, item(1)))
+    extended = upkeep.compact_landing(spark, stream.keeper.table, target, third)
+    assert rows_of(extended) == landed
+    assert set(compacted.inputFiles()) < set(extended.inputFiles())
+
 
 def test_every_message_is_either_landed_or_quarantined(spark, trial):
     stream = trial("quarantine")
@@ -192,6 +197,14 @@ def test_a_report_catches_up_when_its_batch_failed_between_two_tables(trial, mon
     assert stream.run() == [("S1", "Shop", 1, 0.0, 10.0)]
 
 
+def test_items_are_credited_once_their_product_has_reached_silver(trial, tmp_path):
+    stream = trial("seller_sales")
+    assert stream.deliver(message(0, item(1, product_id="P2"))) == []
+    products = [("P1", "Lamp", None, "S1"), ("P2", "Desk", None, "S2")]
+    write_extracts(tmp_path / "data", products=products, sellers=[("S1", "Shop"), ("S2", "Other")])
+    assert stream.deliver(message(1, item(2))) == [("S1", "Shop", 1, 10.0, 0.0), ("S2", "Other", 1, 10.0, 0.0)]
+
+
 def test_a_product_enters_and_leaves_the_watch_list(trial):
     stream = trial("high_return_products")
     assert stream.deliver(message(0, item(1, item_status="Refunded"))) == [("P1", "Lamp", 1, 1, 100.0)]
