@@ -6,14 +6,14 @@ its own part. A pass is therefore linear in the number of basket lines, however
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import islice
+from itertools import cycle, islice
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.operators.baskets import Baskets
 from marketlake.operators.joins import lookup, repeated_lookup
-from marketlake.workspace import materialize
+from marketlake.workspace import materialize, new_folder
 
 DAMPING = 0.85
 MAX_PASSES = 200
@@ -39,8 +39,11 @@ def pagerank(baskets: Baskets, tolerance: float = 0.01, damping: float = DAMPING
     floor = restart / top_weight + damping / total_weight
     state = items.withColumn("score", restart + damping * weight / total_weight).withColumn("earlier", score)
 
+    # Passes take turns in two folders, so the space that they need does not grow with their number.
+    spark = items.sparkSession
+    folders = cycle([f"{new_folder(spark, 'scores')}/rows" for _ in range(2)])
     with _exchange_over(lookup(shared, items.drop("weight"), "item", skew_of=baskets.lines)) as exchange:
-        for boost in islice(_chebyshev_boosts(damping), MAX_PASSES):
+        for boost, folder in zip(islice(_chebyshev_boosts(damping), MAX_PASSES), folders):
             following = exchange(state).select(
                 *items.columns,
                 (earlier + boost * (stepped - earlier)).alias("score"),
@@ -50,7 +53,8 @@ def pagerank(baskets: Baskets, tolerance: float = 0.01, damping: float = DAMPING
             )
             progress = Observation()
             extremes = F.max("change").alias("change"), F.min(score / weight).alias("floor")
-            state = materialize(following.observe(progress, *extremes), "scores")
+            following.observe(progress, *extremes).write.parquet(folder, "overwrite")
+            state = spark.read.schema(following.schema).parquet(folder)
             if progress.get["change"] <= tolerance / (2 + tolerance):
                 return state.select("item", F.col("stepped").alias("score"))
             floor = max(progress.get["floor"], 0.0)
