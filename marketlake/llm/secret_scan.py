@@ -40,6 +40,7 @@ KINDS = (
     Kind("url", r"://[^\s:/@]++:([^\s/@]++)@", value_group=1),
     Kind("bearer", r"Bearer\x20+([A-Za-z0-9+/_.~=-]{20,})", value_group=1),
     Kind("key", r"PRIVATE KEY-----([A-Za-z0-9+/=\s]{64,})", value_group=1),
+    Kind("opaque", r"(?<![\w-])(?=[\w-]{24})(?=[A-Za-z_-]*+\d)(?=[a-z\d_-]*+[A-Z])(?=[A-Z\d_-]*+[a-z])[\w-]++"),
 )
 
 # A value is a copied example from so many owners on, or with two owners from so many repositories on.
@@ -56,7 +57,8 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
 
     Each has its ``kind``, whether that is a ``base`` kind, the ``start`` and excluded ``end`` of the whole match in
     code points, ``n_repositories``, ``n_owners`` and a ``verdict``. Matches of one kind are leftmost and do not
-    overlap. Those of a base kind are listed whatever their verdict, and the others only if they are live.
+    overlap. Those of a base kind are listed whatever their verdict, and the others only if they are live and do
+    not begin inside another match.
 
     Texts are scanned whole, and a null or empty one has no secrets. A null repository or owner counts as one more,
     unknown one. Repeated rows and rows without an id each get their own result and add no owner. An empty table
@@ -72,19 +74,22 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     candidates = scanned.select("row", "owner", "repository", F.inline("found"))
     in_text_order = Window.partitionBy("row", "number").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     placed = candidates.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_text_order))
-    placed = materialize(placed.where("long_enough"), "candidates")
+    placed = placed.where("long_enough").withColumn("start", F.col("end") - F.col("length"))
+    earlier = Window.partitionBy("row").orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)
+    stands_alone = F.coalesce(F.max("end").over(earlier), F.lit(0)) <= F.col("start")
+    placed = materialize(placed.withColumn("stands_alone", stands_alone), "candidates")
     judged = lookup(placed, _ownership(placed), "value_hash").withColumns(
         {
             "kind": F.lit([kind.name for kind in KINDS])[F.col("number")],
             "base": F.lit([kind.base for kind in KINDS])[F.col("number")],
-            "start": F.col("end") - F.col("length"),
             "verdict": _verdict(),
         }
     )
 
     secret = F.struct("start", "number", "end", "kind", "base", "n_repositories", "n_owners", "verdict")
     in_order = F.transform(F.array_sort(F.collect_list(secret)), lambda one: one.dropFields("number"))
-    listed = judged.where(F.col("base") | (F.col("verdict") == "live")).groupBy("row").agg(in_order.alias("secrets"))
+    is_reported = F.col("base") | (F.col("stands_alone") & (F.col("verdict") == "live"))
+    listed = judged.where(is_reported).groupBy("row").agg(in_order.alias("secrets"))
     return scanned.join(listed, "row", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
 

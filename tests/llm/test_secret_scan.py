@@ -42,11 +42,12 @@ def test_base_spans_match_brute_force_on_sample_tangled_and_odd_rows(spark, medi
     tangled = [(10_000 + number, "".join(rng.choices(parts, k=80))) for number in range(300)]
     rows = [*read_rows(medium_data), *tangled, *ODD_ROWS, (9100, f"é token={'0a1b' * 8} " * 20_000)]
     found = jobs.find_secrets(spark, write_corpus(tmp_path, documents=rows))
-    assert Counter(rows_of(found.select(found.columns[:6]))) == Counter(brute_force(*row[:2]) for row in rows)
+    base_spans = F.array_join(F.regexp_extract_all("spans", F.lit(rf"({'|'.join(BASE)}):\d+:\d+"), 0), ",")
+    assert Counter(rows_of(found.select(*found.columns[:5], base_spans))) == Counter(brute_force(*r[:2]) for r in rows)
 
 
 def test_ownership_tells_copied_examples_from_live_credentials(spark, at_scale):
-    copied, own = (f"secret={made_up(seed)} Bearer {made_up(seed + 1)}" for seed in (1, 3))
+    copied, own = (f"secret={made_up(seed)} Bearer {made_up(seed + 1)} {made_up(seed + 10, 40)}" for seed in (1, 3))
     rows = [(number, copied, None, f"owner{number % 5}/repo{number % 2}") for number in range(40)]
     rows += [(number, own, None, f"acme/repo{number % 12}") for number in range(100, 140)]
     rows += [(200, f"passwd: changeme-now db://app:{made_up(5)}@host", None, None)]
@@ -54,7 +55,7 @@ def test_ownership_tells_copied_examples_from_live_credentials(spark, at_scale):
     found = scan_secrets(documents(spark, rows), source, F.substring_index(source, "/", 1)).collect()
     judged = {row.doc_id: [(s.kind, s.n_owners, s.n_repositories, s.verdict) for s in row.secrets] for row in found}
     assert judged[0] == [("assign", 5, 10, "example")]
-    assert judged[100] == [("assign", 1, 12, "live"), ("bearer", 1, 12, "live")]
+    assert judged[100] == [(kind, 1, 12, "live") for kind in ("assign", "bearer", "opaque")]
     assert judged[200] == [("assign", 1, 1, "placeholder"), ("url", 1, 1, "live")]
 
 
