@@ -98,12 +98,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _cue_strengths(texts: pa.Array, cues: pd.Index) -> SparseRows:
-    """A cue's strength grows with its rate per hundred words, ever more slowly. A short text counts as fifty more."""
+    """A cue's count over the root of the text's length, which is how chance counts vary, levelling off at 2."""
     hashes, owners, n_words = _features(texts)
     columns = cues.get_indexer(hashes)
     cells, counts = np.unique(owners[columns >= 0] << 32 | columns[columns >= 0], return_counts=True)
     rows = cells >> 32
-    return SparseRows(len(texts), rows, cells & 0xFFFFFFFF, np.tanh(100 * counts / (n_words[rows] + 50) / 2) * 2)
+    return SparseRows(len(texts), rows, cells & 0xFFFFFFFF, 2 * np.tanh(6 * counts / np.sqrt(n_words[rows] + 50)))
 
 
 def _find_cues(toxic: pa.Array, mixed: pa.Array, prior: float) -> pd.Index:
