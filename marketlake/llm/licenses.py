@@ -85,7 +85,9 @@ def _proposals(hits: DataFrame, wording: DataFrame, containment: float) -> DataF
     own_bands = F.coalesce(*(F.when(width == rows, _bands(rows)) for rows in set(widths)))
     index = materialize(chunks.select("template", "chunk", F.explode(own_bands).alias("band")), "bands")
 
+    # Windows are few bytes but much work, so their number of partitions is fixed and not left to their size.
     windows = hits.withColumn("window", F.explode(F.array(F.col("block") - 1, "block")))
+    windows = windows.repartition(int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id", "window")
     all_bands = F.concat(*(_bands(rows) for rows in set(widths)))
     probes = _signed(windows, "doc_id", "window").select("doc_id", "window", F.explode(all_bands).alias("band"))
     collisions = lookup(probes, index, "band")
