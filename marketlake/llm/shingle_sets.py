@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +28,7 @@ from marketlake.workspace import materialize
 
 # About how many postings a task holds at once.
 POSTINGS_PER_BUCKET = 2_000_000
+MAX_PARTITIONS = 100_000
 
 # A shingle is common if so many sets of one batch hold it. Those beyond the size of the table are simply counted.
 COMMON_IN_BATCH = 8
@@ -36,7 +37,7 @@ COMMON_TABLE_SIZE = 200_000
 _SURVEY = pa.schema({name: pa.int64() for name in ("doc_id", "digest", "size", "shingle", "holders")})
 _PACKED = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "digest": pa.list_(pa.int64()),
         "size": pa.list_(pa.int32()),
         "run": pa.list_(pa.int32()),
@@ -103,9 +104,13 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> ShingleSets:
     def assemble(packed: pa.Table, known: pa.Table) -> pa.Table:
         return _assemble(_unpack(packed), known, percent)
 
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        # Hashing would give some tasks several buckets and others none.
+        return rows.repartitionById(min(buckets, MAX_PARTITIONS), "bucket").groupBy("bucket")
+
     dealt = texts.mapInArrow(partial(_deal, width=width, common=common, buckets=buckets), from_arrow_schema(_PACKED))
-    by_set = dealt.groupBy("bucket").applyInArrow(keep_shared, dealt.schema).groupBy("bucket")
-    ids = owners.withColumn("bucket", F.pmod("digest", F.lit(buckets))).groupBy("bucket")
+    by_set = by_bucket(by_bucket(dealt).applyInArrow(keep_shared, dealt.schema))
+    ids = by_bucket(owners.withColumn("bucket", F.pmod("digest", F.lit(buckets)).cast("int")))
     joinable = by_set.cogroup(ids).applyInArrow(assemble, from_arrow_schema(_SETS))
     return ShingleSets(members, owners, materialize(joinable, "joinable"))
 
