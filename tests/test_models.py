@@ -254,7 +254,8 @@ def test_commission_per_article_adds_up_to_that_per_name(spark, medium_data):
     per_name = run_sql(definition("commission_by_product"), medium_data).to_pandas()
     per_article = jobs.commission_by_article(spark, medium_data).toPandas()
     assert per_article.total_commission.sum() == pytest.approx(per_name.total_commission.sum())
-    assert per_article.article_name.count() < per_name.product_name.count()
+    sold = "SELECT DISTINCT category, product_name FROM $silver_products JOIN $silver_order_items USING (product_id)"
+    assert per_article.article_name.count() < table(sold, medium_data).product_name.count()
 
 
 def test_repeated_refunds_are_flagged_but_one_large_refunded_order_is_not(spark, tmp_path):
