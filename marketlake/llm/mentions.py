@@ -35,7 +35,7 @@ SEEDS = {
 
 # What might identify someone: an address with "at" spelt out, a number in groups, or a word with a digit or an @.
 _CANDIDATE = re.compile(
-    r"[\w.+-]++\x20?[\[(]at[\])]\x20?[\w-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)+"
+    r"[\w.+-]{1,64}+\x20?[\[(]at[\])]\x20?[\w-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)+"
     r"|\(?[0-9]++(?:(?:\)\x20?|[\x20./-])[0-9]++)+(?![\w@])"
     r"|[\w@]++(?:[.:+-]++[\w@]++)*"
     r"|[.+-]++"

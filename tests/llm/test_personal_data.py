@@ -58,7 +58,7 @@ def test_chance_contexts_in_the_sample_discover_nothing(spark, medium_data):
 def test_seeds_induce_patterns_whose_finds_induce_further_patterns(spark, at_scale):
     texts = [f"Tel: +1 202 555 {number:04}" for number in range(400)]
     texts += [f"{word}: (202) 556-{number:04}" for number in range(60) for word in ("Tel", "Fax")]
-    texts += ["Fax: 557.0199", "Tel: 2024-01-01", "Order 556-77777", "7" * 100_000, "." * 100_000 + "1"]
+    texts += ["Fax: 557.0199", "Tel: 2024-01-01", "Order 556-77777", "7" * 100_000, "1.1+" * 100_000]
     texts += [f"day{number} 2024-01-01" for number in range(20)]
     docs = documents(spark, enumerate(texts))
 
