@@ -2,11 +2,12 @@
 
 The model is fitted by stochastic gradient descent on a bounded sample, whose texts are cut into fragments so that it
 also learns from short ones. Part of the sample is set aside for calibration: it gives the softmax a temperature that
-depends on a text's length, and the probability below which a prediction is rejected. Every document is then read
-whole, on the executors and without a shuffle.
+depends on a text's length, and the probability below which a prediction is rejected. A mix of known languages is in
+doubt as a whole but not word by word, and is not rejected. Every document is read whole, without a shuffle.
 """
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,15 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejec
 _NO_SUBWORD = 1 << BUCKET_BITS
 
 
+class _Evidence(NamedTuple):
+    """Per text: its logits, its number of subwords, the mean score of its words, and its share of known characters."""
+
+    logits: np.ndarray
+    lengths: np.ndarray
+    word_score: np.ndarray
+    known_share: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -54,32 +64,40 @@ class LanguageModel:
     least_score: float = 0.0
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        logits, lengths, known_share = self.logits(texts)
+        logits, lengths, word_score, known_share = self.evidence(texts)
         probabilities = self.probabilities(logits, lengths)
         determined = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.languages)
         names = np.array([*self.languages, UNDETERMINED], object)[np.where(determined, probabilities.argmax(1), -1)]
         foreign = known_share < KNOWN_CHARACTER_SHARE
         scores = determined * probabilities.max(1) * np.where(foreign, known_share, 1)
-        return struct_array(_PREDICTION, names, scores, ~determined | foreign | (scores < self.least_score))
+        in_doubt = np.maximum(scores, word_score) < self.least_score
+        return struct_array(_PREDICTION, names, scores, ~determined | foreign | in_doubt)
 
     def probabilities(self, logits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return _softmax(logits * self.sharpness * lengths[:, None] ** self.length_power)
 
-    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """With each text's number of subwords and share of known characters. A repeated word is embedded once."""
+    def evidence(self, texts: pa.Array) -> _Evidence:
+        """A word that a block repeats is embedded once."""
         words = _words(texts)
         kind_of, distinct = pd.factorize(words.hashes())
         examples = np.empty(len(distinct), np.int64)
         examples[kind_of] = np.arange(len(kind_of))
         characters, subwords, bounds = _subwords(words, examples)
 
-        def per_text(per_character: np.ndarray) -> np.ndarray:
-            return segment_sums(segment_sums(per_character, bounds).take(kind_of, axis=0), words.bounds)
+        def per_text(per_word: np.ndarray) -> np.ndarray:
+            return segment_sums(per_word.take(kind_of, axis=0), words.bounds)
 
-        lengths = np.maximum(per_text(sum((buckets != _NO_SUBWORD).astype(np.int32) for buckets in subwords)), 1)
-        means = per_text(sum(self.embeddings.take(buckets, axis=0) for buckets in subwords)) / lengths[:, None]
-        known = per_text(np.isin(characters, self.characters)) / np.maximum(per_text(characters != ord(" ")), 1)
-        return means @ self.weights, lengths, known
+        counts = segment_sums(sum((buckets != _NO_SUBWORD).astype(np.int32) for buckets in subwords), bounds)
+        sums = segment_sums(sum(self.embeddings.take(buckets, axis=0) for buckets in subwords), bounds)
+        word_scores = self.probabilities(sums @ self.weights / counts[:, None], counts).max(1)
+        lengths = np.maximum(per_text(counts), 1)
+        known = per_text(segment_sums(np.isin(characters, self.characters), bounds))
+        return _Evidence(
+            logits=per_text(sums) @ self.weights / lengths[:, None],
+            lengths=lengths,
+            word_score=per_text(word_scores * counts) / lengths,
+            known_share=known / np.maximum(per_text(np.diff(bounds) - 2), 1),
+        )
 
 
 def fit_language_model(
@@ -186,7 +204,7 @@ def _descend(
 def _calibrated(model: LanguageModel, fragments: pa.Array, targets: np.ndarray) -> LanguageModel:
     if not len(targets):
         return model
-    logits, lengths, _ = map(np.concatenate, zip(*map(model.logits, blocks(fragments))))
+    logits, lengths, *_ = map(np.concatenate, zip(*map(model.evidence, blocks(fragments))))
 
     def loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(logits, lengths)[np.arange(len(targets)), targets] + 1e-9).mean()

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -51,6 +52,17 @@ def test_texts_without_letters_or_in_unknown_scripts_are_rejected(spark, medium_
     assert kept.columns == docs.columns and kept.count() == sum(not row.rejected for row in rows)
 
 
+def test_a_mix_of_known_languages_stays_where_an_ambiguous_word_is_rejected(spark, medium_data, model):
+    rows = read_rows(medium_data)
+    english, german = (" ".join(row[1] for row in rows if row[2] == lang).split() for lang in ("en", "de"))
+    mixes = [(share, " ".join(english[:share] + german[: 400 - share])) for share in range(0, 400, 5)]
+    in_two_languages = list(enumerate(["de", "en", "in", "la", "que"], -5))
+    found = identify_languages(documents(spark, mixes + in_two_languages), replace(model, least_score=0.75)).collect()
+    in_doubt = {row.doc_id for row in found if row.score < 0.75}
+    assert min(in_doubt) < 0 < max(in_doubt)
+    assert {row.doc_id for row in found if row.rejected} == {doc_id for doc_id in in_doubt if doc_id < 0}
+
+
 def test_without_labels_or_rows_nothing_is_identified(spark):
     docs = documents(spark, [(1, "some words", None)])
     model = fit_language_model(docs)
