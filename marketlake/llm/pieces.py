@@ -30,9 +30,6 @@ from marketlake.llm.merges import MergeTable
 
 SPACE_MARK = "▁"
 
-# Larger blocks repeat more of their words.
-BLOCK_BYTES = 2 << 20
-
 _ROUND_TRIP = pa.struct({"n_tokens": pa.int64(), "packed_ids": pa.binary(), "decoded": pa.string()})
 
 # Text on which a model that normalises, squeezes spaces or does not merge pairs would differ from this encoder.
@@ -132,7 +129,7 @@ def load_model(file_name: str, folder: str | None = None) -> PieceModel:
 def encode(text: Column, model: PieceModel) -> Column:
     """The ids of a text as an array. A null or empty text has only the begin and the end id."""
     valid = F.coalesce(F.make_valid_utf8(text), F.lit(""))
-    return blockwise(model.encode, valid, pa.list_(pa.int32()), BLOCK_BYTES)
+    return blockwise(model.encode, valid, pa.list_(pa.int32()))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -146,7 +143,7 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null text counts as empty. Rows are encoded whole and one by one, so repeated rows and null ids get the result
     of their text, and an empty table gives no rows.
     """
-    return per_document(docs, blockwise(model.round_trip, whole_text(), _ROUND_TRIP, BLOCK_BYTES))
+    return per_document(docs, blockwise(model.round_trip, whole_text(), _ROUND_TRIP))
 
 
 def _words_with_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

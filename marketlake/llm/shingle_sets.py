@@ -181,19 +181,22 @@ def _unpack(packed: pa.Table) -> _Postings:
 
 def _shared(postings: _Postings, common: pd.Series) -> _Postings:
     """The postings of shingles that different sets hold, with the level of their frequency."""
-    order = np.argsort(postings.shingle)
-    lists = run_bounds(postings.shingle[order])
-    holders = postings.digest[order] + postings.size[order]
+    postings.level = np.append(common.to_numpy(), np.int8(0))[common.index.get_indexer(postings.shingle)]
+    counted = _repeated(postings.shingle)
+    counted = counted[postings.level[counted] == 0]
+    lists, holders = run_bounds(postings.shingle[counted]), postings.digest[counted] + postings.size[counted]
     shared = np.minimum.reduceat(holders, lists[:-1]) != np.maximum.reduceat(holders, lists[:-1])
-    levels = np.where(shared, _level(np.diff(lists)), 0)
-    known = common.index.get_indexer(postings.shingle[order[lists[:-1]]])
-    levels[known >= 0] = common.to_numpy()[known[known >= 0]]
-
-    postings.level = np.empty_like(postings.level)
-    postings.level[order] = np.repeat(levels, np.diff(lists))
+    postings.level[counted] = np.repeat(shared * _level(np.diff(lists)), np.diff(lists))
     return postings.take(np.flatnonzero(postings.level))
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """The places of the values that occur more than once, with equal values together."""
+    order = np.argsort(values)
+    equals_next = np.diff(values[order]) == 0
+    return order[np.append(equals_next, False) | np.append(False, equals_next)]
+
+
 def _assemble(postings: _Postings, owners: pa.Table, percent: int) -> pa.Table:
     postings = postings.take(np.lexsort((postings.shingle, postings.level, postings.size, postings.digest)))
     postings = postings.take(run_bounds(postings.digest, postings.size, postings.shingle)[:-1])
