@@ -4,6 +4,8 @@ Left to itself, Spark's parser ignores text after the first value, repairs inval
 null field was missing or of the wrong type. These expressions close those gaps.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from marketlake.schemas import Columns, ddl
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 STRING_MARK = "s"
-NEXT_NUMBER = rf'\G((?:{STRING_TOKEN}|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UNPARSED = "_unparsed"
 
 
@@ -47,15 +49,7 @@ def parse_objects(rows: DataFrame, payload: str, fields: Columns, into: str) ->
     sound = typed[_UNPARSED].isNull()
     well_formed = typed.isNotNull() & marked[_UNPARSED].isNull()
 
-    # The parser respells a number that it reads as text, always with a point. Such a payload is read once more.
-    texts = {name: kind for name, kind in fields.items() if kind == "string"}
-    may_be_respelt = F.concat_ws("", *(typed[name] for name in texts)).contains(".")
-    as_sent = F.when(may_be_respelt, _parse(F.regexp_replace(text, NEXT_NUMBER, '$1"$3"'), texts))
-
     values = {name: typed[name] for name in fields}
-    for name in texts:
-        token = F.col("_as_sent")[name]
-        values[name] = F.when(token.rlike("^[0-9-]"), token).otherwise(typed[name])
     mistyped = F.lit(False)
     for name, kind in strict.items():
         token = marked[STRING_MARK + name]
@@ -71,11 +65,10 @@ def parse_objects(rows: DataFrame, payload: str, fields: Columns, into: str) ->
     tokens = {STRING_MARK + name: "string" for name in fields}
     return (
         rows.withColumn("_text", once(sole_value(F.col(payload))))
-        .withColumn("_typed", once(_parse(text, fields)))
+        .withColumn("_typed", once(_parse(_numbers_as_text(text, fields), fields)))
         .withColumn("_marked", once(F.when(~sound, _parse(mark_strings(text), tokens))))
-        .withColumn("_as_sent", once(as_sent))
         .withColumn(into, parsed)
-        .drop("_text", "_typed", "_marked", "_as_sent")
+        .drop("_text", "_typed", "_marked")
     )
 
 
@@ -91,6 +84,12 @@ def field_types(payload: Column) -> Column:
     )
 
 
+def _numbers_as_text(text: Column, fields: Columns) -> Column:
+    """Quote the numbers in text fields, which the parser would respell: 1e2 as 100.0."""
+    names = "|".join(re.escape(name) for name, kind in fields.items() if kind == "string")
+    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({NUMBER_TOKEN})', '$1"$2"') if names else text
+
+
 def _parse(text: Column, fields: Columns) -> Column:
     options = STRICT | {"columnNameOfCorruptRecord": _UNPARSED}
     return F.from_json(text, ddl({**fields, _UNPARSED: "string"}), options)
