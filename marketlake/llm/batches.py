@@ -25,27 +25,25 @@ def per_document(docs: DataFrame, result: Column) -> DataFrame:
     return docs.select(document_id(), result.alias("result")).select("doc_id", "result.*")
 
 
-def blockwise(
-    function: Callable[[pa.Array], pa.Array], values: Column, returns: pa.DataType, block_size: int = BLOCK_SIZE
-) -> Column:
+def blockwise(function: Callable[[pa.Array], pa.Array], values: Column, returns: pa.DataType) -> Column:
     """Apply a function from one Arrow array to another of the same length to a column of texts or lists."""
 
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, blocks(batch, block_size))
+            yield from map(function, blocks(batch))
 
     return F.arrow_udf(in_blocks, from_arrow_type(returns))(values)
 
 
-def blocks(values: pa.Array, block_size: int = BLOCK_SIZE) -> Iterator[pa.Array]:
-    return (values[rows] for rows in block_rows(values, block_size))
+def blocks(values: pa.Array) -> Iterator[pa.Array]:
+    return (values[rows] for rows in block_rows(values))
 
 
-def block_rows(values: pa.Array, block_size: int = BLOCK_SIZE) -> Iterator[slice]:
-    """Runs of texts or lists with at most so many bytes or elements in all; a longer value stands alone."""
+def block_rows(values: pa.Array) -> Iterator[slice]:
+    """Runs of texts or lists with at most ``BLOCK_SIZE`` bytes or elements in all; a longer value stands alone."""
     offsets, start = _offsets(values), 0
     while start < len(values):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + block_size, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + BLOCK_SIZE, "right")) - 1)
         yield slice(start, end)
         start = end
 
