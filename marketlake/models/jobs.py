@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.analytics.customers import purchase_habits
-from marketlake.models import abuse, demand, listings, refund_risk, segments, suggestions
+from marketlake.models import abuse, claim_rates, demand, listings, refund_risk, segments, suggestions
 from marketlake.plans.silver import Tables
 
 # Orders from this day on are kept from the models, so that their accuracy can be measured.
@@ -51,3 +51,9 @@ def detect_refund_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the customers and sellers whose refunds or cancellations are too frequent to be chance."""
     tables = Tables.open(spark, data_dir)
     return abuse.unusual_parties(tables.items, tables.customers, tables.products, tables.sellers)
+
+
+def estimate_claim_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how often each customer claims at the help desk, and flag those who surely do so more than is usual."""
+    tables = Tables.open(spark, data_dir)
+    return claim_rates.expected_rates(tables.raw("refund_claims"), tables.items, tables.customers)

@@ -7,7 +7,7 @@ from marketlake.functions.dates import day_column
 from marketlake.operators.combine import overlay, stack
 from marketlake.operators.profile import sketched_profile
 from marketlake.plans.silver import ORDER_ITEMS, RULES, Tables
-from marketlake.quality import feeds, reconcile, rules
+from marketlake.quality import claims, feeds, partitions, reconcile, rules
 
 
 def validate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,11 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.lateness(Tables.open(spark, data_dir).raw("item_messages"))
 
 
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day which partitions of the topic are overloaded, pause, or get late and wrongly stamped records."""
+    return partitions.daily_health(Tables.open(spark, data_dir).raw("topic_records"))
+
+
 def thin_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order dates that have suspiciously few items, or none, and may have been loaded only in part."""
     return feeds.thin_days(Tables.open(spark, data_dir).items)
@@ -67,6 +72,12 @@ def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.payments_against_items(tables.items, tables.raw("order_headers"))
 
 
+def audit_refund_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claims that the help desk has paid although their item was unknown, not sold yet or paid back before."""
+    tables = Tables.open(spark, data_dir)
+    return claims.wrongly_granted(tables.raw("refund_claims"), tables.items)
+
+
 def backfill_items_from_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the items that lack a customer or a date from the header of their order."""
     tables = Tables.open(spark, data_dir)

@@ -98,6 +98,9 @@ ENVELOPE = {"msg_offset": "bigint", "msg_time": "timestamp", "payload": "binary"
 ITEM_MESSAGE = ORDER_ITEMS | {"product_campaign_id": "double"}
 LANDED_ITEM = {"msg_offset": "bigint"} | ITEM_MESSAGE | {"order_date": "date"}
 
+# A record of an archived partition: ``append_time`` is by the topic's clock, ``msg_time`` by the sender's.
+PARTITION_RECORD = {"msg_partition": "bigint", "msg_offset": "bigint", "append_time": "timestamp"} | ENVELOPE
+
 # The statuses of an order item.
 COMPLETED = "Completed"
 CANCELLED = "Cancelled"

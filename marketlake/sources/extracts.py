@@ -1,7 +1,8 @@
 """A folder of source extracts, one ``NAME.parquet`` per table, which stands in for the live systems.
 
 Besides the seven entities it may hold later extracts (``order_items_later``, ``customers_later``), the archived
-item topic (``item_messages``), CSV exports line by line (``csv_lines``) and the user store (``app_users``).
+item topic (``item_messages``, or by partition ``topic_records``), CSV exports line by line (``csv_lines``), the user
+store (``app_users``) and the help desk's claims (``refund_claims``).
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.schemas import BY_ENTITY
 from marketlake.sources.csv_exports import export_lines, parse_lines
 from marketlake.sources.parquet import ParquetTable
-from marketlake.sources.topics import FolderTopic
+from marketlake.sources.topics import ArchivedPartitions, FolderTopic
 
 # Bounds the work that is repeated when a replay of the archived topic is interrupted.
 REPLAY_BATCH_BYTES = 256 << 30
@@ -37,3 +38,6 @@ class Extracts:
 
     def item_stream(self) -> DataFrame:
         return self.item_topic().stream(self.spark)
+
+    def item_partitions(self) -> ArchivedPartitions:
+        return ArchivedPartitions(self.source("topic_records").path, {"maxBytesPerTrigger": str(REPLAY_BATCH_BYTES)})

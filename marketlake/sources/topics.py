@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from marketlake.schemas import ENVELOPE, ddl
+from marketlake.functions.dates import SECONDS_PER_DAY
+from marketlake.schemas import ENVELOPE, PARTITION_RECORD, Columns, ddl
 from marketlake.sources import filesystem
 from marketlake.sources.parquet import ParquetTable, no_rows
 
@@ -17,6 +18,9 @@ MAX_KAFKA_PARTITIONS = 1 << 16
 FIRST_MILLISECOND = 1_577_836_800_000
 MILLISECONDS, TURNS, TIMED_PARTITIONS = 1 << 40, 1 << 14, 1 << 9
 
+# A record that claims to have been on its way for longer was stamped by a wrong clock.
+LONGEST_DELAY_DAYS = 180
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -101,9 +105,7 @@ class FolderTopic:
         return ParquetTable(self.path, ENVELOPE).read(spark)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        # As a pattern, the path may also name a single file, or a folder that does not exist yet.
-        parent, slash, name = filesystem.escape_glob(self.path.rstrip("/")).rpartition("/")
-        return spark.readStream.schema(ddl(ENVELOPE)).options(**self.options).parquet(f"{parent}{slash}{{{name}}}")
+        return _file_stream(spark, self.path, ENVELOPE, self.options)
 
     def follow(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         subscription = ParquetTable(f"{checkpoint}/subscription", {"next_offset": "bigint"})
@@ -113,3 +115,39 @@ class FolderTopic:
 
     def _end(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0)).alias("next_offset"))
+
+
+@dataclass(frozen=True)
+class ArchivedPartitions:
+    """The partitions of a keyless topic, kept as Parquet records with both their send and their append time.
+
+    Neither time orders an item's messages alone: by arrival a delayed sale would undo its refund, and by the
+    sender's clock one stamp years ahead would outlast every correction. So a message counts from when it was sent,
+    unless that can't be true, and then from when it arrived.
+    """
+
+    path: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    longest_delay_days: int = LONGEST_DELAY_DAYS
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        sent = F.when(has_wrong_clock(self.longest_delay_days), F.col("append_time")).otherwise(F.col("msg_time"))
+        records = _file_stream(spark, self.path, PARTITION_RECORD, self.options)
+        timed = records.select("msg_partition", "msg_offset", sent, "payload")
+        return kafka_envelopes(timed.toDF("partition", "offset", "timestamp", "value"))
+
+
+def delay_seconds() -> Column:
+    """How long an archived record took from its sender to the topic, if both clocks are right."""
+    return (F.unix_micros("append_time") - F.unix_micros("msg_time")) / 1e6
+
+
+def has_wrong_clock(longest_delay_days: int = LONGEST_DELAY_DAYS) -> Column:
+    """Whether an archived record claims to have been sent after it arrived, or unbelievably long before."""
+    return ~delay_seconds().between(0, longest_delay_days * SECONDS_PER_DAY)
+
+
+def _file_stream(spark: SparkSession, path: str, columns: Columns, options: Mapping[str, str]) -> DataFrame:
+    # As a pattern, the path may also name a single file, or a folder that does not exist yet.
+    parent, slash, name = filesystem.escape_glob(path.rstrip("/")).rpartition("/")
+    return spark.readStream.schema(ddl(columns)).options(**options).parquet(f"{parent}{slash}{{{name}}}")

@@ -16,6 +16,7 @@ from marketlake.sources.topics import FolderTopic
 from marketlake.streaming import landing, messages, publishing
 from marketlake.streaming.consumer import Consumer, TableKeeper
 from marketlake.streaming.streams import STREAMS, Site
+from marketlake.streaming.upserts import ItemStore
 
 
 def publish_item_messages(
@@ -51,6 +52,14 @@ def stream_to_keyed_store(
     return catch_up(spark, data_dir, lake_dir, "item_store", store).read(spark)
 
 
+def stream_partitions_to_store(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Keep the message that was sent last of every order and item, whichever partition delivered it and when."""
+    lake = Lake.at(spark, lake_dir)
+    store, consumer = ItemStore.in_folder(lake.live("partition_store")), Consumer(lake.checkpoint("partition_store"))
+    store.start(Extracts(spark, data_dir).item_partitions().stream(spark), consumer).awaitTermination()
+    return store.table.read(spark)
+
+
 def stream_upsert_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep the silver order items current by applying the messages to them."""
     return catch_up(spark, data_dir, lake_dir, "silver_items").read(spark)

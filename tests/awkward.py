@@ -11,7 +11,7 @@ import math
 import random
 
 from marketlake import schemas
-from tests.support import message
+from tests.support import message, record
 
 ODD_DAYS = [None, "", "unknown", "0000-00-00", "2025-02-30", "03/04/2025", "2025", "2025-03", "\t2025-03-01"]
 ODD_AMOUNTS = [None, 0.0, -5.5, 1.005, 2.675, 0.004, 1e17, float("nan"), float("inf")]
@@ -77,6 +77,15 @@ class Maker(random.Random):
         faults = [{"quantity": "2"}, {"quantity": 1.5}, {"is_campaign": 1}, {"line_total": "9.5"}, {"tags": [{"a": 1}]}]
         return self.mostly(json.dumps(fields | self.mostly({}, faults)).encode(), BAD_PAYLOADS)
 
+    def record(self, offset: int, payload: bytes | None) -> dict:
+        arrival = 20.5 * self.randint(0, 200)
+        delay = self.mostly(self.choice([0, 0.5, 1, 3000]), [-5, -2_000_000, 4_000_000])
+        return record(self.choice([0, 0, 1, 2, 7]), offset, payload, arrival - delay, delay)
+
+    def claim(self) -> tuple:
+        decision = self.mostly(self.choice(["Granted", "Granted", "Denied"]), [None, "Open", " Granted ", "granted"])
+        return self.mostly(self.randint(1, 300), [None]), self.number(120), self.day(100, 260), decision
+
     def export(self, entity: str, rows: list) -> list[tuple]:
         """The lines of two CSV files, the first with carriage returns."""
         lines = []
@@ -117,4 +126,6 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "csv_lines": make.export("order_items", [make.item(range(1, 99), 0, 9).values() for _ in range(60)])
         + make.export("products", [make.product(18) for _ in range(45)])
         + make.export("sellers", [make.seller(16) for _ in range(36)]),
+        "topic_records": [make.record(2**32 - 100 + index, payload) for index, payload in enumerate(payloads)],
+        "refund_claims": [make.claim() for _ in range(300)],
     }

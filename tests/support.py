@@ -22,6 +22,8 @@ EXTRACT_COLUMNS = schemas.BY_ENTITY | {
     "item_messages": schemas.ENVELOPE,
     "csv_lines": {"file_name": "string", "line_no": "bigint", "entity": "string", "line_text": "string"},
     "app_users": {"user_id": "string", "name": "string", "email": "string"},
+    "topic_records": schemas.PARTITION_RECORD,
+    "refund_claims": {"claim_id": "bigint", "order_item_id": "bigint", "claim_date": "string", "decision": "string"},
 }
 
 ARROW_TYPES = {
@@ -76,6 +78,12 @@ def message(offset: int, payload: dict | bytes | None, minutes: float = 0) -> di
     return {"msg_offset": offset, "msg_time": sent(minutes).replace(tzinfo=datetime.UTC), "payload": body}
 
 
+def record(partition: int, offset: int, payload: dict | bytes | None, minutes: float, delay: float = 0) -> dict:
+    """A message in a partition, which it reached ``delay`` minutes after the time that its sender gave it."""
+    arrival = sent(minutes + delay).replace(tzinfo=datetime.UTC)
+    return message(offset, payload, minutes) | {"msg_partition": partition, "append_time": arrival}
+
+
 def arrow_table(columns: Columns, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as mappings or tuples; values that they leave out are null."""
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
