@@ -35,6 +35,7 @@ LONGEST_SUBWORD = 4
 BUCKET_BITS = 17
 DIMENSIONS = 16
 LONGEST_FRAGMENT = 48
+FRAGMENT_CHARACTERS = 1_000
 FRAGMENTS_PER_STEP = 64
 LEAST_STEPS = 600
 LEARNING_RATE = 2.0
@@ -160,14 +161,19 @@ def _subwords(words: Words, chosen: np.ndarray | slice) -> tuple[np.ndarray, lis
 
 
 def _fragments(sample: pd.DataFrame, rng: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
-    """Cut whole texts into runs of one to a few dozen words, each with its text's language."""
+    """Cut whole texts into runs of one to a few dozen words, each with its text's language.
+
+    A run of many characters, as in a script without spaces, is cut further, which bounds the work of a training step.
+    """
     fragments, targets = [], []
     for text, target in zip(sample["text"], sample["target"]):
         words, start = text.split(), 0
         while start < len(words):
             end = start + round(LONGEST_FRAGMENT ** rng.random())
-            fragments.append(" ".join(words[start:end]))
-            targets.append(target)
+            run = " ".join(words[start:end])
+            for first in range(0, len(run), FRAGMENT_CHARACTERS):
+                fragments.append(run[first : first + FRAGMENT_CHARACTERS])
+                targets.append(target)
             start = end
     return pa.array(fragments, pa.string()), np.array(targets, np.int64)
 
