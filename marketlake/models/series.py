@@ -1,5 +1,7 @@
 """Forecasting one daily series: several simple forecasts, blended by how well each did on the series' own past."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 HALF_LIFE_DAYS = 120
@@ -9,10 +11,19 @@ BACKTEST_WEEKS = 12
 BLEND_SHARPNESS = 20
 TOLERATED_MISFIT = 3
 
+# Chance alone gives counts a variance as large as their mean, so a squared error below this share of it earns nothing.
+LUCKY_ERROR_SHARE = 0.25
+
 # The level is taken to have changed where that explains so many times the variance of a day.
 CHANGE_SIGNIFICANCE = 25
 
 
+class _Fit(NamedTuple):
+    values: np.ndarray
+    misfit: float
+    has_one_level: bool
+
+
 def blended_forecast(history: np.ndarray, market: np.ndarray) -> np.ndarray:
     """Continue a history to the end of ``market``, the expected course of the whole marketplace from the same day."""
     known, horizon = len(history), len(market) - len(history)
@@ -21,26 +32,28 @@ def blended_forecast(history: np.ndarray, market: np.ndarray) -> np.ndarray:
     for weeks_ago, origin in zip(range(BACKTEST_WEEKS), range(known - 7, 0, -7)):
         actual = history[origin : origin + horizon]
         tried = _candidates(history[:origin], market[: origin + len(actual)])[:, origin:]
-        squared = ((tried - actual) ** 2).mean(axis=1) + 1e-9
+        squared = np.maximum(((tried - actual) ** 2).mean(axis=1), LUCKY_ERROR_SHARE * actual.mean()) + 1e-9
         # Relative errors keep a week that surprised every candidate from drowning the weeks that tell them apart.
         errors += 0.85**weeks_ago * squared / squared.mean()
 
     # No back-test has seen what followed the last week, so a candidate that can't explain that week is distrusted.
+    # The first two are made of that week alone, and set no standard for the others.
     misfits = ((forecasts[:, :known] - history)[:, -7:] ** 2).mean(axis=1) + 1e-9
-    errors *= np.maximum(misfits / misfits[1:].min() / TOLERATED_MISFIT, 1)
+    errors *= np.maximum(misfits / misfits[2:].min() / TOLERATED_MISFIT, 1)
     weights = (errors.min() / errors) ** BLEND_SHARPNESS
     return np.maximum(weights @ forecasts[:, known:] / weights.sum(), 0)
 
 
 def _candidates(history: np.ndarray, market: np.ndarray) -> np.ndarray:
-    """For all days: the last week repeated, and a flat and the market's course, each without and with own weekdays.
+    """For all days: the last week and its mean, and a flat and the market's course, without and with own weekdays.
 
-    A change of level bends the market's trend, so its course is taken without the trend where that fits better.
+    A change of level bends the market's trend, which would carry the step on into every coming week. So the trend is
+    kept only where it fits better and explains the history with a single level.
     """
     known, days = len(history), np.arange(len(market))
     recency = 0.5 ** (days[:known][::-1] / HALF_LIFE_DAYS)
 
-    def fitted(course: np.ndarray, own_weekdays: bool) -> np.ndarray:
+    def fitted(course: np.ndarray, own_weekdays: bool) -> _Fit:
         weekly, levels = course, np.ones(known)
         for _ in range(3 if own_weekdays else 1):
             if own_weekdays:
@@ -48,16 +61,15 @@ def _candidates(history: np.ndarray, market: np.ndarray) -> np.ndarray:
                 sums = (np.bincount(days[:known] % 7, recency * expected * values, 7) for values in (history, expected))
                 weekly = course * _ratio(*sums)[days % 7]
             levels = _levels(history, weekly[:known], recency)
-        return weekly * levels[np.minimum(days, known - 1)]
-
-    def misfit(values: np.ndarray) -> float:
-        return recency @ (values[:known] - history) ** 2
+        values = weekly * levels[np.minimum(days, known - 1)]
+        return _Fit(values, recency @ (values[:known] - history) ** 2, levels[0] == levels[-1])
 
     untrended = _ratio(market, np.polyval(np.polyfit(days, market, 1), days))
-    candidates = [history[-7:][(days - known) % min(known, 7)]]
+    candidates = [history[-7:][(days - known) % min(known, 7)], np.full(len(days), history[-7:].mean())]
     for own_weekdays in (False, known >= 7):
-        candidates.append(fitted(np.ones(len(days)), own_weekdays))
-        candidates.append(min(fitted(untrended, own_weekdays), fitted(market, own_weekdays), key=misfit))
+        flat, steady, trending = (fitted(course, own_weekdays) for course in (np.ones(len(days)), untrended, market))
+        follows_trend = trending.has_one_level and trending.misfit < steady.misfit
+        candidates += [flat.values, (trending if follows_trend else steady).values]
     return np.array(candidates)
 
 

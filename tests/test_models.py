@@ -89,21 +89,31 @@ def test_the_forecast_beats_the_mean_and_the_repeated_last_week(spark, large_dat
     assert error(found.forecast_units.to_numpy()) < min(map(error, baselines))
 
 
-@pytest.mark.parametrize("pattern", ["opposite weeks", "raised three weeks ago", "raised last week", "steady"])
-def test_the_forecast_keeps_up_with_the_baselines_where_categories_differ(spark, pattern):
-    days, first = np.arange(228), datetime.date(2025, 1, 6)
-    weekend = days % 7 >= 5
+@pytest.mark.parametrize(
+    ("pattern", "length"),
+    [
+        *((pattern, 200) for pattern in ("opposite weeks", "raised three weeks ago", "raised last week", "steady")),
+        ("raised last week", 14),
+        ("raised ten days ago", 21),
+        ("opposite trends", 60),
+    ],
+)
+def test_the_forecast_keeps_up_with_the_baselines_where_categories_differ(spark, pattern, length):
+    days, first = np.arange(length + 28), datetime.date(2025, 1, 6)
+    weekend, age, steady = days % 7 >= 5, length - days, np.full(len(days), 100)
     expected = {
         "opposite weeks": [np.where(weekend, 500, 40), np.where(weekend, 20, 230)],
-        "raised three weeks ago": [np.where(days >= 179, 400, 150) * np.where(weekend, 1.3, 1), np.full(228, 100)],
-        "raised last week": [np.where(days >= 193, 400, 150)],
-        "steady": [np.full(228, 100)] * 4,
+        "raised three weeks ago": [np.where(age <= 21, 400, 150) * np.where(weekend, 1.3, 1), steady],
+        "raised ten days ago": [np.where(age <= 10, 400, 150), steady],
+        "raised last week": [np.where(age <= 7, 400, 150)],
+        "opposite trends": [100 + days / 2, 400 - days / 2],
+        "steady": [steady] * 4,
     }[pattern]
     units = np.random.default_rng(1).poisson(expected)
-    history, actual = units[:, :200], units[:, 200:]
+    history, actual = units[:, :length], units[:, length:]
     rows = [(str(row), first + datetime.timedelta(int(at)), int(sold)) for (row, at), sold in np.ndenumerate(history)]
     known = frame(spark, {"category": "string", "day": "date", "units": "bigint"}, rows)
-    span = (first + datetime.timedelta(offset) for offset in (0, 200, 227))
+    span = (first + datetime.timedelta(offset) for offset in (0, length, length + 27))
     found = rows_of(demand.forecast(known, frame(spark, schemas.CAMPAIGNS, []), *span))
 
     forecast = np.reshape([row[2] for row in found], actual.shape)
