@@ -13,6 +13,7 @@ from marketlake.schemas import quoted
 from marketlake.sources import filesystem
 from marketlake.sources.parquet import ParquetTable
 from marketlake.sources.versioned import KeyedTable
+from marketlake.workspace import materialize, scratch
 
 # Corrections are folded into the table once they weigh this much of the rest, so each row is rewritten only rarely.
 FOLD_AT_SHARE = 0.25
@@ -53,12 +54,17 @@ class CurrentTable:
         self.base.recover(spark)
         upserts = self._upserts(self.base.read(spark))
         rows = align_without_loss(rows.select(*map(quoted, upserts.columns)), upserts.columns)
-        if upserts.latest_version(spark) >= 0:
-            if rows.exceptAll(upserts.read(spark, matching=rows.select(self.key))).isEmpty():
+        if upserts.latest_version(spark) < 0:
+            upserts.upsert(rows)
+            return
+        with scratch(spark):
+            # The rows are read several times, and may be costly to derive.
+            rows = materialize(rows, "upsert")
+            if self._is_repeat(rows, upserts):
                 return
             if self._is_worth_folding(spark, upserts):
                 self.compact(spark)
-        upserts.upsert(rows)
+            upserts.upsert(rows)
 
     def compact(self, spark: SparkSession) -> None:
         """Fold the corrections in, after which any Parquet reader sees the current rows."""
@@ -87,6 +93,12 @@ class CurrentTable:
         ids = (newer if choose else upserts.written(spark)).select(self.key)
         return join_on(stored, F.broadcast(ids) if fits_broadcast(ids) else ids, [self.key], "left_anti").union(newer)
 
+    def _is_repeat(self, rows: DataFrame, upserts: KeyedTable) -> bool:
+        """Whether all rows were upserted already. One new id settles that without comparing any other column."""
+        spark, ids = rows.sparkSession, rows.select(self.key)
+        new_ids = join_on(ids, upserts.written(spark).select(self.key), [self.key], "left_anti", match_nulls=True)
+        return new_ids.isEmpty() and rows.exceptAll(upserts.read(spark, matching=ids)).isEmpty()
+
     def _is_worth_folding(self, spark: SparkSession, upserts: KeyedTable) -> bool:
         if fits_broadcast(upserts.written(spark).select(self.key)):
             return False

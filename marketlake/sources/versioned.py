@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.dedup import greatest_per_key
@@ -138,16 +138,21 @@ class KeyedTable:
         oldest, newer = self._stored(spark, spans[:1], matching), self._stored(spark, spans[1:], matching)
         if len(spans) <= 1:
             return oldest
-        order = [self.sequence_by, "_version"] if self.sequence_by else ["_version"]
         changed = newer.select(*self.keys)
         if matching is not None or not fits_broadcast(changed):
-            return greatest_per_key(oldest.union(newer), self.keys, order)
+            return self._winners(oldest.union(newer))
 
         changed = F.broadcast(changed)
         if self.sequence_by:
             newer = newer.union(join_on(oldest, changed, self.keys, "left_semi", match_nulls=True))
         uncontested = join_on(oldest, changed, self.keys, "left_anti", match_nulls=True)
-        return uncontested.union(greatest_per_key(newer, self.keys, order))
+        return uncontested.union(self._winners(newer))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """A key has one row per folder, so no value has to break a tie, and only columns in use are shuffled."""
+        order = [self.sequence_by, "_version"] if self.sequence_by else ["_version"]
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, order)))
+        return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
     def _fold(self, spark: SparkSession, spans: list[Span]) -> None:
         if len(spans) < 2:

@@ -1,11 +1,14 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.sources import filesystem, versioned
+from marketlake.sources.current import CurrentTable
+from marketlake.sources.parquet import ParquetTable
 from marketlake.sources.versioned import BatchLog, KeyedTable, OutOfStepError
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, settings
 
 COLUMNS = {"key": "bigint", "value": "string", "sequence": "bigint"}
 
@@ -100,3 +103,33 @@ def test_a_small_batch_lists_few_folders_and_reads_only_near_its_keys(spark, tmp
     assert rows_of(found.select("key")) == [(1_000_000,), (8_000_000,)]
     assert listed == {str(tmp_path), f"{tmp_path}/steps-6", f"{tmp_path}/steps-8"}
     assert "And(GreaterThanOrEqual(key,1000000),LessThanOrEqual(key,1000000))" in plan_of(found)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_resolving_upserts_reads_only_the_columns_in_use(spark, tmp_path, broadcast_limit):
+    table = KeyedTable(str(tmp_path), COLUMNS, ["key"])
+    table.upsert(frame(spark, COLUMNS, [(1, "old", 9), (2, "old", 9), (None, "old", 9)]))
+    table.upsert(frame(spark, COLUMNS, [(1, "new", None), (None, "new", 1)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        narrow = table.read(spark).select("key", "sequence")
+        assert rows_of(narrow) == [(None, 1), (1, None), (2, 9)]
+        scans = re.findall(r"ReadSchema: (.*)", plan_of(narrow))
+    assert scans and not any("value" in columns for columns in scans)
+
+
+def test_a_further_upsert_derives_its_rows_once_and_is_skipped_only_if_it_repeats(spark, tmp_path):
+    table, derived = CurrentTable(ParquetTable(f"{tmp_path}/rows"), "key"), spark.sparkContext.accumulator(0)
+    table.replace(frame(spark, COLUMNS, [(1, "base"), (2, "base")]))
+    table.upsert(frame(spark, COLUMNS, [(2, "first")]))
+
+    @F.udf("bigint")
+    def counted(key):
+        derived.add(1)
+        return key
+
+    for value, upserts in [("second", 2), ("second", 2), (None, 3)]:
+        derived.value = 0
+        table.upsert(frame(spark, COLUMNS, [(2, value), (3, value)]).withColumn("key", counted("key")))
+        assert derived.value == 2
+        assert table.state(spark)[1] == upserts
+        assert rows_of(table.read(spark).drop("sequence")) == [(1, "base"), (2, value), (3, value)]
